@@ -166,14 +166,15 @@ def city_latest_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_city(census(spark, tables_dir))
 
 
-# Total order of the population sort: largest first, nulls last, then report id.
-POPULATION_DESC = [F.col("population").desc_nulls_last(), F.col("rec_id").asc()]
+def population_desc() -> list[Column]:
+    """Total order of the population sort: largest first, nulls last, then report id."""
+    return [F.col("population").desc_nulls_last(), F.col("rec_id").asc()]
 
 
 def census_by_population_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report numbered by its place in the population-descending order."""
     reports = census(spark, tables_dir).select("rec_id", "country", "state", "city", "population")
-    return with_position(reports, POPULATION_DESC)
+    return with_position(reports, population_desc())
 
 
 def census_hash_sharded_export(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:
@@ -187,3 +188,80 @@ def approx_distinct_cities_per_state(spark: SparkSession, tables_dir: str, rsd:
     sketch per task."""
     reports = census(spark, tables_dir)
     return reports.groupBy(*STATE_KEY).agg(F.approx_count_distinct("city", rsd).cast("double").alias("cities"))
+
+
+# --- reference SQL (DuckDB) of the exact census queries, used by the tests ---
+# Tables are views named after the tables; TRIM_CC strips U+0000..U+0020.
+
+POPULATION_BY_STATE_SQL = """
+SELECT country, state, sum(population)::BIGINT AS total
+FROM census_rows GROUP BY country, state
+"""
+
+POPULATION_BY_COUNTRY_SQL = """
+SELECT country, sum(population)::BIGINT AS total FROM census_rows GROUP BY country
+"""
+
+POPULATION_ROLLUP_SQL = """
+SELECT 2 AS level, country, state, sum(population)::BIGINT AS total FROM census_rows GROUP BY country, state
+UNION ALL
+SELECT 1, country, NULL, sum(population)::BIGINT FROM census_rows GROUP BY country
+UNION ALL
+SELECT 0, NULL, NULL, sum(population)::BIGINT FROM census_rows
+"""
+
+POPULATION_BY_STATE_ONCE_SQL = """
+SELECT country, state, sum(population)::BIGINT AS total
+FROM (SELECT DISTINCT * FROM census_rows) GROUP BY country, state
+"""
+
+POPULATION_BY_STATE_NORMALIZED_SQL = """
+SELECT upper(regexp_replace(country, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS country,
+       upper(regexp_replace(state, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS state,
+       sum(population)::BIGINT AS total
+FROM census_rows GROUP BY 1, 2
+"""
+
+CITY_LATEST_POPULATION_SQL = """
+SELECT country, state, city, rec_id, population, reported_at FROM census_rows
+QUALIFY row_number() OVER (PARTITION BY country, state, city ORDER BY reported_at DESC, rec_id DESC) = 1
+"""
+
+CITY_FIRST_REPORT_SQL = """
+SELECT country, state, city, rec_id, population, reported_at FROM census_rows
+QUALIFY row_number() OVER (PARTITION BY country, state, city ORDER BY reported_at, rec_id) = 1
+"""
+
+POPULATION_BY_STATE_LATEST_SQL = f"""
+SELECT country, state, count(*) AS cities, sum(population)::BIGINT AS total
+FROM ({CITY_LATEST_POPULATION_SQL}) GROUP BY country, state
+"""
+
+CITY_TOP_POPULATION_PER_STATE_SQL = """
+SELECT country, state, rn::INT AS rn, city, population FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, state ORDER BY population DESC, city) AS rn
+  FROM (SELECT DISTINCT country, state, city, population FROM census_rows WHERE population IS NOT NULL))
+WHERE rn <= 5
+"""
+
+COUNTRY_AVG_OF_STATE_AVG_POPULATION_SQL = """
+SELECT country, count(*) AS states, (sum(m) // count(*))::BIGINT AS mean FROM (
+  SELECT country, state, sum(population)::BIGINT // count(*) AS m FROM census_rows
+  WHERE state IS NOT NULL AND population IS NOT NULL GROUP BY country, state)
+GROUP BY country
+"""
+
+CENSUS_VALIDATE_SQL = """
+SELECT DISTINCT rec_id,
+  CASE WHEN NOT regexp_full_match(country, '[A-Z]{3}') THEN 'bad_country'
+       WHEN state IS NULL OR NOT regexp_full_match(state, '[A-Z]{2}') THEN 'bad_state'
+       WHEN population IS NULL OR population < 0 THEN 'bad_population'
+       ELSE 'ok' END AS problem
+FROM census_rows
+"""
+
+CENSUS_BY_POPULATION_DESC_SQL = """
+SELECT row_number() OVER (ORDER BY population DESC NULLS LAST, rec_id) AS pos,
+       rec_id, country, state, city, population
+FROM census_rows
+"""

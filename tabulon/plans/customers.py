@@ -100,3 +100,48 @@ def customer_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("_first").alias("first_line_id"),
     )
     return per_id.filter(F.col("lines") >= 2)
+
+
+# --- reference SQL (DuckDB) of the exact customer queries, used by the tests ---
+
+CUSTOMER_LINES_VALIDATE_SQL = """
+WITH f AS (
+  SELECT line_id, string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM cust_lines),
+c AS (
+  SELECT line_id, fields,
+    CASE WHEN len(fields) < 4 THEN NULL
+         WHEN regexp_full_match(fields[4], '[+-]?[0-9]+') THEN try_cast(fields[4] AS INTEGER) END AS v,
+    CASE WHEN len(fields) < 4 THEN 'too_few_fields'
+         WHEN NOT regexp_full_match(fields[4], '[+-]?[0-9]+')
+              OR try_cast(fields[4] AS INTEGER) IS NULL THEN 'bad_id'
+         WHEN try_cast(fields[4] AS INTEGER) < 0 THEN 'negative_id'
+         ELSE 'ok' END AS status
+  FROM f)
+SELECT line_id, status,
+  CASE WHEN status = 'ok' THEN v END AS customer_id,
+  CASE WHEN status = 'ok' THEN fields[1] END AS first_name,
+  CASE WHEN status = 'ok' THEN fields[2] END AS town,
+  CASE WHEN status = 'ok' THEN fields[3] END AS phone_token
+FROM c
+"""
+
+VALID_CUSTOMER_LINES_SQL = f"""
+SELECT v.line_id, v.customer_id, l.line FROM ({CUSTOMER_LINES_VALIDATE_SQL}) v
+JOIN cust_lines l USING (line_id) WHERE v.status = 'ok'
+"""
+
+CUSTOMER_FIRST_BY_ID_BUCKETS_SQL = f"""
+SELECT customer_id, (customer_id // 12)::INT AS bucket, line FROM ({VALID_CUSTOMER_LINES_SQL})
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_id) = 1
+"""
+
+CUSTOMER_BUCKET_COUNTS_SQL = f"""
+SELECT (customer_id // 12)::INT AS bucket, count(DISTINCT customer_id) AS customers,
+       min(customer_id) AS min_id, max(customer_id) AS max_id
+FROM ({VALID_CUSTOMER_LINES_SQL}) GROUP BY 1
+"""
+
+CUSTOMER_DUPLICATE_IDS_SQL = f"""
+SELECT customer_id, count(*) AS lines, count(DISTINCT line) AS distinct_lines, min(line_id) AS first_line_id
+FROM ({VALID_CUSTOMER_LINES_SQL}) GROUP BY customer_id HAVING count(*) >= 2
+"""

@@ -7,7 +7,7 @@ The lookup's current entry for a department is its row with the highest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.aggregates import (
@@ -136,14 +136,15 @@ def staff_dept_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Total order of the salary sort: highest first, nulls last, then name, then record id.
-SALARY_DESC = [F.col("salary").desc_nulls_last(), F.col("emp_name").asc(), F.col("rec_id").asc()]
+def salary_desc() -> list[Column]:
+    """Total order of the salary sort: highest first, nulls last, then name, then record id."""
+    return [F.col("salary").desc_nulls_last(), F.col("emp_name").asc(), F.col("rec_id").asc()]
 
 
 def staff_by_salary_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staff row numbered by its place in the salary-descending order."""
     records = staff(spark, tables_dir).select("rec_id", "emp_name", "salary")
-    return with_position(records, SALARY_DESC)
+    return with_position(records, salary_desc())
 
 
 def dept_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,3 +196,94 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     q = F.percentile_approx("salary", [0.5, 0.9], accuracy)
     agg = records.groupBy("dept_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("dept_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+# --- reference SQL (DuckDB) of the exact staff queries, used by the tests ---
+
+CURRENT_DEPT_NAMES_SQL = """
+SELECT dept_id, dept_name FROM depts
+QUALIFY row_number() OVER (PARTITION BY dept_id ORDER BY line_no DESC) = 1
+"""
+
+SALARY_MEAN_TRUNCATED_SQL = """
+SELECT count(salary) AS n, (sum(salary)::HUGEINT // count(salary))::BIGINT AS mean
+FROM staff HAVING count(salary) > 0
+"""
+
+DEPT_SALARY_MEAN_SQL = """
+SELECT dept_id, count(*) AS n, (sum(salary)::HUGEINT // count(*))::BIGINT AS mean
+FROM staff WHERE dept_id IS NOT NULL AND salary IS NOT NULL GROUP BY dept_id
+"""
+
+DEPT_AVG_OF_AVG_SALARY_SQL = f"""
+SELECT count(*) AS n, (sum(mean)::HUGEINT // count(*))::BIGINT AS mean
+FROM ({DEPT_SALARY_MEAN_SQL}) HAVING count(*) > 0
+"""
+
+TOP5_SALARIES_SQL = """
+SELECT (row_number() OVER (ORDER BY salary DESC, emp_name))::INT AS rn, emp_name, salary FROM (
+  SELECT DISTINCT emp_name, salary::DOUBLE AS salary FROM staff
+  WHERE salary IS NOT NULL AND emp_name <> '')
+ORDER BY salary DESC, emp_name LIMIT 5
+"""
+
+TOP5_SALARIES_PER_DEPT_SQL = """
+SELECT dept_id, rn::INT AS rn, emp_name, salary FROM (
+  SELECT *, row_number() OVER (PARTITION BY dept_id ORDER BY salary DESC, emp_name) AS rn FROM (
+    SELECT DISTINCT dept_id, emp_name, salary::DOUBLE AS salary FROM staff
+    WHERE dept_id IS NOT NULL AND salary IS NOT NULL AND emp_name <> ''))
+WHERE rn <= 5
+"""
+
+STAFF_DEPT_TAGGED_UNION_SQL = """
+SELECT dept_id, emp_name, NULL::VARCHAR AS dept_name, 0 AS tag FROM staff
+UNION ALL
+SELECT dept_id, NULL::VARCHAR, dept_name, 1 FROM depts
+"""
+
+DEPT_DISTINCT_STAFF_SQL = "SELECT DISTINCT dept_id, emp_name FROM staff"
+
+STAFF_DEPT_LOOKUP_JOIN_SQL = f"""
+SELECT s.dept_id, s.emp_name, d.dept_name FROM staff s
+JOIN ({CURRENT_DEPT_NAMES_SQL}) d ON s.dept_id = d.dept_id WHERE d.dept_name <> ''
+"""
+
+STAFF_DEPT_LEFT_JOIN_SQL = f"""
+SELECT p.dept_id, p.emp_name, d.dept_name FROM (SELECT DISTINCT dept_id, emp_name FROM staff) p
+LEFT JOIN ({CURRENT_DEPT_NAMES_SQL}) d ON p.dept_id = d.dept_id
+"""
+
+STAFF_BY_SALARY_DESC_SQL = """
+SELECT row_number() OVER (ORDER BY salary DESC NULLS LAST, emp_name, rec_id) AS pos, rec_id, emp_name, salary
+FROM staff
+"""
+
+DEPT_SALARY_TOTALS_SQL = f"""
+SELECT s.dept_id, d.dept_name, count(*) AS n, sum(s.salary)::BIGINT AS total FROM staff s
+JOIN ({CURRENT_DEPT_NAMES_SQL}) d ON s.dept_id = d.dept_id WHERE d.dept_name <> ''
+GROUP BY s.dept_id, d.dept_name
+"""
+
+DEPT_HEADCOUNT_SQL = f"""
+SELECT d.dept_id, d.dept_name, count(DISTINCT s.emp_name) AS names
+FROM ({CURRENT_DEPT_NAMES_SQL}) d LEFT JOIN staff s ON s.dept_id = d.dept_id
+GROUP BY d.dept_id, d.dept_name
+"""
+
+STAFF_UNKNOWN_DEPT_SQL = f"""
+SELECT rec_id, emp_name, dept_id, reason FROM (
+  SELECT DISTINCT s.rec_id, s.emp_name, s.dept_id,
+    CASE WHEN s.dept_id IS NULL THEN 'null_dept'
+         WHEN d.dept_id IS NULL THEN 'unlisted_dept'
+         WHEN d.dept_name IS NULL OR d.dept_name = '' THEN 'no_current_name' END AS reason
+  FROM staff s LEFT JOIN ({CURRENT_DEPT_NAMES_SQL}) d ON s.dept_id = d.dept_id)
+WHERE reason IS NOT NULL
+"""
+
+STAFF_RECORDS_ONCE_SQL = "SELECT DISTINCT * FROM staff"
+
+DEPT_NAME_CHANGES_SQL = """
+SELECT dept_id, count(*) AS listings, arg_min_null(dept_name, line_no) AS first_name,
+       arg_max_null(dept_name, line_no) AS current_name
+FROM depts GROUP BY dept_id HAVING count(*) >= 2
+"""

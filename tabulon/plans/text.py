@@ -97,3 +97,26 @@ def approx_top_lines(
         F.col("_item.item").alias("line"), F.col("_item.count").cast("double").alias("n_est"), "_rows"
     )
     return out.filter(F.col("n_est") >= F.col("_rows") * F.lit(report_share)).select("line", "n_est")
+
+
+# --- reference SQL (DuckDB) of the exact text queries, used by the tests ---
+
+TEXT_LINES_NONEMPTY_TRIMMED_SQL = """
+SELECT line_id, src_file, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS line
+FROM text_lines WHERE regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> ''
+"""
+
+LINE_DEDUPE_COUNTS_SQL = """
+SELECT regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS line, count(*) AS n
+FROM text_lines GROUP BY 1
+"""
+
+LINE_TOP_COUNTS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, line))::INT AS rn, line, n
+FROM ({LINE_DEDUPE_COUNTS_SQL}) ORDER BY n DESC, line LIMIT 10
+"""
+
+LINE_COUNTS_CASE_INSENSITIVE_SQL = """
+SELECT lower(regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS line, count(*) AS n
+FROM text_lines GROUP BY 1
+"""
