@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,11 +30,11 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value // 1000 if v.tzinfo else v.value // 1000
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return int(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     if hasattr(v, "item"):
         return _norm(v.item())
     if hasattr(v, "timestamp"):
-        import datetime as dt
-
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return int(round(v.timestamp() * 1_000_000))
