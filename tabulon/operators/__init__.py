@@ -19,6 +19,7 @@ from tabulon.operators.ordering import (
     topk_per_group,
     with_position,
 )
+from tabulon.operators.sketches import distinct_estimate, frequent_items, quantile_estimates
 from tabulon.operators.records import (
     filter_nonempty,
     project_format,
@@ -38,6 +39,9 @@ __all__ = [
     "agg_last_per_key",
     "agg_rollup_sum",
     "broadcast_if_small",
+    "distinct_estimate",
+    "frequent_items",
+    "quantile_estimates",
     "filter_nonempty",
     "join_broadcast_lookup",
     "join_shuffle_left",

@@ -19,6 +19,7 @@ from tabulon.operators.aggregates import (
     agg_rollup_sum,
 )
 from tabulon.operators.ordering import topk_per_group, with_position
+from tabulon.operators.sketches import distinct_estimate
 from tabulon.sinks.text import shard_of
 from tabulon.sources.tables import read_table
 
@@ -182,12 +183,14 @@ def census_hash_sharded_export(spark: SparkSession, tables_dir: str, shards: int
     return population_by_state(spark, tables_dir).withColumn("shard", shard_of(STATE_KEY, shards))
 
 
-def approx_distinct_cities_per_state(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct city names per (country, state);
-    each group's sketch is merged map-side, so a hot state costs one small
-    sketch per task."""
+def approx_distinct_cities_per_state(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct city names per (country, state) from a mergeable
+    HLL sketch (2^lg_k slots, about 1.04/sqrt(2^lg_k) relative error; small
+    groups are kept as exact coupon lists, so they are counted almost
+    exactly).  Sketches are merged map-side, so a hot state costs one
+    bounded sketch per task."""
     reports = census(spark, tables_dir)
-    return reports.groupBy(*STATE_KEY).agg(F.approx_count_distinct("city", rsd).cast("double").alias("cities"))
+    return reports.groupBy(*STATE_KEY).agg(distinct_estimate("city", lg_k).alias("cities"))
 
 
 # --- reference SQL (DuckDB) of the exact census queries, used by the tests ---

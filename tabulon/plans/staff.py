@@ -24,6 +24,7 @@ from tabulon.operators.joins import (
 )
 from tabulon.operators.ordering import topk_global, topk_per_group, with_position
 from tabulon.operators.records import filter_nonempty, union_tagged
+from tabulon.operators.sketches import quantile_estimates
 from tabulon.sources.tables import read_table
 
 LOOKUP_ORDER = ["line_no"]
@@ -193,7 +194,7 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     percentile salary (rank error about n/accuracy), from mergeable
     per-task summaries rather than a sort of each department."""
     records = staff(spark, tables_dir).filter(F.col("dept_id").isNotNull() & F.col("salary").isNotNull())
-    q = F.percentile_approx("salary", [0.5, 0.9], accuracy)
+    q = quantile_estimates("salary", [0.5, 0.9], accuracy)
     agg = records.groupBy("dept_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("dept_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import lower_unicode, trim_control
 from tabulon.operators.aggregates import agg_dedupe_count
+from tabulon.operators.sketches import distinct_estimate, frequent_items
 from tabulon.sources.tables import read_table
 
 
@@ -65,10 +66,11 @@ def line_counts_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFr
     return agg_dedupe_count(lowered, "line")
 
 
-def approx_distinct_lines(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct trimmed lines."""
+def approx_distinct_lines(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """HLL-sketch estimate of the number of distinct trimmed lines (about
+    1.04/sqrt(2^lg_k) relative error, one bounded sketch per task)."""
     lines = trimmed(text_lines(spark, tables_dir))
-    return lines.agg(F.approx_count_distinct("line", rsd).cast("double").alias("distinct_lines"))
+    return lines.agg(distinct_estimate("line", lg_k).alias("distinct_lines"))
 
 
 def approx_top_lines(
@@ -90,7 +92,7 @@ def approx_top_lines(
     k = int(1 / report_share) + 1
     sketch = lines.agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.expr(f"approx_top_k(line, {k}, {items_tracked})").alias("_top"),
+        frequent_items("line", k, items_tracked).alias("_top"),
     )
     items = sketch.select("_rows", F.explode("_top").alias("_item"))
     out = items.select(
