@@ -21,6 +21,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (the stateful streaming operator) import the package too.
+    repo_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo_root, os.environ.get("PYTHONPATH", "")] if p)
     checkpoints = tempfile.mkdtemp(prefix="tabulon-test-ckpt-")
     builder = (
         SparkSession.builder.master("local[4]")
