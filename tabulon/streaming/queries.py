@@ -6,14 +6,12 @@ process what has arrived and stop, or ``{"processingTime": "1 minute"}``)."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabulon.functions.text import trim_control
 from tabulon.operators.joins import broadcast_if_small, current_labels
@@ -40,8 +38,12 @@ def _update_changelog(df: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _start(writer, checkpoint, trigger)
 
 
-def _append_files(df: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _append_files(
+    df: DataFrame, out: str, checkpoint: str, trigger: dict | None, partition_by: tuple[str, ...] = ()
+) -> StreamingQuery:
     writer = df.writeStream.outputMode("append").format("parquet").option("path", out)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return _start(writer, checkpoint, trigger)
 
 
@@ -79,13 +81,11 @@ def start_census_daily_population(reports: DataFrame, out: str, checkpoint: str,
 
 def start_census_validate(reports: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Classify each distinct report once and append clean reports to
-    ``out/clean`` and flawed ones, with their problem, to ``out/quarantine``."""
+    ``out/outcome=clean`` and flawed ones, with their problem, to
+    ``out/outcome=quarantine``, through one exactly-once file sink."""
     classified = classify_reports(reports_once(reports))
-    columns = classified.columns
-    ok = F.col("problem") == "ok"
-    routes = {f"{out}/clean": (ok, columns), f"{out}/quarantine": (~ok, columns)}
-    writer = classified.writeStream.outputMode("append").foreachBatch(routed_writer(routes))
-    return _start(writer, checkpoint, trigger)
+    outcome = F.when(F.col("problem") == "ok", F.lit("clean")).otherwise(F.lit("quarantine"))
+    return _append_files(classified.withColumn("outcome", outcome), out, checkpoint, trigger, ("outcome",))
 
 
 def start_line_dedupe_counts(lines: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -107,26 +107,32 @@ def start_customer_lines_validate(lines: DataFrame, out: str, checkpoint: str, t
     return _start(writer, checkpoint, trigger)
 
 
-FIRST_LINE_SCHEMA = "customer_id int, bucket int, line string"
-
-
-def _keep_first_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the lowest-line_id line of an id the first time the id is seen;
-    later lines of a known id are dropped (lines arrive in line_id order)."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["line_id"].idxmin()]
-        if best is None or row["line_id"] < best["line_id"]:
-            best = row
-    state.update((int(best["line_id"]),))
-    customer_id = int(key[0])
-    yield pd.DataFrame(
-        {"customer_id": [customer_id], "bucket": [int(best["bucket"])], "line": [best["line"]]}
-    )
+def first_seen_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for the per-id first-line aggregate (update
+    mode).  Lines arrive in line_id order, so an id touched in this batch is
+    new exactly when its first line_id lies above every line_id of earlier
+    batches; those ids are appended to ``out/first``.  The largest line_id of
+    each batch is recorded in ``out/progress``.  Both writes replace only
+    this batch's partition, so a replayed batch emits nothing twice."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        progress_path = f"{out}/progress"
+        try:
+            progress = spark.read.parquet(progress_path).filter(F.col(BATCH) < batch_id)
+            seen_up_to = progress.agg(F.max("max_line_id")).first()[0]
+        except AnalysisException:
+            # No progress recorded yet: this is the first batch.
+            seen_up_to = None
+        df.persist()
+        try:
+            new = df if seen_up_to is None else df.filter(F.col("first.line_id") > F.lit(seen_up_to))
+            write_batch(new.select("customer_id", "bucket", F.col("first.line").alias("line")), f"{out}/first", batch_id)
+            write_batch(df.agg(F.max("last_line_id").alias("max_line_id")), progress_path, batch_id)
+        finally:
+            df.unpersist()
+
+    return write
 
 
 def start_customer_first_by_id(
@@ -134,22 +140,23 @@ def start_customer_first_by_id(
 ) -> list[StreamingQuery]:
     """Keep the first valid line of every customer id (``out/first``, each id
     emitted once) and quarantine invalid lines (``out/quarantine``).  Two
-    queries share the source, each with its own checkpoint folder."""
+    queries share the source, each with its own checkpoint folder.
+
+    The first line per id is kept in Spark's keyed state store (lowest
+    line_id and its text, plus the highest line_id seen), entirely in the
+    JVM; lines must arrive in line_id order."""
     classified = classify_lines(lines)
     ok = F.col("status") == "ok"
-    valid = classified.filter(ok).select(
-        "customer_id", bucket_of("customer_id", width).alias("bucket"), "line_id", "line"
-    )
-    first = valid.groupBy("customer_id").applyInPandasWithState(
-        _keep_first_line,
-        outputStructType=FIRST_LINE_SCHEMA,
-        stateStructType="first_line_id long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    valid = classified.filter(ok)
+    firsts = valid.groupBy("customer_id").agg(
+        F.min_by(F.struct("line_id", "line"), "line_id").alias("first"),
+        F.max("line_id").alias("last_line_id"),
     )
+    firsts = firsts.withColumn("bucket", bucket_of("customer_id", width))
+    first_writer = firsts.writeStream.outputMode("update").foreachBatch(first_seen_writer(out))
     rejected = classified.filter(~ok).select("line_id", "src_file", "line", F.col("status").alias("reason"))
     return [
-        _append_files(first, f"{out}/first", f"{checkpoint}/first", trigger),
+        _start(first_writer, f"{checkpoint}/first", trigger),
         _append_files(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger),
     ]
 

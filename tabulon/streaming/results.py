@@ -24,9 +24,7 @@ def census_daily_population(spark: SparkSession, out: str) -> DataFrame:
 
 
 def census_validate(spark: SparkSession, out: str) -> DataFrame:
-    clean = read_appended(spark, f"{out}/clean").select("rec_id", "problem")
-    flawed = read_appended(spark, f"{out}/quarantine").select("rec_id", "problem")
-    return clean.unionByName(flawed)
+    return read_appended(spark, out).select("rec_id", "problem")
 
 
 def line_dedupe_counts(spark: SparkSession, out: str) -> DataFrame:
