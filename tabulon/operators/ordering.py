@@ -16,15 +16,23 @@ def _ranking(name: str, score: str) -> list[Column]:
 
 
 def topk_global(df: DataFrame, name: str, score: str, k: int = 5, rn: str = "rn") -> DataFrame:
-    """The top ``k`` distinct (name, score) pairs by score descending, then
-    name ascending; ties past ``k`` are cut by that order.
-
-    Distinct pairs are combined map-side before the shuffle, and the final
-    ``orderBy().limit()`` is a per-partition top-k merged over at most
-    ``k`` rows per partition, so no task ever holds more than that.
+    """The top ``k`` distinct (name, score) pairs by score descending (nulls
+    last), then name ascending; ties past ``k`` are cut by that order.
+
+    Every top pair has a score at least the ``k``-th largest distinct score,
+    so that threshold is found first (distinct scores are combined map-side
+    and only the ``k`` best are kept per task) and only rows reaching it are
+    made distinct and ranked; the full set of distinct pairs is never
+    shuffled.  Rows with a null score take part only when fewer than ``k``
+    distinct scores exist.
     """
     order = _ranking(name, score)
-    top = df.select(name, score).distinct().orderBy(*order).limit(k)
+    scores = df.select(score).filter(F.col(score).isNotNull()).distinct()
+    best = scores.orderBy(F.col(score).desc()).limit(k)
+    bound = best.agg(F.struct(F.min(score).alias("t"), F.count(F.lit(1)).alias("c")).alias("_b")).scalar()
+    threshold, found = bound["t"], bound["c"]
+    candidates = df.filter((F.col(score) >= threshold) | (F.col(score).isNull() & (found < k)))
+    top = candidates.select(name, score).distinct().orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rn), name, score)
 
 

@@ -154,7 +154,9 @@ def country_avg_of_state_avg_population(spark: SparkSession, tables_dir: str) ->
 def census_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first failing shape rule (or ``ok``) of every distinct report."""
     reports = census(spark, tables_dir).select("rec_id", "country", "state", "population")
-    return classify_reports(once_per_report(reports)).select("rec_id", "problem")
+    # Copies are identical, so classifying before de-duplicating gives the same
+    # pairs while only (rec_id, problem) is shuffled.
+    return classify_reports(reports).select("rec_id", "problem").distinct()
 
 
 def city_first_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,27 +78,34 @@ def approx_top_lines(
     tables_dir: str,
     report_share: float = 0.0075,
     items_tracked: int = 10000,
+    groups: int = 64,
 ) -> DataFrame:
-    """Frequent trimmed lines with estimated counts, from a mergeable
-    frequent-items sketch (bounded memory per task, counts within about
+    """Frequent trimmed lines with estimated counts, from mergeable
+    frequent-items sketches (bounded memory per task, counts within about
     3.5/``items_tracked`` of the row count).
 
-    Lines whose estimate reaches ``report_share`` of all rows are reported;
+    Lines are split into ``groups`` disjoint groups by a hash of the text,
+    so all copies of a line fall into one group and each group's sketch is
+    merged by its own task instead of one task merging every sketch.  A
+    line is reported when its estimate reaches ``report_share`` of all rows;
     with the sketch error far below the gap, every line above 1% is found
     and none below 0.5% is.
     """
     lines = trimmed(text_lines(spark, tables_dir))
     # At most 1/report_share lines can reach the reporting share.
     k = int(1 / report_share) + 1
-    sketch = lines.agg(
+    group = F.pmod(F.xxhash64("line"), F.lit(groups)).alias("_group")
+    sketches = lines.groupBy(group).agg(
         F.count(F.lit(1)).alias("_rows"),
         frequent_items("line", k, items_tracked).alias("_top"),
     )
-    items = sketch.select("_rows", F.explode("_top").alias("_item"))
+    # Total rows: a sum over at most ``groups`` rows.
+    sketches = sketches.withColumn("_total", F.sum("_rows").over(Window.partitionBy()))
+    items = sketches.select("_total", F.explode("_top").alias("_item"))
     out = items.select(
-        F.col("_item.item").alias("line"), F.col("_item.count").cast("double").alias("n_est"), "_rows"
+        F.col("_item.item").alias("line"), F.col("_item.count").cast("double").alias("n_est"), "_total"
     )
-    return out.filter(F.col("n_est") >= F.col("_rows") * F.lit(report_share)).select("line", "n_est")
+    return out.filter(F.col("n_est") >= F.col("_total") * F.lit(report_share)).select("line", "n_est")
 
 
 # --- reference SQL (DuckDB) of the exact text queries, used by the tests ---

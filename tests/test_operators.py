@@ -219,3 +219,13 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     df = spark.createDataFrame(rows, "g string, v long").repartition(partitions)
     assert [tuple(r) for r in agg_int_average(df, "v").collect()] == [(106, 0)]
     assert [tuple(r) for r in agg_average_of_averages(df, "g", "v").collect()] == [(2, 3)]
+
+
+def test_topk_with_few_scores_keeps_null_scores_last(spark):
+    df = spark.createDataFrame([("a", 2.0), ("b", None), ("c", 2.0), ("d", None), ("a", 2.0)], "name string, score double")
+    got = [(r.rn, r.name, r.score) for r in topk_global(df, "name", "score", 3).orderBy("rn").collect()]
+    assert got == [(1, "a", 2.0), (2, "c", 2.0), (3, "b", None)]
+    only_nulls = spark.createDataFrame([("x", None)], "name string, score double")
+    assert [r.name for r in topk_global(only_nulls, "name", "score", 2).collect()] == ["x"]
+    empty = spark.createDataFrame([], "name string, score double")
+    assert topk_global(empty, "name", "score", 2).count() == 0
