@@ -195,6 +195,35 @@ def approx_distinct_cities_per_state(spark: SparkSession, tables_dir: str, lg_k:
     return reports.groupBy(*STATE_KEY).agg(distinct_estimate("city", lg_k).alias("cities"))
 
 
+def city_population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: how many distinct reports it has, the population of its
+    earliest and of its latest report (by event time, then rec_id), and the
+    change between them (null when either is null).  First and last are
+    picked in one aggregation over the de-duplicated reports."""
+    reports = once_per_report(census(spark, tables_dir).select(*CITY_KEY, "rec_id", "population", "reported_at"))
+    order = F.struct(*REPORT_ORDER)
+    picked = reports.groupBy(*CITY_KEY).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.min_by("population", order).alias("first_population"),
+        F.max_by("population", order).alias("latest_population"),
+    )
+    change = F.col("latest_population").cast("long") - F.col("first_population").cast("long")
+    return picked.withColumn("change", change)
+
+
+def census_problems_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country code as stored and validation outcome, the number of
+    distinct reports: a summary of what validation keeps and sets aside."""
+    classified = _classified_with_country(spark, tables_dir)
+    return classified.groupBy("country", "problem").agg(F.count(F.lit(1)).alias("reports"))
+
+
+def _classified_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (rec_id, country, problem) of every report."""
+    reports = census(spark, tables_dir).select("rec_id", "country", "state", "population")
+    return classify_reports(reports).select("rec_id", "country", "problem").distinct()
+
+
 # --- reference SQL (DuckDB) of the exact census queries, used by the tests ---
 # Tables are views named after the tables; TRIM_CC strips U+0000..U+0020.
 
@@ -270,3 +299,18 @@ SELECT row_number() OVER (ORDER BY population DESC NULLS LAST, rec_id) AS pos,
        rec_id, country, state, city, population
 FROM census_rows
 """
+
+CITY_POPULATION_CHANGE_SQL = """
+SELECT country, state, city, count(*) AS reports,
+       arg_min_null(population, (reported_at, rec_id)) AS first_population,
+       arg_max_null(population, (reported_at, rec_id)) AS latest_population,
+       (arg_max_null(population, (reported_at, rec_id))::BIGINT
+        - arg_min_null(population, (reported_at, rec_id))::BIGINT) AS change
+FROM (SELECT DISTINCT * FROM census_rows) GROUP BY country, state, city
+"""
+
+CENSUS_PROBLEMS_BY_COUNTRY_SQL = f"""
+SELECT v.country, v.problem, count(*) AS reports FROM (
+  SELECT DISTINCT c.rec_id, c.country, p.problem FROM census_rows c JOIN ({CENSUS_VALIDATE_SQL}) p USING (rec_id)) v
+GROUP BY v.country, v.problem
+"""

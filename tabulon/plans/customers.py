@@ -102,6 +102,13 @@ def customer_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_id.filter(F.col("lines") >= 2)
 
 
+def customer_lines_status_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file and validation status, the number of lines: which
+    files feed the quarantine, and why."""
+    classified = classify_lines(cust_lines(spark, tables_dir))
+    return classified.groupBy("src_file", "status").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # --- reference SQL (DuckDB) of the exact customer queries, used by the tests ---
 
 CUSTOMER_LINES_VALIDATE_SQL = """
@@ -145,3 +152,8 @@ CUSTOMER_DUPLICATE_IDS_SQL = f"""
 SELECT customer_id, count(*) AS lines, count(DISTINCT line) AS distinct_lines, min(line_id) AS first_line_id
 FROM ({VALID_CUSTOMER_LINES_SQL}) GROUP BY customer_id HAVING count(*) >= 2
 """
+
+CUSTOMER_LINES_STATUS_BY_FILE_SQL = f"""
+SELECT l.src_file, v.status, count(*) AS lines
+FROM cust_lines l JOIN ({CUSTOMER_LINES_VALIDATE_SQL}) v USING (line_id) GROUP BY 1, 2
+"""

@@ -57,6 +57,12 @@ CASES = {
     ),
     "customer_bucket_counts": (customers.customer_bucket_counts, customers.CUSTOMER_BUCKET_COUNTS_SQL),
     "customer_duplicate_ids": (customers.customer_duplicate_ids, customers.CUSTOMER_DUPLICATE_IDS_SQL),
+    "city_population_change": (census.city_population_change, census.CITY_POPULATION_CHANGE_SQL),
+    "census_problems_by_country": (census.census_problems_by_country, census.CENSUS_PROBLEMS_BY_COUNTRY_SQL),
+    "customer_lines_status_by_file": (
+        customers.customer_lines_status_by_file,
+        customers.CUSTOMER_LINES_STATUS_BY_FILE_SQL,
+    ),
 }
 
 
