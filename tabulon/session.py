@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at ``spark.checkpoint.dir`` for ``DataFrame.checkpoint``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Within the block, use ``n`` shuffle partitions (no change when ``n``
+    is None).  A streaming query keeps the value it started with in its
+    checkpoint, so this sizes its state store partitions for good."""
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

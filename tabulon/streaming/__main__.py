@@ -1,7 +1,7 @@
 """Command line for the streaming jobs.
 
 ``python -m tabulon.streaming JOB --source DIR --out PATH --checkpoint PATH
-[--lookup PATH] [--every "1 minute" | --available-now]``
+[--lookup PATH] [--state-partitions N] [--every "1 minute" | --available-now]``
 
 ``--source`` is the folder where Parquet files of the job's table arrive;
 ``--lookup`` is the department lookup (a Parquet table) for the jobs that
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--lookup", help="department lookup table (Parquet)")
+    parser.add_argument("--state-partitions", type=int, help="shuffle/state partitions of a new query")
     when = parser.add_mutually_exclusive_group()
     when.add_argument("--every", default="1 minute", help="processing-time trigger interval")
     when.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
@@ -53,9 +54,9 @@ def main(argv: list[str] | None = None) -> None:
         if not args.lookup:
             parser.error(f"{args.job} needs --lookup")
         lookup = spark.read.schema(SCHEMAS["depts"]).parquet(args.lookup)
-        started = start(stream, lookup, args.out, args.checkpoint, trigger)
+        started = start(stream, lookup, args.out, args.checkpoint, trigger, state_partitions=args.state_partitions)
     else:
-        started = start(stream, args.out, args.checkpoint, trigger)
+        started = start(stream, args.out, args.checkpoint, trigger, state_partitions=args.state_partitions)
     for query in started if isinstance(started, list) else [started]:
         query.awaitTermination()
 

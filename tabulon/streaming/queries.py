@@ -2,7 +2,10 @@
 (see ``tabulon.streaming.io.read_stream``), an output location and a
 checkpoint location, starts the query and returns it.  ``trigger`` is passed
 to ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}`` to
-process what has arrived and stop, or ``{"processingTime": "1 minute"}``)."""
+process what has arrived and stop, or ``{"processingTime": "1 minute"}``).
+``state_partitions`` sizes the shuffle and state-store partitions of a new
+query (kept in its checkpoint); by default the session's
+``spark.sql.shuffle.partitions`` applies."""
 
 from __future__ import annotations
 
@@ -19,6 +22,7 @@ from tabulon.operators.ordering import topk_global
 from tabulon.plans.census import classify_reports
 from tabulon.plans.customers import BUCKET_WIDTH, NAME_FIELDS, classify_lines
 from tabulon.plans.staff import LOOKUP_ORDER, ranked_salaries
+from tabulon.session import shuffle_partitions
 from tabulon.sinks.text import bucket_of
 from tabulon.streaming.io import BATCH, changelog_writer, routed_writer, write_batch
 
@@ -26,25 +30,35 @@ from tabulon.streaming.io import BATCH, changelog_writer, routed_writer, write_b
 CENSUS_LATENESS = "6 days"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start(
+    writer, checkpoint: str, trigger: dict | None, df: DataFrame, state_partitions: int | None = None
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with shuffle_partitions(df.sparkSession, state_partitions):
+        return writer.start()
 
 
-def _update_changelog(df: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _update_changelog(
+    df: DataFrame, out: str, checkpoint: str, trigger: dict | None, state_partitions: int | None = None
+) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, df, state_partitions)
 
 
 def _append_files(
-    df: DataFrame, out: str, checkpoint: str, trigger: dict | None, partition_by: tuple[str, ...] = ()
+    df: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None,
+    partition_by: tuple[str, ...] = (),
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     writer = df.writeStream.outputMode("append").format("parquet").option("path", out)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, df, state_partitions)
 
 
 def reports_once(reports: DataFrame) -> DataFrame:
@@ -53,19 +67,37 @@ def reports_once(reports: DataFrame) -> DataFrame:
     return reports.withWatermark("reported_at", CENSUS_LATENESS).dropDuplicates(["rec_id", "reported_at"])
 
 
-def start_population_by_state(reports: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_population_by_state(
+    reports: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running population totals per (country, state); each batch appends
     the groups it changed to the changelog at ``out``."""
     totals = reports.groupBy("country", "state").agg(F.sum(F.col("population").cast("long")).alias("total"))
-    return _update_changelog(totals, out, checkpoint, trigger)
+    return _update_changelog(totals, out, checkpoint, trigger, state_partitions)
 
 
-def start_census_reports_once(reports: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_census_reports_once(
+    reports: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Pass every report on exactly once (append-only file output)."""
-    return _append_files(reports_once(reports), out, checkpoint, trigger)
+    return _append_files(reports_once(reports), out, checkpoint, trigger, state_partitions=state_partitions)
 
 
-def start_census_daily_population(reports: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_census_daily_population(
+    reports: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Reports and population per UTC day of event time, accepting reports up
     to six days late; days older than the watermark leave the state."""
     day = F.window("reported_at", "1 day")
@@ -76,25 +108,45 @@ def start_census_daily_population(reports: DataFrame, out: str, checkpoint: str,
     )
     # Days are counted in UTC whatever the session time zone.
     report_day = F.date_from_unix_date((F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
-    return _update_changelog(daily.select(report_day.alias("report_day"), "reports", "total"), out, checkpoint, trigger)
+    result = daily.select(report_day.alias("report_day"), "reports", "total")
+    return _update_changelog(result, out, checkpoint, trigger, state_partitions)
 
 
-def start_census_validate(reports: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_census_validate(
+    reports: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Classify each distinct report once and append clean reports to
     ``out/outcome=clean`` and flawed ones, with their problem, to
     ``out/outcome=quarantine``, through one exactly-once file sink."""
     classified = classify_reports(reports_once(reports))
     outcome = F.when(F.col("problem") == "ok", F.lit("clean")).otherwise(F.lit("quarantine"))
-    return _append_files(classified.withColumn("outcome", outcome), out, checkpoint, trigger, ("outcome",))
+    routed = classified.withColumn("outcome", outcome)
+    return _append_files(routed, out, checkpoint, trigger, ("outcome",), state_partitions)
 
 
-def start_line_dedupe_counts(lines: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_line_dedupe_counts(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running counts of distinct trimmed lines (changelog at ``out``)."""
     counts = lines.groupBy(trim_control("line").alias("line")).agg(F.count(F.lit(1)).alias("n"))
-    return _update_changelog(counts, out, checkpoint, trigger)
+    return _update_changelog(counts, out, checkpoint, trigger, state_partitions)
 
 
-def start_customer_lines_validate(lines: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_customer_lines_validate(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append accepted lines as typed rows to ``out/accepted`` and rejected
     lines with their status to ``out/quarantine``."""
     classified = classify_lines(lines)
@@ -104,7 +156,7 @@ def start_customer_lines_validate(lines: DataFrame, out: str, checkpoint: str, t
         f"{out}/quarantine": (~ok, ["line_id", "src_file", "line", "status"]),
     }
     writer = classified.writeStream.outputMode("append").foreachBatch(routed_writer(routes))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, classified, state_partitions)
 
 
 def first_seen_writer(out: str) -> Callable[[DataFrame, int], None]:
@@ -136,7 +188,12 @@ def first_seen_writer(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_customer_first_by_id(
-    lines: DataFrame, out: str, checkpoint: str, trigger=None, width: int = BUCKET_WIDTH
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    width: int = BUCKET_WIDTH,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep the first valid line of every customer id (``out/first``, each id
     emitted once) and quarantine invalid lines (``out/quarantine``).  Two
@@ -156,8 +213,10 @@ def start_customer_first_by_id(
     first_writer = firsts.writeStream.outputMode("update").foreachBatch(first_seen_writer(out))
     rejected = classified.filter(~ok).select("line_id", "src_file", "line", F.col("status").alias("reason"))
     return [
-        _start(first_writer, f"{checkpoint}/first", trigger),
-        _append_files(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger),
+        _start(first_writer, f"{checkpoint}/first", trigger, firsts, state_partitions),
+        _append_files(
+            rejected, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger, state_partitions=state_partitions
+        ),
     ]
 
 
@@ -168,23 +227,33 @@ def known_labels(lookup: DataFrame) -> DataFrame:
 
 
 def start_staff_dept_lookup_join(
-    records: DataFrame, lookup: DataFrame, out: str, checkpoint: str, trigger=None
+    records: DataFrame,
+    lookup: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every arriving staff row whose department has a current name,
     with that name (stream-static join against the fixed lookup)."""
     joined = records.select("dept_id", "emp_name").join(known_labels(lookup), "dept_id", "inner")
-    return _append_files(joined, out, checkpoint, trigger)
+    return _append_files(joined, out, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def start_dept_salary_totals(
-    records: DataFrame, lookup: DataFrame, out: str, checkpoint: str, trigger=None
+    records: DataFrame,
+    lookup: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running record count and salary bill per department with a current name."""
     joined = records.select("dept_id", "salary").join(known_labels(lookup), "dept_id", "inner")
     totals = joined.groupBy("dept_id", "dept_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("salary").alias("total")
     )
-    return _update_changelog(totals, out, checkpoint, trigger)
+    return _update_changelog(totals, out, checkpoint, trigger, state_partitions)
 
 
 def top_pairs_writer(out: str, k: int) -> Callable[[DataFrame, int], None]:
@@ -212,11 +281,18 @@ def top_pairs_writer(out: str, k: int) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_top5_salaries(records: DataFrame, out: str, checkpoint: str, trigger=None, k: int = 5) -> StreamingQuery:
+def start_top5_salaries(
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=None,
+    k: int = 5,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """The current ``k`` highest distinct (name, salary) pairs, replaced after
     each batch."""
     writer = records.writeStream.outputMode("append").foreachBatch(top_pairs_writer(out, k))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, records, state_partitions)
 
 
 __all__ = [
