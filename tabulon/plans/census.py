@@ -224,8 +224,8 @@ def _classified_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_reports(reports).select("rec_id", "country", "problem").distinct()
 
 
-# --- reference SQL (DuckDB) of the exact census queries, used by the tests ---
-# Tables are views named after the tables; TRIM_CC strips U+0000..U+0020.
+# --- expected-result SQL (DuckDB) of the exact census queries, used by the tests ---
+# The tables are DuckDB views named after them.
 
 POPULATION_BY_STATE_SQL = """
 SELECT country, state, sum(population)::BIGINT AS total

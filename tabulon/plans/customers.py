@@ -109,7 +109,7 @@ def customer_lines_status_by_file(spark: SparkSession, tables_dir: str) -> DataF
     return classified.groupBy("src_file", "status").agg(F.count(F.lit(1)).alias("lines"))
 
 
-# --- reference SQL (DuckDB) of the exact customer queries, used by the tests ---
+# --- expected-result SQL (DuckDB) of the exact customer queries, used by the tests ---
 
 CUSTOMER_LINES_VALIDATE_SQL = """
 WITH f AS (

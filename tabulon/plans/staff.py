@@ -199,7 +199,7 @@ def approx_salary_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     return agg.select("dept_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-# --- reference SQL (DuckDB) of the exact staff queries, used by the tests ---
+# --- expected-result SQL (DuckDB) of the exact staff queries, used by the tests ---
 
 CURRENT_DEPT_NAMES_SQL = """
 SELECT dept_id, dept_name FROM depts

@@ -108,7 +108,7 @@ def approx_top_lines(
     return out.filter(F.col("n_est") >= F.col("_total") * F.lit(report_share)).select("line", "n_est")
 
 
-# --- reference SQL (DuckDB) of the exact text queries, used by the tests ---
+# --- expected-result SQL (DuckDB) of the exact text queries, used by the tests ---
 
 TEXT_LINES_NONEMPTY_TRIMMED_SQL = """
 SELECT line_id, src_file, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS line

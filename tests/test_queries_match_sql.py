@@ -1,4 +1,4 @@
-"""Every exact query agrees with its reference SQL (run by DuckDB) on the
+"""Every exact query agrees with its expected-result SQL (run by DuckDB) on the
 regular tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
