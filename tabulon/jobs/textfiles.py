@@ -102,3 +102,40 @@ def customer_sort_job(spark: SparkSession, records: Paths, out: str, index: int
     keyed = lines.select(strict_int(F.get(split_fields("line"), index)).alias("k"), "line", "pos")
     first = agg_first_per_key(keyed, ["k"], ["pos"])
     sink_range_bucketed(first, out, "k", key_value_line("k", "line"), width=width, mode=OVERWRITE)
+
+
+# job name -> (function, takes a second input)
+TEXT_JOBS = {
+    "group_sum": (group_sum_job, False),
+    "mean": (mean_job, False),
+    "dedupe": (dedupe_job, False),
+    "top": (top_job, False),
+    "lookup_join": (lookup_join_job, True),
+    "left_join": (left_join_job, True),
+    "value_sort": (value_sort_job, False),
+    "customer_sort": (customer_sort_job, False),
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m tabulon.jobs.textfiles JOB --input PATH [--lookup PATH] --out PATH``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="python -m tabulon.jobs.textfiles", description=main.__doc__)
+    parser.add_argument("job", choices=sorted(TEXT_JOBS))
+    parser.add_argument("--input", required=True, nargs="+", help="input text file(s) or folder(s)")
+    parser.add_argument("--lookup", nargs="+", help="second input of the join jobs")
+    parser.add_argument("--out", required=True, help="output location (replaced if it exists)")
+    args = parser.parse_args(argv)
+    job, two_inputs = TEXT_JOBS[args.job]
+    spark = SparkSession.builder.appName(f"tabulon-{args.job}").getOrCreate()
+    if two_inputs:
+        if not args.lookup:
+            parser.error(f"{args.job} needs --lookup")
+        job(spark, args.input, args.lookup, args.out)
+    else:
+        job(spark, args.input, args.out)
+
+
+if __name__ == "__main__":
+    main()

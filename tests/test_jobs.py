@@ -195,3 +195,12 @@ def test_staff_records_once_table(spark, sf001, out_dir):
     jobs.staff_records_once(spark, sf001, out)
     table = spark.read.parquet(out)
     assert table.count() == table.select("rec_id").distinct().count() == 20000
+
+
+def test_command_line_runs_a_job(spark, sf0001, out_dir):
+    from tabulon.jobs.__main__ import main
+
+    out = os.path.join(out_dir, "cli")
+    main(["salary_mean_truncated", "--tables", sf0001, "--out", out])
+    want = duckdb_result(sf0001, staff.SALARY_MEAN_TRUNCATED_SQL).iloc[0]
+    assert lines_in_order(out) == [f"{want.n}\t{want['mean']}"]

@@ -136,3 +136,14 @@ def test_top_pairs_batch_replay_is_idempotent(spark, out_dir):
     writer(b1, 1)
     got = [(r.rn, r.emp_name, r.salary) for r in results.top5_salaries(spark, out, k=2).orderBy("rn").collect()]
     assert got == [(1, "b", 30.0), (2, "c", 20.0)]
+
+
+def test_command_line_available_now(spark, odd, out_dir):
+    from tabulon.streaming.__main__ import main
+
+    feed, out, ckpt = (os.path.join(out_dir, x) for x in ("feed", "out", "ckpt"))
+    read_table(spark, odd, "staff").write.parquet(feed)
+    lookup = os.path.join(odd, "depts.parquet")
+    main(["dept_salary_totals", "--source", feed, "--lookup", lookup, "--out", out, "--checkpoint", ckpt,
+          "--available-now", "--state-partitions", "4"])
+    same(results.dept_salary_totals(spark, out), staff.dept_salary_totals(spark, odd))

@@ -119,3 +119,10 @@ def test_rerun_replaces_output(spark, files):
     write(os.path.dirname(files["cities"]), "country.csv", "USA,CA,X,1")
     textfiles.group_sum_job(spark, files["cities"], files["out"])
     assert lines_in_order(files["out"]) == ["USA:CA\t1"]
+
+
+def test_command_line(spark, files):
+    textfiles.main(["lookup_join", "--input", files["employees"], "--lookup", files["departments"], "--out", files["out"]])
+    assert len(lines_in_order(files["out"])) == 8
+    textfiles.main(["group_sum", "--input", files["cities"], "--out", files["out"]])
+    assert lines_in_order(files["out"])[0] == "IND:TN\t21"
