@@ -13,7 +13,7 @@ from tabulon.plans import census, staff, text
 from tabulon.sources.tables import read_table
 
 
-@pytest.fixture(params=["sf001", "odd"])
+@pytest.fixture(params=["sf001", "sf01", "odd"])
 def tables(request):
     return request.getfixturevalue(request.param)
 
