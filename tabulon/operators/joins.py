@@ -16,21 +16,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabulon.operators.aggregates import agg_last_per_key
 
-# Largest lookup, in rows, that is shipped whole to every task.
+# Largest lookup shipped whole to every task: rows, and estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when counting proves it holds at most
-    ``max_rows`` rows; otherwise return it unchanged for a shuffle join.  The
-    count stops after ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _estimated_bytes(df: DataFrame) -> Column:
+    """Rough in-memory size of the rows: UTF-8 bytes of string columns plus
+    eight bytes for every other value."""
+    parts = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    return F.sum(sum(parts[1:], parts[0]) if parts else F.lit(0))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast when a bounded count proves it holds at most
+    ``max_rows`` rows and about ``max_bytes`` bytes; otherwise return it
+    unchanged for a shuffle join.  The check reads at most ``max_rows + 1``
+    rows."""
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), _estimated_bytes(df).alias("b")).first()
+    small = size["n"] <= max_rows and (size["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def current_labels(lookup: DataFrame, on: str, label: str, order: Sequence[str]) -> DataFrame:

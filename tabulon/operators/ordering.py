@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.session import ensure_checkpoint_dir
+from tabulon.session import fresh_dir
 
 
 def _ranking(name: str, score: str) -> list[Column]:
@@ -67,30 +67,32 @@ def sort_by_key(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return df.orderBy(*[(F.col(k) if isinstance(k, str) else k).asc_nulls_last() for k in keys])
 
 
-def with_position(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], pos: str = "pos", work_dir: str | None = None) -> DataFrame:
     """Sort ``df`` totally by ``order`` and number the rows 1..N without gaps.
 
     A row number over an unpartitioned window would move every row into one
-    task.  Instead the range-partitioned sort is checkpointed to the shared
-    checkpoint folder (so partition boundaries and row order are fixed and
-    survive executor loss), each partition's row count is taken, and a
-    running sum over those few counts gives every partition its offset.  The
-    offsets table has one row per partition, which bounds what is broadcast.
+    task.  Instead the rows are range-partitioned and sorted once, and in the
+    same pass each row is tagged with its partition and its index within it
+    and written to a table under ``work_dir`` (by default a new folder in the
+    shared ``spark.checkpoint.dir``), which also survives executor loss.
+    Per-partition row counts of that table give each partition its offset by
+    a running sum over one row per partition, which bounds what is broadcast.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.select(
+    path = work_dir or fresh_dir(spark, "positions")
+    tagged = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    tagged.write.parquet(path)
+    written = spark.read.parquet(path)
+    counts = written.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
-    placed = tagged.join(F.broadcast(offsets), "_part")
+    placed = written.join(F.broadcast(offsets), "_part")
     # monotonically_increasing_id is (partition index << 33) + row index within the partition.
     within = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return placed.select((F.col("_offset") + within + 1).alias(pos), *df.columns)

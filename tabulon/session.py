@@ -31,12 +31,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at ``spark.checkpoint.dir`` for ``DataFrame.checkpoint``."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None):
     """Within the block, use ``n`` shuffle partitions (no change when ``n``

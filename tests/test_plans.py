@@ -35,8 +35,6 @@ QUERIES = dict(batch_queries())
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_no_python_in_batch_plans(spark, sf0001, name):
-    if name.endswith("_by_population_desc") or name.endswith("_by_salary_desc"):
-        pytest.skip("checkpointed plans are checked by their own tests")
     plan = plan_of(QUERIES[name](spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES), plan
 
