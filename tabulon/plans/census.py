@@ -18,7 +18,8 @@ from tabulon.operators.aggregates import (
     agg_last_per_key,
     agg_rollup_sum,
 )
-from tabulon.operators.ordering import topk_per_group, with_position
+from tabulon.operators.ordering import sort_by_key, topk_per_group, with_position
+from tabulon.operators.records import project_format
 from tabulon.operators.sketches import distinct_estimate
 from tabulon.sinks.text import shard_of
 from tabulon.sources.tables import read_table
@@ -99,6 +100,17 @@ def population_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_totals(census(spark, tables_dir))
 
 
+def population_by_state_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state totals in ascending (country, state) order, null state last."""
+    return sort_by_key(population_by_state(spark, tables_dir), STATE_KEY)
+
+
+def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report rendered as ``rec_id,population,state`` text (``null`` for
+    a missing value)."""
+    return project_format(census(spark, tables_dir), ["rec_id", "population", "state"])
+
+
 def population_by_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population per composite (country, state) key."""
     return composite_key_totals(census(spark, tables_dir))
@@ -314,3 +326,9 @@ SELECT v.country, v.problem, count(*) AS reports FROM (
   SELECT DISTINCT c.rec_id, c.country, p.problem FROM census_rows c JOIN ({CENSUS_VALIDATE_SQL}) p USING (rec_id)) v
 GROUP BY v.country, v.problem
 """
+
+REPORT_LINES_SQL = """
+SELECT concat_ws(',', rec_id, coalesce(population::VARCHAR, 'null'), coalesce(state, 'null')) AS line FROM census_rows
+"""
+
+POPULATION_BY_STATE_SORTED_SQL = POPULATION_BY_STATE_SQL

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import parse_int32, split_fields
 from tabulon.operators.aggregates import agg_first_per_key
+from tabulon.operators.records import project_key_record
 from tabulon.sinks.text import bucket_of
 from tabulon.sources.tables import read_table
 
@@ -86,6 +87,12 @@ def customer_bucket_counts(spark: SparkSession, tables_dir: str, width: int = BU
     )
 
 
+def customer_key_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid customer lines keyed by their integer id field, lines untouched."""
+    valid = valid_lines(cust_lines(spark, tables_dir)).select("line")
+    return project_key_record(valid, ID_FIELD)
+
+
 def customer_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids on two or more valid lines: how many lines, how many distinct
     texts, and the first line id.  Counted in two steps (per id and text,
@@ -157,3 +164,5 @@ CUSTOMER_LINES_STATUS_BY_FILE_SQL = f"""
 SELECT l.src_file, v.status, count(*) AS lines
 FROM cust_lines l JOIN ({CUSTOMER_LINES_VALIDATE_SQL}) v USING (line_id) GROUP BY 1, 2
 """
+
+CUSTOMER_KEY_RECORDS_SQL = f"SELECT customer_id AS k, line FROM ({VALID_CUSTOMER_LINES_SQL})"

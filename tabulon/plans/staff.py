@@ -22,7 +22,7 @@ from tabulon.operators.joins import (
     join_broadcast_lookup,
     join_shuffle_left,
 )
-from tabulon.operators.ordering import topk_global, topk_per_group, with_position
+from tabulon.operators.ordering import sort_by_value_desc, topk_global, topk_per_group, with_position
 from tabulon.operators.records import filter_nonempty, union_tagged
 from tabulon.operators.sketches import quantile_estimates
 from tabulon.sources.tables import read_table
@@ -79,6 +79,12 @@ def lookup_failures(records: DataFrame, lookup: DataFrame) -> DataFrame:
 # --- queries over a tables folder ------------------------------------------
 
 
+def named_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff records whose name is neither null nor empty (names of only
+    spaces stay)."""
+    return filter_nonempty(staff(spark, tables_dir).select("rec_id", "emp_name"), "emp_name")
+
+
 def salary_mean_truncated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records with a salary and their mean salary truncated toward zero."""
     return agg_int_average(staff(spark, tables_dir), "salary")
@@ -142,6 +148,12 @@ def salary_desc() -> list[Column]:
     return [F.col("salary").desc_nulls_last(), F.col("emp_name").asc(), F.col("rec_id").asc()]
 
 
+def staff_sorted_by_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staff row, highest salary first (nulls last), ties by name, then record id."""
+    records = staff(spark, tables_dir).select("rec_id", "emp_name", "salary")
+    return sort_by_value_desc(records, "salary", ["emp_name", "rec_id"])
+
+
 def staff_by_salary_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staff row numbered by its place in the salary-descending order."""
     records = staff(spark, tables_dir).select("rec_id", "emp_name", "salary")
@@ -288,3 +300,7 @@ SELECT dept_id, count(*) AS listings, arg_min_null(dept_name, line_no) AS first_
        arg_max_null(dept_name, line_no) AS current_name
 FROM depts GROUP BY dept_id HAVING count(*) >= 2
 """
+
+STAFF_SORTED_BY_SALARY_SQL = "SELECT rec_id, emp_name, salary FROM staff"
+
+NAMED_STAFF_SQL = "SELECT rec_id, emp_name FROM staff WHERE emp_name <> ''"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import lower_unicode, trim_control
 from tabulon.operators.aggregates import agg_dedupe_count
+from tabulon.operators.records import project_trim
 from tabulon.operators.sketches import distinct_estimate, frequent_items
 from tabulon.sources.tables import read_table
 
@@ -50,6 +51,12 @@ def text_lines_nonempty_trimmed(spark: SparkSession, tables_dir: str) -> DataFra
     return out.filter(F.col("line") != "")
 
 
+def trimmed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line with surrounding U+0000..U+0020 characters removed (empty
+    results kept)."""
+    return project_trim(text_lines(spark, tables_dir).select("line_id", "line"), "line")
+
+
 def line_dedupe_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct trimmed lines with their number of occurrences."""
     return line_counts(text_lines(spark, tables_dir))
@@ -129,3 +136,7 @@ LINE_COUNTS_CASE_INSENSITIVE_SQL = """
 SELECT lower(regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS line, count(*) AS n
 FROM text_lines GROUP BY 1
 """
+
+TRIMMED_LINES_SQL = """
+SELECT line_id, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS line FROM text_lines
+"""

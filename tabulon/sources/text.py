@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], with_pos: bool = False) -> DataFrame:
+def scan_text_lines(
+    spark: SparkSession, paths: str | Sequence[str], with_pos: bool = False, line_sep: str | None = None
+) -> DataFrame:
     """One row per line of the given text files, blank lines included.
 
+    Lines end at ``\n``, ``\r`` or ``\r\n`` unless ``line_sep`` names the
+    one separator to split at (``"\n"`` keeps carriage returns inside lines).
+
     With ``with_pos`` a ``pos`` column gives file order: (file path, split start,
     row id within the split), built directly on the scan so it reflects the
     order in which the reader met the lines.  Its values are only for ordering
     and choosing survivors; they are not stable across runs, so never output it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths).withColumnRenamed("value", "line")
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    df = reader.text(paths).withColumnRenamed("value", "line")
     if with_pos:
         df = df.select(
             "line",

@@ -58,6 +58,12 @@ CASES = {
     "customer_bucket_counts": (customers.customer_bucket_counts, customers.CUSTOMER_BUCKET_COUNTS_SQL),
     "customer_duplicate_ids": (customers.customer_duplicate_ids, customers.CUSTOMER_DUPLICATE_IDS_SQL),
     "city_population_change": (census.city_population_change, census.CITY_POPULATION_CHANGE_SQL),
+    "report_lines": (census.report_lines, census.REPORT_LINES_SQL),
+    "population_by_state_sorted": (census.population_by_state_sorted, census.POPULATION_BY_STATE_SORTED_SQL),
+    "named_staff": (staff.named_staff, staff.NAMED_STAFF_SQL),
+    "staff_sorted_by_salary": (staff.staff_sorted_by_salary, staff.STAFF_SORTED_BY_SALARY_SQL),
+    "trimmed_lines": (text.trimmed_lines, text.TRIMMED_LINES_SQL),
+    "customer_key_records": (customers.customer_key_records, customers.CUSTOMER_KEY_RECORDS_SQL),
     "census_problems_by_country": (census.census_problems_by_country, census.CENSUS_PROBLEMS_BY_COUNTRY_SQL),
     "customer_lines_status_by_file": (
         customers.customer_lines_status_by_file,
