@@ -85,8 +85,14 @@ def test_census_hash_sharded_export(spark, sf001, out_dir):
     lines = _check_sharded(out, 3, lambda s: keys[s])
     assert sorted(lines) == sorted(keys)
     # The reported shard column names the file each key was written to.
-    shards = census.census_hash_sharded_export(spark, sf001, shards=3)
-    assert {r.shard for r in shards.select("shard").distinct().collect()} <= {0, 1, 2}
+    shards = census.census_hash_sharded_export(spark, sf001, shards=3).collect()
+    shard_of_line = {
+        f"{r.country}:{'null' if r.state is None else r.state}\t{'null' if r.total is None else r.total}": r.shard
+        for r in shards
+    }
+    for path in part_files(out):
+        number = int(os.path.basename(path).split("-")[1])
+        assert {shard_of_line[line] for line in lines_of_file(path)} == {number}
 
 
 def test_top5_salaries_lines(spark, sf001, out_dir):
