@@ -66,13 +66,40 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(BATCH) if BATCH in df.columns else df
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of an update-mode changelog: per key, the row of
-    the latest batch that changed it."""
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + [BATCH]])
+
+
+def _log_and_snapshot(spark: SparkSession, path: str, snapshot: str | None) -> DataFrame:
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    if snapshot is None:
+        return log
+    base = spark.read.parquet(snapshot)
+    through = base.agg(F.max(BATCH)).first()[0]
+    if through is None:
+        return log
+    # A literal bound lets Spark prune the batch partitions the snapshot covers.
+    return base.unionByName(log.filter(F.col(BATCH) > F.lit(through)))
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
+    """The current result of an update-mode changelog: per key, the row of
+    the latest batch that changed it.  With ``snapshot`` (written by
+    ``compact_changelog``) only the batches after the snapshot are read
+    from the log."""
+    return _latest_rows(_log_and_snapshot(spark, path, snapshot), keys).drop(BATCH)
+
+
+def compact_changelog(
+    spark: SparkSession, path: str, keys: Sequence[str], snapshot: str, previous: str | None = None
+) -> None:
+    """Write the current result of the changelog at ``path`` to the new
+    location ``snapshot``, each row keeping the batch that last changed it,
+    so later reads skip the batches it covers.  ``previous`` is an earlier
+    snapshot to start from.  The log itself is left as it is."""
+    _latest_rows(_log_and_snapshot(spark, path, previous), keys).write.parquet(snapshot)
 
 
 def read_last_batch(spark: SparkSession, path: str) -> DataFrame:

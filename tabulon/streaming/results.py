@@ -1,5 +1,7 @@
 """Readers that turn the outputs of the streaming queries into their current
-result tables (batch DataFrames)."""
+result tables (batch DataFrames).  Readers of update-mode outputs accept a
+``snapshot`` written by ``io.compact_changelog`` to skip the batches it
+covers."""
 
 from __future__ import annotations
 
@@ -11,24 +13,24 @@ from tabulon.plans.customers import NAME_FIELDS
 from tabulon.streaming.io import read_appended, read_last_batch, read_latest
 
 
-def population_by_state(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["country", "state"]).select("country", "state", "total")
+def population_by_state(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, out, ["country", "state"], snapshot).select("country", "state", "total")
 
 
 def census_reports_once(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out).select("rec_id", "country", "state", "city", "population", "reported_at")
 
 
-def census_daily_population(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["report_day"]).select("report_day", "reports", "total")
+def census_daily_population(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, out, ["report_day"], snapshot).select("report_day", "reports", "total")
 
 
 def census_validate(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out).select("rec_id", "problem")
 
 
-def line_dedupe_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["line"]).select("line", "n")
+def line_dedupe_counts(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, out, ["line"], snapshot).select("line", "n")
 
 
 def customer_first_by_id(spark: SparkSession, out: str) -> DataFrame:
@@ -52,8 +54,8 @@ def staff_dept_lookup_join(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out).select("dept_id", "emp_name", "dept_name")
 
 
-def dept_salary_totals(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["dept_id", "dept_name"]).select("dept_id", "dept_name", "n", "total")
+def dept_salary_totals(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    return read_latest(spark, out, ["dept_id", "dept_name"], snapshot).select("dept_id", "dept_name", "n", "total")
 
 
 def top5_salaries(spark: SparkSession, out: str, k: int = 5) -> DataFrame:

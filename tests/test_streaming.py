@@ -147,3 +147,23 @@ def test_command_line_available_now(spark, odd, out_dir):
     main(["dept_salary_totals", "--source", feed, "--lookup", lookup, "--out", out, "--checkpoint", ckpt,
           "--available-now", "--state-partitions", "4"])
     same(results.dept_salary_totals(spark, out), staff.dept_salary_totals(spark, odd))
+
+
+def test_changelog_compaction(spark, out_dir):
+    from tabulon.streaming.io import compact_changelog, read_latest, write_batch
+
+    log = os.path.join(out_dir, "log")
+    schema = "k string, v long"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), log, 1)
+    snap1 = os.path.join(out_dir, "snap1")
+    compact_changelog(spark, log, ["k"], snap1)
+    write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), log, 2)
+    want = [("a", 2), ("b", 3), ("c", 1)]
+    assert sorted(tuple(r) for r in read_latest(spark, log, ["k"]).collect()) == want
+    assert sorted(tuple(r) for r in read_latest(spark, log, ["k"], snapshot=snap1).collect()) == want
+    snap2 = os.path.join(out_dir, "snap2")
+    compact_changelog(spark, log, ["k"], snap2, previous=snap1)
+    write_batch(spark.createDataFrame([("a", 9)], schema), log, 3)
+    got = sorted(tuple(r) for r in read_latest(spark, log, ["k"], snapshot=snap2).collect())
+    assert got == [("a", 9), ("b", 3), ("c", 1)]
