@@ -126,3 +126,14 @@ def test_command_line(spark, files):
     assert len(lines_in_order(files["out"])) == 8
     textfiles.main(["group_sum", "--input", files["cities"], "--out", files["out"]])
     assert lines_in_order(files["out"])[0] == "IND:TN\t21"
+
+
+def test_first_line_follows_file_order_across_files(spark, out_dir):
+    # Made-up customer lines split over two files; id 5 is in both.
+    folder = os.path.join(out_dir, "in")
+    os.makedirs(folder)
+    write(folder, "part-a.csv", "first,x,x,5\nother,x,x,6\n")
+    write(folder, "part-b.csv", "second,x,x,5\n")
+    out = os.path.join(out_dir, "out")
+    textfiles.customer_sort_job(spark, folder, out)
+    assert lines_in_order(os.path.join(out, "bucket=0")) == ["5\tfirst,x,x,5", "6\tother,x,x,6"]
