@@ -62,18 +62,19 @@ def salary_totals(records: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def lookup_failures(records: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Distinct staff records the lookup cannot place, with the reason."""
-    once = records.select("rec_id", "emp_name", "dept_id").distinct()
+    """Distinct staff records the lookup cannot place, with the reason.
+
+    The lookup is probed map-side (broadcast), so only the failing records
+    (a small share) are shuffled to remove redelivered copies."""
     labels = current_labels(lookup, "dept_id", "dept_name", LOOKUP_ORDER).withColumn("_listed", F.lit(True))
-    joined = once.join(broadcast_if_small(labels), "dept_id", "left")
+    joined = records.select("rec_id", "emp_name", "dept_id").join(broadcast_if_small(labels), "dept_id", "left")
     reason = (
         F.when(F.col("dept_id").isNull(), F.lit("null_dept"))
         .when(F.col("_listed").isNull(), F.lit("unlisted_dept"))
         .when(F.col("dept_name").isNull() | (F.col("dept_name") == ""), F.lit("no_current_name"))
     )
-    return joined.select("rec_id", "emp_name", "dept_id", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    failing = joined.select("rec_id", "emp_name", "dept_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return failing.distinct()
 
 
 # --- queries over a tables folder ------------------------------------------
