@@ -169,15 +169,16 @@ def dept_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dept_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed department with its latest name and its number of distinct
     employee names (0 when it has none)."""
+    labels = dept_latest_name(spark, tables_dir)
+    # Staff rows of unlisted or null departments are dropped map-side, before
+    # the shuffle that makes (department, name) pairs distinct.
+    listed = staff(spark, tables_dir).join(broadcast_if_small(labels.select("dept_id")), "dept_id", "left_semi")
     names = (
-        staff(spark, tables_dir)
-        .filter(F.col("dept_id").isNotNull())
-        .select("dept_id", "emp_name")
+        listed.select("dept_id", "emp_name")
         .distinct()
         .groupBy("dept_id")
         .agg(F.count(F.lit(1)).alias("names"))
     )
-    labels = dept_latest_name(spark, tables_dir)
     joined = labels.join(names, "dept_id", "left")
     return joined.select("dept_id", "dept_name", F.coalesce("names", F.lit(0)).cast("long").alias("names"))
 
