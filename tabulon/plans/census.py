@@ -197,6 +197,19 @@ def census_hash_sharded_export(spark: SparkSession, tables_dir: str, shards: int
     return population_by_state(spark, tables_dir).withColumn("shard", shard_of(STATE_KEY, shards))
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def census_daily_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and population per UTC day of event time (repeated rows each count)."""
+    reports = census(spark, tables_dir)
+    return reports.groupBy(utc_day("reported_at").alias("report_day")).agg(
+        F.count(F.lit(1)).alias("reports"), F.sum(F.col("population").cast("long")).alias("total")
+    )
+
+
 def approx_distinct_cities_per_state(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimate of distinct city names per (country, state) from a mergeable
     HLL sketch (2^lg_k slots, about 1.04/sqrt(2^lg_k) relative error; small
@@ -332,3 +345,9 @@ SELECT concat_ws(',', rec_id, coalesce(population::VARCHAR, 'null'), coalesce(st
 """
 
 POPULATION_BY_STATE_SORTED_SQL = POPULATION_BY_STATE_SQL
+
+CENSUS_DAILY_POPULATION_SQL = """
+SELECT CAST(timezone('UTC', reported_at) AS DATE) AS report_day, count(*) AS reports,
+       sum(population)::BIGINT AS total
+FROM census_rows GROUP BY 1
+"""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabulon.functions.text import trim_control
 from tabulon.operators.joins import broadcast_if_small, current_labels
 from tabulon.operators.ordering import topk_global
-from tabulon.plans.census import classify_reports
+from tabulon.plans.census import classify_reports, utc_day
 from tabulon.plans.customers import BUCKET_WIDTH, NAME_FIELDS, classify_lines
 from tabulon.plans.staff import LOOKUP_ORDER, ranked_salaries
 from tabulon.session import shuffle_partitions
@@ -107,7 +107,7 @@ def start_census_daily_population(
         .agg(F.count(F.lit(1)).alias("reports"), F.sum(F.col("population").cast("long")).alias("total"))
     )
     # Days are counted in UTC whatever the session time zone.
-    report_day = F.date_from_unix_date((F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
+    report_day = utc_day("day.start")
     result = daily.select(report_day.alias("report_day"), "reports", "total")
     return _update_changelog(result, out, checkpoint, trigger, state_partitions)
 

@@ -59,6 +59,7 @@ CASES = {
     "customer_duplicate_ids": (customers.customer_duplicate_ids, customers.CUSTOMER_DUPLICATE_IDS_SQL),
     "city_population_change": (census.city_population_change, census.CITY_POPULATION_CHANGE_SQL),
     "report_lines": (census.report_lines, census.REPORT_LINES_SQL),
+    "census_daily_population": (census.census_daily_population, census.CENSUS_DAILY_POPULATION_SQL),
     "population_by_state_sorted": (census.population_by_state_sorted, census.POPULATION_BY_STATE_SORTED_SQL),
     "named_staff": (staff.named_staff, staff.NAMED_STAFF_SQL),
     "staff_sorted_by_salary": (staff.staff_sorted_by_salary, staff.STAFF_SORTED_BY_SALARY_SQL),

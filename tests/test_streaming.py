@@ -53,6 +53,10 @@ CASES = {
         lambda s, t: census.census(s, t).distinct(),
     ),
     "census_validate": ("census_rows", q.start_census_validate, results.census_validate, census.census_validate),
+    "census_daily_population": (
+        "census_rows", q.start_census_daily_population, results.census_daily_population,
+        census.census_daily_population,
+    ),
     "line_dedupe_counts": ("text_lines", q.start_line_dedupe_counts, results.line_dedupe_counts, text.line_dedupe_counts),
     "customer_lines_validate": (
         "cust_lines", q.start_customer_lines_validate, results.customer_lines_validate,
