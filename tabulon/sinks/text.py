@@ -92,15 +92,16 @@ def sink_range_bucketed(
 ) -> None:
     """Route rows to folder ``bucket=<key div width>``, key-ascending inside.
 
-    Range partitioning on the bucket keeps each bucket whole in one task (a
-    bucket holds at most ``width`` distinct keys) and neighbouring buckets in
-    the same task; sorting by (bucket, key) satisfies the writer's required
-    ordering so no second sort is added.  The number of folders grows as
-    max key / ``width``: raise ``width`` for wide key ranges.
+    Hash partitioning on the bucket keeps each bucket whole in one task, so
+    every folder gets exactly one file (a bucket holds at most ``width``
+    distinct keys, so no task is overloaded), without the sampling pass a
+    range partitioning would add; sorting by (bucket, key) satisfies the
+    writer's required ordering so no second sort is added.  The number of
+    folders grows as max key / ``width``: raise ``width`` for wide key ranges.
     """
     bucketed = df.withColumn("bucket", bucket_of(key, width))
     (
-        bucketed.repartitionByRange("bucket")
+        bucketed.repartition("bucket")
         .sortWithinPartitions("bucket", key)
         .select("bucket", line.alias("value"))
         .write.mode(mode)
