@@ -1,7 +1,8 @@
 """Command line for the streaming jobs.
 
 ``python -m tabulon.streaming JOB --source DIR --out PATH --checkpoint PATH
-[--lookup PATH] [--state-partitions N] [--every "1 minute" | --available-now]``
+[--lookup PATH] [--state-partitions N] [--rocksdb-state]
+[--every "1 minute" | --available-now]``
 
 ``--source`` is the folder where Parquet files of the job's table arrive;
 ``--lookup`` is the department lookup (a Parquet table) for the jobs that
@@ -18,6 +19,8 @@ from tabulon.sources.tables import SCHEMAS
 from tabulon.streaming import queries
 from tabulon.streaming.io import read_stream
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # job name -> (input table, start function, needs the department lookup)
 JOBS = {
     "population_by_state": ("census_rows", queries.start_population_by_state, False),
@@ -41,6 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--lookup", help="department lookup table (Parquet)")
     parser.add_argument("--state-partitions", type=int, help="shuffle/state partitions of a new query")
+    parser.add_argument(
+        "--rocksdb-state", action="store_true", help="keep operator state in RocksDB (large or unbounded key sets)"
+    )
     when = parser.add_mutually_exclusive_group()
     when.add_argument("--every", default="1 minute", help="processing-time trigger interval")
     when.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
@@ -48,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
 
     table, start, needs_lookup = JOBS[args.job]
     spark = SparkSession.builder.appName(f"tabulon-stream-{args.job}").getOrCreate()
+    if args.rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     trigger = {"availableNow": True} if args.available_now else {"processingTime": args.every}
     stream = read_stream(spark, args.source, table)
     if needs_lookup:

@@ -171,3 +171,21 @@ def test_changelog_compaction(spark, out_dir):
     write_batch(spark.createDataFrame([("a", 9)], schema), log, 3)
     got = sorted(tuple(r) for r in read_latest(spark, log, ["k"], snapshot=snap2).collect())
     assert got == [("a", 9), ("b", 3), ("c", 1)]
+
+
+def test_rocksdb_state_store(spark, odd, out_dir):
+    from tabulon.streaming.__main__ import main
+
+    feed, out, ckpt = (os.path.join(out_dir, x) for x in ("feed", "out", "ckpt"))
+    read_table(spark, odd, "text_lines").write.parquet(feed)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        main(["line_dedupe_counts", "--source", feed, "--out", out, "--checkpoint", ckpt, "--available-now",
+              "--rocksdb-state", "--state-partitions", "4"])
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    same(results.line_dedupe_counts(spark, out), text.line_dedupe_counts(spark, odd))
