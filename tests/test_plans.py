@@ -68,3 +68,10 @@ def test_aggregations_combine_map_side(spark, sf0001):
     assert "partial_sum" in plan
     plan = plan_of(text.approx_top_lines(spark, sf0001))
     assert "partial_approx_top_k" in plan
+
+
+def test_unknown_departments_probe_before_shuffling(spark, sf0001):
+    plan = plan_of(staff.staff_unknown_dept(spark, sf0001))
+    physical = plan.split("\n\n")[0]
+    # The broadcast probe sits below the de-duplicating aggregate.
+    assert physical.index("HashAggregate") < physical.index("BroadcastHashJoin")
