@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.text import text_or_null
 from tabulon.operators.ordering import sort_by_key
 from tabulon.plans import census, customers, staff, text
+from tabulon.plans.merge import merge_city_batch
 from tabulon.sinks.text import (
     key_value_line,
     sink_hash_sharded,
@@ -141,6 +142,13 @@ def customer_first_by_id_buckets(
     ).parquet(f"{out}/quarantine")
 
 
+def city_latest_population_merge(spark: SparkSession, tables_dir: str, out: str, version: int = 1) -> None:
+    """Merge the census reports in ``tables_dir`` into the city table at
+    ``out`` as ``version`` (1 for the first batch); re-running a merge
+    rewrites the same version with the same rows."""
+    merge_city_batch(spark, out, census.census(spark, tables_dir), version)
+
+
 JOBS = {
     "population_by_state": population_by_state,
     "population_by_composite_key": population_by_composite_key,
@@ -156,4 +164,5 @@ JOBS = {
     "line_dedupe_counts": line_dedupe_counts,
     "customer_lines_validate": customer_lines_validate,
     "customer_first_by_id_buckets": customer_first_by_id_buckets,
+    "city_latest_population_merge": city_latest_population_merge,
 }

@@ -14,9 +14,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output location (replaced if it exists)")
+    parser.add_argument("--version", type=int, help="table version to write (city_latest_population_merge)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tabulon-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.tables, args.out)
+    if args.job == "city_latest_population_merge":
+        if args.version is None:
+            parser.error("city_latest_population_merge needs --version")
+        JOBS[args.job](spark, args.tables, args.out, args.version)
+    else:
+        JOBS[args.job](spark, args.tables, args.out)
 
 
 if __name__ == "__main__":

@@ -210,3 +210,15 @@ def test_command_line_runs_a_job(spark, sf0001, out_dir):
     main(["salary_mean_truncated", "--tables", sf0001, "--out", out])
     want = duckdb_result(sf0001, staff.SALARY_MEAN_TRUNCATED_SQL).iloc[0]
     assert lines_in_order(out) == [f"{want.n}\t{want['mean']}"]
+
+
+def test_merge_command_line_is_idempotent(spark, odd, out_dir):
+    from tabulon.jobs.__main__ import main
+    from tabulon.plans.merge import read_city_table
+
+    table = os.path.join(out_dir, "cities")
+    main(["city_latest_population_merge", "--tables", odd, "--out", table, "--version", "1"])
+    main(["city_latest_population_merge", "--tables", odd, "--out", table, "--version", "2"])
+    got = read_city_table(spark, table, 2)
+    want = census.city_latest_population(spark, odd)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
