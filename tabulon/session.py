@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -12,12 +14,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Materialised intermediate results (checkpoints, stream state, sink tables
-    built by the registered streaming jobs) live under it, because it is the
-    one location every executor can reach and that survives executor loss.
+    built by streaming jobs) live under it, because it is the one location
+    every executor can reach and that survives executor loss.  When it is
+    unset, a session with master ``local`` (one process, so every task sees
+    the same disk) gets a temporary folder; a cluster session fails.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = f"file://{tempfile.mkdtemp(prefix='tabulon-shared-')}"
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import glob
 import os
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-TABLES = ["census_rows", "staff", "depts", "text_lines", "cust_lines"]
-
-
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        con.execute(f"CREATE VIEW {Path(path).stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 
