@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.exact_dedup import exact_duplicates
 from tabulon.llm.mixing import Mix
+from tabulon.llm.token_counts import count_tokens
+from tabulon.llm.token_output import checked_token_shards, write_token_shards
+from tabulon.session import fresh_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +45,26 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under the 32k piece model, against a window of 4096."""
+    return count_tokens(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the collection as compressed token ids and report what reads back."""
+    return written_tokens(documents(spark, tables_dir))
+
+
+def written_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` as token shards in a new folder under the shared one; per
+    document its place, its number of ids and their checksum, as read back."""
+    path = fresh_dir(docs.sparkSession, "tokens")
+    write_token_shards(docs, path, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    return checked_token_shards(docs.sparkSession, path)
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
