@@ -14,8 +14,8 @@ import numpy as np
 
 #: Frequencies add up to 2**PRECISION; states stay between 2**31 and 2**63.
 PRECISION = 18
-LANES = 2048
-BLOCK = 1 << 20
+LANES = 4096
+BLOCK = 1 << 21
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 

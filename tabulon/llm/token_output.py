@@ -8,10 +8,15 @@ after lost executors too.
 
 from __future__ import annotations
 
+import json
+import sys
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,66 +26,98 @@ from tabulon.llm import rans
 from tabulon.operators.joins import broadcast_if_small
 
 #: Ids in a shard, but for a single document that is longer.
-SHARD = 4 * rans.BLOCK
-#: Entries of each worker's two caches, and characters of the longest word in them.
-CACHE = 600_000
-LONGEST = 48
+SHARD = 2 * rans.BLOCK
+#: Entries of each of a worker's two caches, and characters of the longest entry.
+CACHE = 1_000_000
+LONGEST = 32
 
 SHARDS = (
     "shard long, doc_ids array<long>, sizes array<long>, n_tokens long, table binary, words binary, "
     "checkpoints array<struct<n: int, start: long, states: binary, crc32: long>>"
 )
+#: Text on which splitting here must agree with the tokenizer.
+PROBE = "It'S a1b22_C-d!? (x'LLy) DON't 'RE#$%&*+,./:;<=>@[]^`{|}~ 've'm'd ÉtÉ, Ñandú. Straße ½x² e\u0301"
+#: Words in which Unicode versions and case rules leave no doubt, and parts that a byte-level model gets as they are.
+LATIN = regex.compile("[\x00-\u024f]*").fullmatch
+PLAIN = regex.compile("[a-z]+|[0-9]").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
 
+class Parts(dict):
+    """Ids of the parts that a tokenizer splits texts into, found when first asked for."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, part: str) -> bytes:
+        coded = as_bytes([t.id for mapped in split(self.tokenizer, part) for t in self.tokenizer.model.tokenize(mapped)])
+        if len(part) <= LONGEST:
+            self[part] = coded
+        return coded
+
+
+class Words(dict):
+    """Ids of space-separated words.
+
+    The tokenizer's pattern splits words in Latin letters here; the tokenizer
+    itself encodes all others.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer, pattern: str):
+        super().__init__({"": b""})
+        self.tokenizer, self.parts, self.split = tokenizer, Parts(tokenizer), regex.compile(pattern).findall
+
+    def __missing__(self, word: str) -> bytes:
+        known = len(self.parts)
+        if word.isascii():
+            coded = b"".join(map(self.parts.__getitem__, self.split(word.lower())))
+        elif LATIN(word):
+            plain = unicodedata.normalize("NFC", word).lower()
+            coded = b"".join(map(self.parts.__getitem__, self.split(plain)))
+        else:
+            coded = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(self.parts) == known and len(word) <= LONGEST:  # most words are seen once; only their parts are kept
+            self[word] = coded
+        return coded
+
+
 class WordEncoder:
     """Token ids of texts, word by word, with caches for one Python process.
 
-    The tokenizer's own normalizer, pre-tokenizer and model do the work.  Where
-    they don't treat space-separated words apart, or where a text holds one of
-    the tokenizer's special strings, whole texts are encoded.
+    Where a tokenizer doesn't treat space-separated words apart, or a text
+    holds one of its special strings, whole texts are encoded.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.separable = self.tokenizer.post_processor is None and self._parts("a b") == ["a", "b"]
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
-
-    def _parts(self, text: str) -> list[str]:
-        t = self.tokenizer
-        text = t.normalizer.normalize_str(text) if t.normalizer else text
-        return [part for part, _ in t.pre_tokenizer.pre_tokenize_str(text)] if t.pre_tokenizer else [text]
-
-    def _word(self, word: str) -> bytes:
-        ids = []
-        for part in self._parts(word):
-            coded = self.parts.get(part)
-            if coded is None:
-                coded = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
-                if len(part) <= LONGEST:
-                    self.parts[part] = coded
-            ids.append(coded)
-        return b"".join(ids)
+        steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
+        patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and "Regex" in s["pattern"]]
+        self.words = Words(self.tokenizer, patterns[0]) if len(patterns) == 1 else None
+        if self.words and (self.tokenizer.post_processor or self.encode(PROBE) != self._whole(PROBE)):
+            self.words = None
+
+    def _whole(self, text: str) -> bytes:
+        return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not self.separable or any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.words.get, words))
-        if None in found:
-            for i, word in enumerate(words):
-                if found[i] is None:
-                    found[i] = self.words.get(word) or self._word(word)
-                    if len(word) <= LONGEST:
-                        self.words[word] = found[i]
-            for cache in (self.words, self.parts):
-                if len(cache) > CACHE:
-                    cache.clear()
-            self.words[""] = b""
-        return b"".join(found)
+        if self.words is None or any(s in text for s in self.special):
+            return self._whole(text)
+        if len(self.words) > CACHE or len(self.words.parts) > CACHE:
+            self.words.parts.clear()
+            self.words.clear()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
+
+
+def split(tokenizer: tokenizers.Tokenizer, text: str) -> list[str]:
+    """``text`` as the tokenizer's model gets it."""
+    return [text] if PLAIN(text) else [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def word_encoder(name: str, definition: str) -> WordEncoder:
@@ -103,7 +140,7 @@ def write_token_shards(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file, shared.value)
-        end = np.array([end_id], "<u4").tobytes()
+        end = as_bytes([end_id])
         first = TaskContext.get().partitionId() << 32
         doc_ids, coded, size, made = [], [], 0, 0
 

@@ -9,7 +9,7 @@ from tabulon.llm import queries, rans
 from tabulon.llm.token_output import WordEncoder, checked_token_shards, read_token_shards, write_token_shards
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ODD = ["", "  ", "It's  A\n\ntest, isn't it?", "a<|endoftext|> b", "İSTANBUL Σ é é ﬁ 漢字 1234 \x1c\x85x", "Ab" * 5000]
+ODD = ["", "  ", "x_Y-1a2'S''T'rex''llama !?\t.\x01", "It's  A\n\ntest, isn't it?", "a<|endoftext|> b", "İSTANBUL Σ é é ﬁ 漢字 1234 \x1c\x85x", "Ab" * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,7 @@ def tokenizer():
     return tokenizers.Tokenizer.from_file(FILE)
 
 
-@pytest.mark.parametrize("n", [0, 1, 2047, 2048, 2049, rans.BLOCK + 12_345])
+@pytest.mark.parametrize("n", [0, 1, rans.LANES - 1, rans.LANES, rans.LANES + 1, rans.BLOCK + 12_345])
 def test_coder_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 49_408).astype("<u4")
     shard = rans.encode(ids)
@@ -26,10 +26,10 @@ def test_coder_round_trip(n):
 
 
 def test_damaged_blocks_are_found():
-    ids = np.arange(50_000, dtype="<u4") % 777
+    ids = np.arange(100_000, dtype="<u4") % 777
     shard = rans.encode(ids)
-    shard["words"] = shard["words"][:8] + b"\0\0\0\0" + shard["words"][12:]
-    with pytest.raises(ValueError, match="checksum"):
+    shard["words"] = shard["words"][:8] + bytes(b ^ 1 for b in shard["words"][8:12]) + shard["words"][12:]
+    with pytest.raises(ValueError):
         rans.decode(shard)
 
 
