@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.llm.decontamination import benchmark_overlap
 from tabulon.llm.exact_dedup import exact_duplicates
 from tabulon.llm.mixing import Mix
+from tabulon.llm.ngram_join import near_duplicates
+from tabulon.llm.pii import find_personal_data, span_list
 from tabulon.llm.token_counts import count_tokens
 from tabulon.llm.token_output import checked_token_shards, write_token_shards
 from tabulon.session import fresh_dir
@@ -68,3 +71,37 @@ def written_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, and where it stands."""
+    found = find_personal_data(documents(spark, tables_dir))
+    checked = F.filter("found", lambda s: s["number"] < 4)
+
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(span_list(checked), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a ten-word passage of a benchmark item."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return benchmark_overlap(documents(spark, tables_dir), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 over five-word n-grams."""
+    return near_duplicates(documents(spark, tables_dir))
