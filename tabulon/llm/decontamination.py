@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Words in which the windows of a chunk start.  Chunks keep the rows small that carry the words around a word.
+CHUNK = 64
 #: Windows broadcast at a time; more of them take more passes over the documents.
 BLOCK = 500_000
 
@@ -80,14 +82,25 @@ def benchmark_overlap(
     windows = _by_rarest_word(windows, docs, text_col)
     text = F.col(text_col)
     keys = [F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key")]
-    placed = docs.select(*keys, words(text).alias("words")).select("*", F.posexplode("words").alias("at", "word"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(CHUNK))
+    chunks = F.transform(
+        starts,
+        lambda first: F.struct(first.alias("first"), F.slice("words", first + 1, F.lit(CHUNK + width - 1)).alias("words")),
+    )
+    placed = (
+        docs.select(*keys, words(text).alias("words"))
+        .select("doc_id", "text_key", F.explode(chunks).alias("chunk"))
+        .select("doc_id", "text_key", "chunk.first", F.col("chunk.words").alias("words"))
+        .select("*", F.posexplode("words").alias("at", "word"))
+    )
     start = F.col("at") - F.col("offset")
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
+    fits = (start >= 0) & (start < CHUNK) & (start + F.size("window") <= F.size("words"))
     same = F.slice("words", F.when(fits, start + 1).otherwise(1), F.size("window")) == F.col("window")
 
     def occurrences(block: DataFrame) -> DataFrame:
         joined = placed.join(F.broadcast(block), (F.col("word") == F.col("rarest")) & fits & same)
-        return joined.select("doc_id", "text_key", start.alias("start"), F.size("window").alias("n"), "items")
+        place = (F.col("first") + start).alias("start")
+        return joined.select("doc_id", "text_key", place, F.size("window").alias("n"), "items")
 
     n_blocks = max(1, -(-n_windows // BLOCK))
     blocks = [windows.filter(F.pmod(F.xxhash64("window"), F.lit(n_blocks)) == i) for i in range(n_blocks)]

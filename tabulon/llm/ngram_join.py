@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.shingles import mix, shingle_sets
+from tabulon.operators.joins import broadcast_if_small
 from tabulon.session import fresh_dir
 
 #: Frequent n-grams known to every task: at most so many, 8 bytes each.  A
@@ -79,11 +80,12 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -
                 n = len(grams)
                 sizes.append(n)
                 keys.append(_set_key(grams))
-                if len(frequent) and n:
-                    at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-                    known = frequent[at] == grams
-                    grams = np.concatenate([grams[~known], grams[known]])
-                prefixes.append(grams[: n - -(-percent * n // 100) + 1].view(np.int64))
+                rare = np.ones(n, bool)
+                if len(frequent):
+                    rare = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] != grams
+                # As signed numbers, rare n-grams come first: their top bit is set.
+                order = np.sort(((grams >> np.uint64(1)) | (rare.astype(np.uint64) << np.uint64(63))).view(np.int64))
+                prefixes.append(order[: n - -(-percent * n // 100) + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
                 names=["doc_id", "n", "key", "prefix"],
@@ -92,11 +94,32 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -
     return docs.mapInArrow(first, "doc_id long, n long, key long, prefix array<long>")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose first n-grams leave room for enough overlap.
+
+    Up to where the shorter of two prefixes ends in the global order, all
+    n-grams of both sets are known.  Those that only one set has there count
+    against the difference that similar sets may have in all.
+    """
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    known = sets.join(broadcast_if_small(keys), "key", "left_semi").dropDuplicates(["key"]).select("key", "n", "prefix")
+    both = pairs.join(known.toDF("a", "n_a", "first_a"), "a").join(known.toDF("b", "n_b", "first_b"), "b")
+    end = F.least(F.element_at("first_a", -1), F.element_at("first_b", -1))
+    both = both.withColumn("end", end)
+    seen = [F.size(F.filter(side, lambda gram: gram <= F.col("end"))) for side in ("first_a", "first_b")]
+    apart = seen[0] + seen[1] - 2 * F.size(F.array_intersect("first_a", "first_b"))
+    return both.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set keys whose sets are similar."""
+    path = fresh_dir(docs.sparkSession, "fragments")
+    _plausible(pairs, sets, percent).write.parquet(f"{path}/pairs")
+    pairs = docs.sparkSession.read.parquet(f"{path}/pairs")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    rows = sets.groupBy("key").agg(F.min("doc_id").alias("wanted_id")).join(wanted, "key").select("wanted_id").distinct()
-    texts = docs.join(rows, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+    rows = sets.select("key", "doc_id").join(broadcast_if_small(wanted), "key").groupBy("key")
+    ids = broadcast_if_small(rows.agg(F.min("doc_id").alias("wanted_id")).select("wanted_id").distinct())
+    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64)) * np.uint64(2**64 // FRAGMENTS)
@@ -116,9 +139,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
             )
 
     cut = texts.mapInArrow(fragments, "key long, n long, fragment int, grams array<long>")
-    path = fresh_dir(docs.sparkSession, "fragments")
-    cut.groupBy("key", "fragment").agg(F.first("n").alias("n"), F.first("grams").alias("grams")).write.parquet(path)
-    cut = docs.sparkSession.read.parquet(path)
+    cut.dropDuplicates(["key", "fragment"]).write.parquet(f"{path}/cut")
+    cut = docs.sparkSession.read.parquet(f"{path}/cut")
     left = cut.select(F.col("key").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     right = cut.select(F.col("key").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
