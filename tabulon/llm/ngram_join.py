@@ -101,9 +101,17 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     n-grams of both sets are known.  Those that only one set has there count
     against the difference that similar sets may have in all.
     """
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    known = sets.join(broadcast_if_small(keys), "key", "left_semi").dropDuplicates(["key"]).select("key", "n", "prefix")
-    both = pairs.join(known.toDF("a", "n_a", "first_a"), "a").join(known.toDF("b", "n_b", "first_b"), "b")
+    spark, path = pairs.sparkSession, fresh_dir(pairs.sparkSession, "prefixes")
+    sizes = sets.select("key", "n").distinct()
+    sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    sized.filter(alike).write.parquet(f"{path}/pairs")
+    sized = spark.read.parquet(f"{path}/pairs")
+    keys = sized.select(F.col("a").alias("key")).union(sized.select("b")).distinct()
+    known = sets.join(broadcast_if_small(keys), "key", "left_semi").dropDuplicates(["key"]).select("key", "prefix")
+    known.write.parquet(f"{path}/known")
+    known = spark.read.parquet(f"{path}/known")
+    both = sized.join(known.toDF("a", "first_a"), "a").join(known.toDF("b", "first_b"), "b")
     end = F.least(F.element_at("first_a", -1), F.element_at("first_b", -1))
     both = both.withColumn("end", end)
     seen = [F.size(F.filter(side, lambda gram: gram <= F.col("end"))) for side in ("first_a", "first_b")]

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.decontamination import benchmark_overlap
 from tabulon.llm.exact_dedup import exact_duplicates
+from tabulon.llm.labelled import held_out
+from tabulon.llm.line_templates import drop_recurring_lines
 from tabulon.llm.mixing import Mix
 from tabulon.llm.ngram_join import near_duplicates
 from tabulon.llm.pii import find_personal_data, span_list
+from tabulon.llm.quality import quality_model
 from tabulon.llm.token_counts import count_tokens
 from tabulon.llm.token_output import checked_token_shards, write_token_shards
+from tabulon.llm.toxicity import toxicity_model
 from tabulon.session import fresh_dir
 
 
@@ -105,3 +109,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 over five-word n-grams."""
     return near_duplicates(documents(spark, tables_dir))
+
+
+def _scores(docs: DataFrame, score, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.select("*", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from the labelled ones."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return _scores(docs, quality_model(docs, labels), 0.3)
+
+
+def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labelled ones."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return _scores(docs, toxicity_model(docs, labels), 0.5)
+
+
+def texts_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in ten or more texts."""
+    return drop_recurring_lines(documents(spark, tables_dir))
