@@ -7,7 +7,7 @@ pair the overlap is counted in every fragment on its own and summed.
 
 Only connectivity is asked for, so groups of many similar documents are not
 expanded into all pairs.  The documents that share an n-gram are first compared
-with one of them.  Then only pairs that are still in different components are.
+with a few of them.  Then only pairs that are still in different components are.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ FREQUENT = 1_000_000
 #: N-grams counted at a time in a task.
 COUNTED = 4_000_000
 FRAGMENTS = 8
+#: Documents that all others with the same n-gram are compared with first.
+HUBS = 6
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -202,12 +204,13 @@ def near_duplicates(
     distinct = sets.filter("n > 0").groupBy("key").agg(F.first("prefix").alias("prefix"))
     grams = distinct.select("key", F.explode("prefix").alias("gram"))
     same = Window.partitionBy("gram")
-    grams.select("gram", "key", F.min("key").over(same).alias("first"), F.max("key").over(same).alias("last")).filter(
-        "first < last"
-    ).write.parquet(f"{folder}/shared")
+    ends = [F.min("key").over(same).alias("first"), F.max("key").over(same).alias("last")]
+    grams.select("gram", "key", *ends).filter("first < last").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    pairs = shared.filter("key > first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
+    hubs = F.array_distinct(F.array(*[F.min_by("key", F.xxhash64("key", F.lit(i))).over(same) for i in range(HUBS)]))
+    spokes = shared.select("key", hubs.alias("hubs")).select("key", F.explode("hubs").alias("hub")).filter("key != hub")
+    pairs = spokes.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
     pairs.write.parquet(f"{folder}/first")
     pairs = spark.read.parquet(f"{folder}/first")
     links = _similar(pairs, sets, docs, width, percent)
