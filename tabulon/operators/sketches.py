@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 def distinct_estimate(col: str | Column, lg_k: int = 14) -> Column:
     """Estimated number of distinct values of ``col`` from a DataSketches HLL
     sketch with 2^lg_k slots (relative error about 1.04/sqrt(2^lg_k));
-    small sets are kept as exact coupon lists."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    small sets are kept as exact coupon lists.  The sketch itself skips empty
+    strings, so every value gets a prefix: the empty string is a value too."""
+    value = F.concat(F.lit("="), F.col(col) if isinstance(col, str) else col)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def quantile_estimates(col: str, quantiles: Sequence[float], accuracy: int = 10000) -> Column:

@@ -1,11 +1,12 @@
 """Keyed upsert of report batches into a table of each city's latest report.
 
 The table lives at ``table_root`` as numbered versions (``version=N``
-partitions).  Merging batch ``N`` reads version ``N - 1``, keeps per city the
+folders).  Merging batch ``N`` reads version ``N - 1``, keeps per city the
 report with the larger (reported_at, rec_id) of the stored row and the
 batch's rows, and writes version ``N``.  The pick is a maximum, so merging a
 batch twice, or merging after a stop, leaves the same rows; writing version
-``N`` only replaces that partition, so a rerun of a merge is safe.
+``N`` only replaces that folder, so a rerun of a merge is safe.  A missing
+version ``N - 1`` is an error: nothing is merged, so no stored city is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabulon.operators.aggregates import agg_last_per_key
 from tabulon.plans.census import CITY_KEY, REPORT_ORDER
@@ -32,21 +32,13 @@ def merge_latest(
 
 
 def read_city_table(spark: SparkSession, table_root: str, version: int) -> DataFrame:
-    """Version ``version`` of the city table (partition-pruned read)."""
-    table = spark.read.parquet(table_root)
-    return table.filter(F.col(VERSION) == version).drop(VERSION)
+    """Version ``version`` of the city table; an error if it was never written."""
+    return spark.read.parquet(f"{table_root}/{VERSION}={version}")
 
 
 def merge_city_batch(spark: SparkSession, table_root: str, batch: DataFrame, version: int) -> None:
     """Upsert a batch of census reports into the city table as ``version``
-    (1 for the first batch)."""
+    (1 for the first batch).  An empty batch makes a version too."""
     current = read_city_table(spark, table_root, version - 1) if version > 1 else None
     merged = merge_latest(current, batch.select(*CITY_COLUMNS), CITY_KEY, REPORT_ORDER)
-    (
-        merged.select(*CITY_COLUMNS)
-        .withColumn(VERSION, F.lit(version))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(table_root)
-    )
+    merged.select(*CITY_COLUMNS).write.mode("overwrite").parquet(f"{table_root}/{VERSION}={version}")

@@ -77,7 +77,7 @@ def shard_of(keys: Sequence[str], n: int) -> Column:
 def bucket_of(key: str | Column, width: int) -> Column:
     """Fixed-width range bucket ``key div width``; a negative key fails the job."""
     k = F.col(key) if isinstance(key, str) else key
-    return F.when(k >= 0, (k / F.lit(width)).cast("long").cast("int")).otherwise(
+    return F.when(k >= 0, F.call_function("div", k, F.lit(width)).cast("int")).otherwise(
         F.raise_error(F.concat(F.lit("negative key cannot be bucketed: "), k.cast("string")))
     )
 
@@ -89,6 +89,7 @@ def sink_range_bucketed(
     line: Column,
     width: int = 12,
     mode: str = "errorifexists",
+    tasks: int | None = None,
 ) -> None:
     """Route rows to folder ``bucket=<key div width>``, key-ascending inside.
 
@@ -98,10 +99,13 @@ def sink_range_bucketed(
     range partitioning would add; sorting by (bucket, key) satisfies the
     writer's required ordering so no second sort is added.  The number of
     folders grows as max key / ``width``: raise ``width`` for wide key ranges.
+    ``tasks`` write them, by default as many as Spark has shuffle partitions; a
+    stated number keeps Spark from joining small partitions into one task.
     """
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucketed = df.withColumn("bucket", bucket_of(key, width))
     (
-        bucketed.repartition("bucket")
+        bucketed.repartition(tasks, "bucket")
         .sortWithinPartitions("bucket", key)
         .select("bucket", line.alias("value"))
         .write.mode(mode)

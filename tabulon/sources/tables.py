@@ -63,5 +63,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (column pruning and filter
-    pushdown still reach the Parquet scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    pushdown still reach the Parquet scan).  A declared column that the files
+    lack is an error; Spark alone would read it as nulls."""
+    path = table_path(tables_dir, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

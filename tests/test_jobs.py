@@ -6,6 +6,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tabulon import jobs
@@ -222,3 +224,40 @@ def test_merge_command_line_is_idempotent(spark, odd, out_dir):
     got = read_city_table(spark, table, 2)
     want = census.city_latest_population(spark, odd)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_merge_needs_the_version_before(spark, sf0001, out_dir):
+    from pyspark.errors import AnalysisException
+
+    from tabulon.plans.merge import merge_city_batch, read_city_table
+    from tabulon.sources.tables import read_table
+
+    reports = read_table(spark, sf0001, "census_rows")
+    merge_city_batch(spark, out_dir, reports.limit(0), 1)
+    merge_city_batch(spark, out_dir, reports, 2)
+    cities = read_city_table(spark, out_dir, 2).count()
+    merge_city_batch(spark, out_dir, reports.limit(0), 3)
+    merge_city_batch(spark, out_dir, reports.limit(0), 3)
+    assert read_city_table(spark, out_dir, 3).count() == cities > 0
+    with pytest.raises(AnalysisException):
+        merge_city_batch(spark, out_dir, reports, 5)
+
+
+def test_missing_column_is_an_error(spark, sf0001, out_dir):
+    from tabulon.sources.tables import read_table
+
+    read_table(spark, sf0001, "staff").withColumnRenamed("salary", "pay").write.parquet(f"{out_dir}/staff.parquet")
+    with pytest.raises(ValueError, match="salary"):
+        read_table(spark, out_dir, "staff")
+
+
+def test_large_keys_and_empty_values(spark):
+    from pyspark.sql import functions as F
+
+    from tabulon.operators.sketches import distinct_estimate
+    from tabulon.sinks.text import bucket_of
+
+    row = spark.range(1).select(bucket_of(F.lit(2**53 - 1), 2**33).alias("b")).first()
+    assert row.b == (2**53 - 1) // 2**33
+    blank = spark.createDataFrame([("",), ("",), (None,)], "line string")
+    assert blank.agg(distinct_estimate("line")).first()[0] == 1
