@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.labelled import WordScores, ngram_buckets, training_texts
 
 #: Labelled texts that the model learns from, and hash buckets of n-grams.
-TRAINING_TEXTS = 4000
+TRAINING_TEXTS = 8000
 BUCKETS = 1 << 18
 SHORTEST, LONGEST = 3, 5
 #: Log ratio from which an n-gram counts.
@@ -43,18 +43,17 @@ def train(texts: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
     labels = np.array([label for _, label in texts], np.float32)
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS, np.float32), 0.0
-    known: dict[str, np.ndarray] = {}
-    texts_words = [distinct_words(text) for text, _ in texts]
+    numbers: dict[str, int] = {}
+    texts_words = [[numbers.setdefault(word, len(numbers)) for word in distinct_words(text)] for text, _ in texts]
+    known = [word_buckets(word).astype(np.int32) for word in numbers]
     counts = np.ones((2, BUCKETS))
     for words, label in zip(texts_words, labels):
-        for word in words - known.keys():
-            known[word] = word_buckets(word).astype(np.int32)
         if words:
             counts[int(label), np.unique(np.concatenate([known[word] for word in words]))] += 1
     toxic = labels.sum()
     ratio = np.log((counts[1] / (toxic + 2)) / (counts[0] / (len(labels) - toxic + 2))).astype(np.float32)
     ratio[np.abs(ratio) < TELLING] = 0  # else the many common n-grams drown the few that matter in long texts
-    known = {word: buckets[ratio[buckets] != 0] for word, buckets in known.items()}
+    known = [buckets[ratio[buckets] != 0] for buckets in known]
     none = np.empty(0, np.int32)
     features = [np.concatenate([none, *(known[word] for word in words)]) for words in texts_words]
 
