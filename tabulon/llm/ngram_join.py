@@ -29,7 +29,9 @@ FREQUENT = 1_000_000
 #: N-grams counted at a time in a task.
 COUNTED = 4_000_000
 FRAGMENTS = 8
-#: Documents that all others with the same n-gram are compared with first.
+#: Documents that all others with the same n-gram are compared with first.  Half
+#: of them have the fewest n-grams of their own: an original among its altered
+#: copies has none, and is more like each copy than they are like each other.
 HUBS = 6
 
 
@@ -70,14 +72,14 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per row its id, the size and key of its set, and the n-grams of which any
-    similar set has at least one."""
+    """Per row its id, the size and key of its set, how many of its n-grams are
+    not frequent (``rare``), and those of which any similar set has at least one."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, rares, prefixes = [], [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 n = len(grams)
                 sizes.append(n)
@@ -85,15 +87,22 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -
                 rare = np.ones(n, bool)
                 if len(frequent):
                     rare = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] != grams
+                rares.append(int(rare.sum()))
                 # As signed numbers, rare n-grams come first: their top bit is set.
                 order = np.sort(((grams >> np.uint64(1)) | (rare.astype(np.uint64) << np.uint64(63))).view(np.int64))
                 prefixes.append(order[: n - -(-percent * n // 100) + 1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n", "key", "prefix"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(keys, pa.int64()),
+                    pa.array(rares, pa.int64()),
+                    pa.array(prefixes, pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "n", "key", "rare", "prefix"],
             )
 
-    return docs.mapInArrow(first, "doc_id long, n long, key long, prefix array<long>")
+    return docs.mapInArrow(first, "doc_id long, n long, key long, rare long, prefix array<long>")
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -201,14 +210,18 @@ def near_duplicates(
     _prefixes(docs, frequent, width, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    distinct = sets.filter("n > 0").groupBy("key").agg(F.first("prefix").alias("prefix"))
-    grams = distinct.select("key", F.explode("prefix").alias("gram"))
+    distinct = sets.filter("n > 0").groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "rare", "prefix")])
+    grams = distinct.select("key", "n", F.col("rare") / F.col("n"), F.posexplode("prefix")).toDF("key", "n", "own", "at", "gram")
     same = Window.partitionBy("gram")
-    ends = [F.min("key").over(same).alias("first"), F.max("key").over(same).alias("last")]
-    grams.select("gram", "key", *ends).filter("first < last").write.parquet(f"{folder}/shared")
+    ends = [F.min("key").over(same).alias("first"), F.max("key").over(same).alias("last"), F.min("n").over(same).alias("least")]
+    # What two sets share begins with one of their n-grams; from there on, both
+    # have room for the overlap that sets of their sizes need.
+    room = (F.col("n") - F.col("at")) * (100 + percent) >= percent * (F.col("n") + F.greatest("least", F.col("n") * percent / 100))
+    grams.select("*", *ends).filter("first < last").filter(room).drop("first", "last", "least").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    hubs = F.array_distinct(F.array(*[F.min_by("key", F.xxhash64("key", F.lit(i))).over(same) for i in range(HUBS)]))
+    ranks = [F.struct(F.col("own") * (i % 2), F.xxhash64("key", F.lit(i))) for i in range(HUBS)]
+    hubs = F.array_distinct(F.array(*[F.min_by("key", rank).over(same) for rank in ranks]))
     spokes = shared.select("key", hubs.alias("hubs")).select("key", F.explode("hubs").alias("hub")).filter("key != hub")
     pairs = spokes.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
     pairs.write.parquet(f"{folder}/first")
@@ -218,10 +231,17 @@ def near_duplicates(
     links = spark.read.parquet(f"{folder}/links")
     labels = components(spark, links)
 
-    placed = shared.join(labels, "key", "left").select("gram", "key", F.coalesce("label", "key").alias("label"))
-    left, right = placed.toDF("gram", "a", "label_a"), placed.toDF("gram", "b", "label_b")
-    apart = left.join(right, "gram").filter("label_a != label_b and a < b").select("a", "b").distinct()
-    apart.join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/second")
+    # Of two documents in different components, one is outside the main one.
+    main = F.min_by("label", F.struct("own", F.xxhash64("key"))).over(same).alias("main")
+    placed = shared.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    placed.select("gram", "key", "label", "n", (F.col("n") - F.col("at")).alias("left"), main).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    outside = placed.filter("label != main").drop("main").toDF("gram", "a", "label_a", "n_a", "left_a")
+    others = placed.drop("main").toDF("gram", "b", "label_b", "n_b", "left_b")
+    enough = F.least("left_a", "left_b") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
+    apart = outside.join(others, "gram").filter(enough & (F.col("label_a") != F.col("label_b")))
+    apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    apart.distinct().join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/second")
     rest = _similar(spark.read.parquet(f"{folder}/second"), sets, docs, width, percent)
     labels = components(spark, links.union(rest))
 
