@@ -65,7 +65,11 @@ def main(argv: list[str] | None = None) -> None:
         started = start(stream, lookup, args.out, args.checkpoint, trigger, state_partitions=args.state_partitions)
     else:
         started = start(stream, args.out, args.checkpoint, trigger, state_partitions=args.state_partitions)
-    for query in started if isinstance(started, list) else [started]:
+    started = started if isinstance(started, list) else [started]
+    while any(query.isActive for query in started):
+        spark.streams.awaitAnyTermination()  # raises as soon as one of them fails
+        spark.streams.resetTerminated()
+    for query in started:
         query.awaitTermination()
 
 

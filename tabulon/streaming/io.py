@@ -22,15 +22,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into ``path/batch_id=<id>``.  Only that partition
-    is replaced, so replaying the batch after a failure leaves one copy."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    """Write one micro-batch as ``path/batch_id=<id>``.  Replaying the batch
+    after a failure replaces that folder; an empty batch leaves one too, so the
+    output always has a schema."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -159,34 +158,6 @@ def start_customer_lines_validate(
     return _start(writer, checkpoint, trigger, classified, state_partitions)
 
 
-def first_seen_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function for the per-id first-line aggregate (update
-    mode).  Lines arrive in line_id order, so an id touched in this batch is
-    new exactly when its first line_id lies above every line_id of earlier
-    batches; those ids are appended to ``out/first``.  The largest line_id of
-    each batch is recorded in ``out/progress``.  Both writes replace only
-    this batch's partition, so a replayed batch emits nothing twice."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        progress_path = f"{out}/progress"
-        try:
-            progress = spark.read.parquet(progress_path).filter(F.col(BATCH) < batch_id)
-            seen_up_to = progress.agg(F.max("max_line_id")).first()[0]
-        except AnalysisException:
-            # No progress recorded yet: this is the first batch.
-            seen_up_to = None
-        df.persist()
-        try:
-            new = df if seen_up_to is None else df.filter(F.col("first.line_id") > F.lit(seen_up_to))
-            write_batch(new.select("customer_id", "bucket", F.col("first.line").alias("line")), f"{out}/first", batch_id)
-            write_batch(df.agg(F.max("last_line_id").alias("max_line_id")), progress_path, batch_id)
-        finally:
-            df.unpersist()
-
-    return write
-
-
 def start_customer_first_by_id(
     lines: DataFrame,
     out: str,
@@ -199,21 +170,21 @@ def start_customer_first_by_id(
     emitted once) and quarantine invalid lines (``out/quarantine``).  Two
     queries share the source, each with its own checkpoint folder.
 
-    The first line per id is kept in Spark's keyed state store (lowest
-    line_id and its text, plus the highest line_id seen), entirely in the
-    JVM; lines must arrive in line_id order."""
+    The first line per id is kept in Spark's keyed state store, with the time of
+    the batch that first had the id; that batch emits it.  So ids may arrive in
+    any order, but the clock must not go backwards."""
     classified = classify_lines(lines)
     ok = F.col("status") == "ok"
-    valid = classified.filter(ok)
-    firsts = valid.groupBy("customer_id").agg(
-        F.min_by(F.struct("line_id", "line"), "line_id").alias("first"),
-        F.max("line_id").alias("last_line_id"),
+    now = F.current_timestamp()  # one value per batch, kept when the batch is replayed
+    firsts = classified.filter(ok).withColumn("seen", now).groupBy("customer_id").agg(
+        F.min_by("line", "line_id").alias("line"), F.min("seen").alias("since")
+    )
+    new = firsts.filter(F.col("since") == now).select(
+        "customer_id", bucket_of("customer_id", width).alias("bucket"), "line"
     )
-    firsts = firsts.withColumn("bucket", bucket_of("customer_id", width))
-    first_writer = firsts.writeStream.outputMode("update").foreachBatch(first_seen_writer(out))
     rejected = classified.filter(~ok).select("line_id", "src_file", "line", F.col("status").alias("reason"))
     return [
-        _start(first_writer, f"{checkpoint}/first", trigger, firsts, state_partitions),
+        _update_changelog(new, f"{out}/first", f"{checkpoint}/first", trigger, state_partitions),
         _append_files(
             rejected, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger, state_partitions=state_partitions
         ),
@@ -264,19 +235,15 @@ def top_pairs_writer(out: str, k: int) -> Callable[[DataFrame, int], None]:
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        candidates = topk_global(ranked_salaries(df), "emp_name", "salary", k).drop("rn")
+        best = topk_global(ranked_salaries(df), "emp_name", "salary", k).drop("rn").persist()
         try:
-            history = spark.read.parquet(out)
-        except AnalysisException:
-            # Nothing written yet: this is the first batch.
-            history = None
-        if history is not None and BATCH in history.columns:
-            earlier = history.filter(F.col(BATCH) < batch_id)
-            last = earlier.agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                previous = earlier.filter(F.col(BATCH) == last).select("emp_name", "salary")
-                candidates = candidates.unionByName(previous)
-        write_batch(topk_global(candidates, "emp_name", "salary", k), out, batch_id)
+            candidates = best
+            if batch_id > 0:
+                previous = spark.read.parquet(f"{out}/{BATCH}={batch_id - 1}")
+                candidates = best.unionByName(previous.select("emp_name", "salary"))
+            write_batch(topk_global(candidates, "emp_name", "salary", k), out, batch_id)
+        finally:
+            best.unpersist()
 
     return write
 

@@ -127,6 +127,22 @@ def test_first_line_per_id_is_never_replaced(spark, out_dir):
     assert [(r.line_id, r.reason) for r in quarantine.collect()] == [(3, "negative_id")]
 
 
+def test_late_lines_still_bring_new_ids(spark, out_dir):
+    # Made-up customer lines; those of the second chunk have lower line ids, and none is rejected.
+    schema = SCHEMAS["cust_lines"]
+    chunks = [spark.createDataFrame([(9, "f", "a,t,p,7")], schema), spark.createDataFrame([(1, "f", "b,t,p,7"), (2, "f", "c,t,p,30")], schema)]
+    out = run_chunks(spark, chunks, "cust_lines", out_dir, lambda s, o, c: q.start_customer_first_by_id(s, o, c, ONCE))
+    got = sorted(tuple(r) for r in results.customer_first_by_id(spark, out).collect())
+    assert got == [(7, 0, "a,t,p,7"), (30, 2, "c,t,p,30")]
+
+
+def test_no_rejected_line_leaves_a_readable_result(spark, out_dir):
+    # Made-up customer line.
+    chunk = spark.createDataFrame([(1, "f", "a,t,p,7")], SCHEMAS["cust_lines"])
+    out = run_chunks(spark, [chunk], "cust_lines", out_dir, lambda s, o, c: q.start_customer_lines_validate(s, o, c, ONCE))
+    assert [(r.line_id, r.status) for r in results.customer_lines_validate(spark, out).collect()] == [(1, "ok")]
+
+
 def test_top_pairs_batch_replay_is_idempotent(spark, out_dir):
     out = os.path.join(out_dir, "top")
     writer = q.top_pairs_writer(out, 2)

@@ -11,12 +11,10 @@ import pytest
 from tabulon.jobs import textfiles
 from tests.files import lines_in_order, lines_of_file, part_files
 
-EMPLOYEES = "AJ,123\nABC,1\nShyam,12\nLokesh,34\nKumar,23\nBN,90\nTE,-1\nKL,34\nKL,34"
-DEPARTMENTS = "123,Depart123\n1,Depart1\n12,Depart12\n34,Depart34\n23,Depart23\n90,Depart90\n34,Depart34\n"
-CITIES = (
-    "USA,CA,Sunnyvale,12\nUSA,CA,SAN JOSE,42\nUSA,CA,Fremont,23\nUSA,MO,XY,23\nUSA,MO,AB,19\n"
-    "USA,MO,XY,23\nUSA,MO,AB,19\nIND,TN,AT,11\nIND,TN,KL,10"
-)
+EMPLOYEES = "Mara,7\nOdo,3\nPia,7\nQuinn,41\nRhea,-2\nSven,3\nTove,19\nTove,19\nUlf,8\nYan,12"
+# Department 7 is renamed further down, 12 has an empty name, and 03 is 3 only as a number.
+DEPARTMENTS = "7,Dyeing\n3,Weaving\n41,Sewing\n19,Pressing\n12,,closed\n8,Cutting\n7,Spinning\n03,Hemming\n"
+CITIES = "NLD,GR,Haren,18\nNLD,GR,Leek,20\nNLD,DR,Assen,68\nCHE,BE,Thun,43\nNLD,DR,Assen,68\nCHE,GR,Chur,38"
 WORDS = "red\n red\t\nRed\nred fox\n\n  \n"
 CUSTOMERS = "z,x,x,12\nb,x,x,11\na,x,x,12\nd,x,x,0\ne,x,x,143,extra\n"
 
@@ -31,9 +29,9 @@ def write(folder: str, name: str, text: str) -> str:
 @pytest.fixture()
 def files(out_dir):
     return {
-        "employees": write(out_dir, "Employee.csv", EMPLOYEES),
-        "departments": write(out_dir, "department.csv", DEPARTMENTS),
-        "cities": write(out_dir, "country.csv", CITIES),
+        "employees": write(out_dir, "staff.csv", EMPLOYEES),
+        "departments": write(out_dir, "names.csv", DEPARTMENTS),
+        "cities": write(out_dir, "cities.csv", CITIES),
         "words": write(out_dir, "words.txt", WORDS),
         "customers": write(out_dir, "customers.csv", CUSTOMERS),
         "out": os.path.join(out_dir, "out"),
@@ -42,51 +40,52 @@ def files(out_dir):
 
 def test_group_sum(spark, files):
     textfiles.group_sum_job(spark, files["cities"], files["out"])
-    assert lines_in_order(files["out"]) == ["IND:TN\t21", "USA:CA\t77", "USA:MO\t84"]
+    assert lines_in_order(files["out"]) == ["CHE:BE\t43", "CHE:GR\t38", "NLD:DR\t136", "NLD:GR\t38"]
 
 
 def test_mean(spark, files):
     textfiles.mean_job(spark, files["employees"], files["out"])
-    assert lines_in_order(files["out"]) == ["9\t38"]
+    assert lines_in_order(files["out"]) == ["10\t11"]
 
 
 def test_top(spark, files):
     textfiles.top_job(spark, files["employees"], files["out"])
-    assert lines_in_order(files["out"]) == ["AJ:123.0", "BN:90.0", "KL:34.0", "Lokesh:34.0", "Kumar:23.0"]
+    assert lines_in_order(files["out"]) == ["Quinn:41.0", "Tove:19.0", "Yan:12.0", "Ulf:8.0", "Mara:7.0"]
 
 
 def test_lookup_join(spark, files):
     textfiles.lookup_join_job(spark, files["employees"], files["departments"], files["out"])
     assert lines_in_order(files["out"]) == [
-        "1\tABC\tDepart1",
-        "12\tShyam\tDepart12",
-        "123\tAJ\tDepart123",
-        "23\tKumar\tDepart23",
-        "34\tKL\tDepart34",
-        "34\tKL\tDepart34",
-        "34\tLokesh\tDepart34",
-        "90\tBN\tDepart90",
+        "19\tTove\tPressing",
+        "19\tTove\tPressing",
+        "3\tOdo\tWeaving",
+        "3\tSven\tWeaving",
+        "41\tQuinn\tSewing",
+        "7\tMara\tSpinning",
+        "7\tPia\tSpinning",
+        "8\tUlf\tCutting",
     ]
 
 
 def test_left_join(spark, files):
     textfiles.left_join_job(spark, files["employees"], files["departments"], files["out"])
     assert lines_in_order(files["out"]) == [
-        "-1,TE,null",
-        "1,ABC,Depart1",
-        "12,Shyam,Depart12",
-        "23,Kumar,Depart23",
-        "34,KL,Depart34",
-        "34,Lokesh,Depart34",
-        "90,BN,Depart90",
-        "123,AJ,Depart123",
+        "-2,Rhea,null",
+        "3,Odo,Hemming",
+        "3,Sven,Hemming",
+        "7,Mara,Spinning",
+        "7,Pia,Spinning",
+        "8,Ulf,Cutting",
+        "12,Yan,",
+        "19,Tove,Pressing",
+        "41,Quinn,Sewing",
     ]
 
 
 def test_value_sort(spark, files):
     textfiles.value_sort_job(spark, files["employees"], files["out"])
     assert lines_in_order(files["out"]) == [
-        "AJ,123", "BN,90", "KL,34", "KL,34", "Lokesh,34", "Kumar,23", "Shyam,12", "ABC,1", "TE,-1",
+        "Quinn,41", "Tove,19", "Tove,19", "Yan,12", "Ulf,8", "Mara,7", "Pia,7", "Odo,3", "Sven,3", "Rhea,-2",
     ]
 
 
@@ -116,7 +115,7 @@ def test_customer_sort(spark, files):
 
 def test_rerun_replaces_output(spark, files):
     textfiles.group_sum_job(spark, files["cities"], files["out"])
-    write(os.path.dirname(files["cities"]), "country.csv", "USA,CA,X,1")
+    write(os.path.dirname(files["cities"]), "cities.csv", "USA,CA,X,1")
     textfiles.group_sum_job(spark, files["cities"], files["out"])
     assert lines_in_order(files["out"]) == ["USA:CA\t1"]
 
@@ -125,7 +124,7 @@ def test_command_line(spark, files):
     textfiles.main(["lookup_join", "--input", files["employees"], "--lookup", files["departments"], "--out", files["out"]])
     assert len(lines_in_order(files["out"])) == 8
     textfiles.main(["group_sum", "--input", files["cities"], "--out", files["out"]])
-    assert lines_in_order(files["out"])[0] == "IND:TN\t21"
+    assert lines_in_order(files["out"])[0] == "CHE:BE\t43"
 
 
 def test_first_line_follows_file_order_across_files(spark, out_dir):
