@@ -52,8 +52,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose id field is a valid non-negative 32-bit id, with that id."""
-    return classify_lines(lines).filter(F.col("status") == "ok").select("line_id", "line", "customer_id")
+    """Lines whose id field is a valid non-negative 32-bit id, with that id.
+    These are the ``ok`` lines of ``classify_lines``, found without splitting
+    the line into all its fields."""
+    raw_id = F.regexp_extract("line", rf"\A(?:[^,]*,){{{ID_FIELD}}}([+-]?[0-9]+)(?:,|\z)", 1)
+    return lines.select("line_id", "line", raw_id.try_cast("int").alias("customer_id")).filter("customer_id >= 0")
 
 
 def first_line_per_id(lines: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
