@@ -33,6 +33,8 @@ FRAGMENTS = 8
 #: of them have the fewest n-grams of their own: an original among its altered
 #: copies has none, and is more like each copy than they are like each other.
 HUBS = 6
+#: Bits of a set's sketch; sets that differ in more n-grams are told apart less well.
+BITS = 1024
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -40,6 +42,16 @@ def _set_key(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))).astype(np.int64)) if len(grams) else 0
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """Per hash bucket whether a set has an odd number of n-grams there, as bits.
+
+    An n-gram that only one of two sets has changes one bit, so sketches differ
+    in at most as many bits as the sets do in n-grams.
+    """
+    odd = np.bincount((grams % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
     """The n-grams in most documents, sorted by hash.  Tasks report those they
     see more than once."""
@@ -72,18 +84,19 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per row its id, the size and key of its set, how many of its n-grams are
-    not frequent (``rare``), and those of which any similar set has at least one."""
+    """Per row its id, the size, key and sketch of its set, how many of its n-grams
+    are not frequent (``rare``), and those of which any similar set has at least one."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         for batch in batches:
-            sizes, keys, rares, prefixes = [], [], [], []
+            sizes, keys, sketches, rares, prefixes = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 n = len(grams)
                 sizes.append(n)
                 keys.append(_set_key(grams))
+                sketches.append(_sketch(grams))
                 rare = np.ones(n, bool)
                 if len(frequent):
                     rare = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] != grams
@@ -96,21 +109,23 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.int64()),
+                    pa.array(sketches, pa.list_(pa.int64())),
                     pa.array(rares, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n", "key", "rare", "prefix"],
+                names=["doc_id", "n", "key", "sketch", "rare", "prefix"],
             )
 
-    return docs.mapInArrow(first, "doc_id long, n long, key long, rare long, prefix array<long>")
+    return docs.mapInArrow(first, "doc_id long, n long, key long, sketch array<long>, rare long, prefix array<long>")
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose first n-grams leave room for enough overlap.
+    """The ``pairs`` whose sketches and first n-grams leave room for enough overlap.
 
     Up to where the shorter of two prefixes ends in the global order, all
-    n-grams of both sets are known.  Those that only one set has there count
-    against the difference that similar sets may have in all.
+    n-grams of both sets are known.  Neither those that only one set has there
+    nor the bits in which the sketches differ may be more than the n-grams in
+    which similar sets may differ in all.
     """
     spark, path = pairs.sparkSession, fresh_dir(pairs.sparkSession, "prefixes")
     sizes = sets.select("key", "n").distinct()
@@ -119,15 +134,18 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sized.filter(alike).write.parquet(f"{path}/pairs")
     sized = spark.read.parquet(f"{path}/pairs")
     keys = sized.select(F.col("a").alias("key")).union(sized.select("b")).distinct()
-    known = sets.join(broadcast_if_small(keys), "key", "left_semi").dropDuplicates(["key"]).select("key", "prefix")
+    known = sets.join(broadcast_if_small(keys), "key", "left_semi").dropDuplicates(["key"]).select("key", "prefix", "sketch")
     known.write.parquet(f"{path}/known")
     known = spark.read.parquet(f"{path}/known")
-    both = sized.join(known.toDF("a", "first_a"), "a").join(known.toDF("b", "first_b"), "b")
+    both = sized.join(known.toDF("a", "first_a", "bits_a"), "a").join(known.toDF("b", "first_b", "bits_b"), "b")
     end = F.least(F.element_at("first_a", -1), F.element_at("first_b", -1))
     both = both.withColumn("end", end)
     seen = [F.size(F.filter(side, lambda gram: gram <= F.col("end"))) for side in ("first_a", "first_b")]
     apart = seen[0] + seen[1] - 2 * F.size(F.array_intersect("first_a", "first_b"))
-    return both.filter(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+    flips = F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    flipped = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
+    most = (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return both.filter((flipped * (100 + percent) <= most) & (apart * (100 + percent) <= most)).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from tabulon.llm import queries
-from tabulon.llm.ngram_join import near_duplicates
+from tabulon.llm.ngram_join import _sketch, near_duplicates
 
 SCHEMA = "doc_id long, text string, n int, label string"
 
@@ -62,3 +64,12 @@ def test_whole_table(spark, sf001, odd):
     for tables in (sf001, odd):
         docs = [(r.doc_id, r.text) for r in queries.documents(spark, tables).collect()]
         assert found(queries.near_duplicate_texts(spark, tables)) == brute_force(docs)
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_do_in_ngrams():
+    random = np.random.default_rng(1)
+    for size, changed in ((1, 1), (50, 5), (400, 90), (5000, 4000)):
+        grams = random.integers(0, 1 << 63, size + changed, dtype=np.uint64)
+        a, b = grams[:size], grams[changed:]
+        flipped = np.unpackbits((_sketch(a) ^ _sketch(b)).view(np.uint8)).sum()
+        assert 0 < flipped <= len(np.setxor1d(a, b))
