@@ -21,9 +21,12 @@ FIELD = "<*>"
 
 
 def _masked(line: Column) -> Column:
-    """``line`` with single spaces between words and its words with digits as fields."""
-    spaced = F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
-    return F.regexp_replace(spaced, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)
+    """``line`` with single spaces between words and its words with digits as fields.
+
+    The patterns pass over single spaces, and look for digits only from the start of a word.
+    """
+    spaced = F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)
 
 
 def _templates(lines: DataFrame, similar: float) -> DataFrame:
