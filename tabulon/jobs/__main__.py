@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -15,14 +16,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output location (replaced if it exists)")
     parser.add_argument("--version", type=int, help="table version to write (city_latest_population_merge)")
+    parser.add_argument("--shards", type=int, help="most output files of a sharded job")
+    parser.add_argument("--width", type=int, help="ids per output bucket of a bucketed job")
+    parser.add_argument("--k", type=int, help="rows that a top-k job keeps")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    given = {name: getattr(args, name) for name in ("version", "shards", "width", "k")}
+    options = {name: value for name, value in given.items() if value is not None}
+    for name, value in options.items():
+        if name not in signature(job).parameters:
+            parser.error(f"{args.job} has no option --{name}")
+        if value < 1:
+            parser.error(f"--{name} must be at least 1")
+    if args.job == "city_latest_population_merge" and args.version is None:
+        parser.error("city_latest_population_merge needs --version")
     spark = SparkSession.builder.appName(f"tabulon-{args.job}").getOrCreate()
-    if args.job == "city_latest_population_merge":
-        if args.version is None:
-            parser.error("city_latest_population_merge needs --version")
-        JOBS[args.job](spark, args.tables, args.out, args.version)
-    else:
-        JOBS[args.job](spark, args.tables, args.out)
+    job(spark, args.tables, args.out, **options)
 
 
 if __name__ == "__main__":

@@ -214,6 +214,19 @@ def test_command_line_runs_a_job(spark, sf0001, out_dir):
     assert lines_in_order(out) == [f"{want.n}\t{want['mean']}"]
 
 
+def test_command_line_options_reach_their_jobs(spark, sf0001, out_dir):
+    from tabulon.jobs.__main__ import main
+
+    top, sharded = os.path.join(out_dir, "top"), os.path.join(out_dir, "sharded")
+    main(["top5_salaries", "--tables", sf0001, "--out", top, "--k", "2"])
+    assert len(lines_in_order(top)) == 2
+    main(["line_dedupe_counts", "--tables", sf0001, "--out", sharded, "--shards", "5"])
+    assert len(part_files(sharded)) == 5
+    for wrong in (["--width", "3"], ["--k", "0"]):
+        with pytest.raises(SystemExit):
+            main(["top5_salaries", "--tables", sf0001, "--out", top, *wrong])
+
+
 def test_merge_command_line_is_idempotent(spark, odd, out_dir):
     from tabulon.jobs.__main__ import main
     from tabulon.plans.merge import read_city_table
