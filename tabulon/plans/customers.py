@@ -51,12 +51,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose id field is a valid non-negative 32-bit id, with that id.
-    These are the ``ok`` lines of ``classify_lines``, found without splitting
-    the line into all its fields."""
+def lines_with_id(lines: DataFrame) -> DataFrame:
+    """Lines whose id field is a 32-bit integer, negative ones too, with that
+    id, found without splitting the line into all its fields."""
     raw_id = F.regexp_extract("line", rf"\A(?:[^,]*,){{{ID_FIELD}}}([+-]?[0-9]+)(?:,|\z)", 1)
-    return lines.select("line_id", "line", raw_id.try_cast("int").alias("customer_id")).filter("customer_id >= 0")
+    return lines.select("line_id", "line", raw_id.try_cast("int").alias("customer_id")).filter("customer_id IS NOT NULL")
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The ``ok`` lines of ``classify_lines``, those with a non-negative id."""
+    return lines_with_id(lines).filter("customer_id >= 0")
 
 
 def first_line_per_id(lines: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
@@ -91,9 +95,8 @@ def customer_bucket_counts(spark: SparkSession, tables_dir: str, width: int = BU
 
 
 def customer_key_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid customer lines keyed by their integer id field, lines untouched."""
-    valid = valid_lines(cust_lines(spark, tables_dir)).select("line")
-    return project_key_record(valid, ID_FIELD)
+    """Customer lines keyed by their integer id field, lines untouched."""
+    return project_key_record(lines_with_id(cust_lines(spark, tables_dir)).select("line"), ID_FIELD)
 
 
 def customer_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,4 +171,10 @@ SELECT l.src_file, v.status, count(*) AS lines
 FROM cust_lines l JOIN ({CUSTOMER_LINES_VALIDATE_SQL}) v USING (line_id) GROUP BY 1, 2
 """
 
-CUSTOMER_KEY_RECORDS_SQL = f"SELECT customer_id AS k, line FROM ({VALID_CUSTOMER_LINES_SQL})"
+LINES_WITH_ID_SQL = """
+SELECT line, fields, try_cast(fields[4] AS INTEGER) AS customer_id
+FROM (SELECT line, string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM cust_lines)
+WHERE regexp_full_match(fields[4], '[+-]?[0-9]+') AND try_cast(fields[4] AS INTEGER) IS NOT NULL
+"""
+
+CUSTOMER_KEY_RECORDS_SQL = f"SELECT customer_id AS k, line FROM ({LINES_WITH_ID_SQL})"
