@@ -2,14 +2,22 @@
 
 Lines are parsed as log messages are.  Words with digits are variable fields.
 A tree of fixed depth sorts the lines by their number of words, then by their
-leading words.  In a leaf, lines that differ in few words form one template,
-with the differing words as further variable fields.  Lines whose template
-occurs in many different documents are dropped.
+leading words.  In a leaf, the most frequent lines become templates first, and
+lines that differ from one in few words belong to it, with the differing words
+as further variable fields.  Lines whose template occurs in many different
+documents are dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import pickle
+import tempfile
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import eq, itemgetter
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +26,8 @@ from pyspark.sql import functions as F
 #: Leading words that the tree looks at.
 DEPTH = 3
 FIELD = "<*>"
+#: Words of templates that a task holds at a time.
+HELD = 1_000_000
 
 
 def _masked(line: Column) -> Column:
@@ -29,37 +39,77 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)
 
 
-def _templates(lines: DataFrame, similar: float) -> DataFrame:
-    """``line_key`` and ``template`` of each distinct masked line.
+def leaf_templates(
+    lines: Iterable[tuple[int, str]], similar: float, held: int = HELD
+) -> Iterator[tuple[int, int]]:
+    """Each key of a leaf's ``lines`` (key, masked line) with its template's name, the key of its first line.
 
-    The lines of a leaf come in order, so a line is compared with the template
-    before it, whatever the size of the leaf.
+    A line may differ from its template in a few words.  Cut into one block
+    more than that, the two have an equal block, so a line is compared only
+    with the templates that share one.  Once the templates in memory have
+    ``held`` words, lines that fit none of them wait in a file for the next
+    pass, so that every line meets all templates of its leaf.
     """
+    while lines:
+        templates, likely, room = {}, defaultdict(list), held
+        waiting, n_waiting = None, 0
+        for key, masked in lines:
+            words = masked.split(" ")
+            least = math.ceil(similar * len(words))
+            parts, free = len(words) - least + 1, max(len(words) - DEPTH, 0)
+            cuts = [DEPTH + free * i // parts for i in range(parts + 1)]
+            blocks = [hash((i, *words[cuts[i] : cuts[i + 1]])) for i in range(parts)]
+            near = (name for block in blocks for name in likely.get(block, ()))
+            name = next((name for name in near if sum(map(eq, words, templates[name])) >= least), None)
+            if name is None and room > 0:
+                name, room = key, room - len(words)
+                templates[name] = words
+                for block in blocks:
+                    likely[block].append(name)
+            if name is not None:
+                yield key, name
+            else:
+                waiting = waiting or tempfile.TemporaryFile()
+                pickle.dump((key, masked), waiting)
+                n_waiting += 1
+        lines = _read_back(waiting, n_waiting) if waiting else None
+
+
+def _read_back(file: IO[bytes], n: int) -> Iterator[tuple[int, str]]:
+    with file:
+        file.seek(0)
+        for _ in range(n):
+            yield pickle.load(file)
+
+
+def _templates(lines: DataFrame, similar: float) -> DataFrame:
+    """``line_key`` and ``template`` of each distinct masked line."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, template, name = None, [], None
-        for batch in batches:
-            keys, names = batch.column(0).to_pylist(), []
-            for key, masked in zip(keys, batch.column(1).to_pylist()):
-                words = masked.split(" ")
-                at = (len(words), words[:DEPTH])
-                same = [a == b for a, b in zip(words, template)] if at == leaf else []
-                if same and sum(same) >= similar * len(words):
-                    template = [word if equal else FIELD for word, equal in zip(template, same)]
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+        def named() -> Iterator[tuple[int, int]]:
+            for _, leaf in groupby(rows, itemgetter(0)):
+                found = ((key, masked) for _, key, masked in leaf)
+                start = list(islice(found, 2))
+                if len(start) == 1:  # most leaves have one line
+                    yield start[0][0], start[0][0]
                 else:
-                    leaf, template, name = at, words, key
-                names.append(name)
+                    yield from leaf_templates(chain(start, found), similar)
+
+        pairs = named()
+        while some := list(islice(pairs, 10_000)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(names, pa.int64())], names=["line_key", "template"]
+                [pa.array(column, pa.int64()) for column in zip(*some)], names=["line_key", "template"]
             )
 
     words = F.split("masked", " ")
     leaves = (
         lines.groupBy("masked")
-        .agg(F.first("line_key").alias("line_key"))
-        .withColumn("leaf", F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)))
+        .agg(F.first("line_key").alias("line_key"), F.count(F.lit(1)).alias("n"))
+        .select(F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"), "n", "line_key", "masked")
     )
-    ordered = leaves.repartition("leaf").sortWithinPartitions("leaf", "masked").select("line_key", "masked")
+    ordered = leaves.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), "line_key").drop("n")
     return ordered.mapInArrow(parse, "line_key long, template long")
 
 

@@ -1,4 +1,4 @@
-from tabulon.llm.line_templates import drop_recurring_lines
+from tabulon.llm.line_templates import leaf_templates, drop_recurring_lines
 
 SCHEMA = "doc_id long, text string, n_lines int, dropped string"
 BANNER = "Page {0} of this archive was saved by the night crew on day {0} for all readers"
@@ -21,6 +21,19 @@ def test_variable_fields_and_near_lines_share_a_template(spark):
     assert [row[2] for row in cleaned(spark, edited, min_docs=7)] == [0] * 6
 
 
+def test_templates_whose_lines_alternate(spark):
+    names = ["amber", "birch", "cedar", "delta", "ember", "fjord"]
+    notices = [
+        "see the archive {0} for all older letters of this club",
+        "see the archive {0} or ask our staff at the desk",
+    ]
+    rows = [(i, "x" * (i + 1) + "".join(f"\n{notice.format(name)}" for notice in notices)) for i, name in enumerate(names)]
+    assert [row[2] for row in cleaned(spark, rows, min_docs=6)] == [2] * 6
+    lines = [(10 * i + j, notice.format(name)) for i, name in enumerate(names) for j, notice in enumerate(notices)]
+    for held in (1, 1_000):  # one template at a time, and both
+        assert sorted(leaf_templates(lines, 0.8, held)) == [(key, key % 10) for key, _ in lines]
+
+
 def test_odd_rows(spark):
     copies = [(i, "one text\ncopied often") for i in range(30)]
     odd = [(None, None), (50, ""), (50, ""), (51, "\n\n"), (52, "w " * 50_000)]
