@@ -114,13 +114,21 @@ def _templates(lines: DataFrame, similar: float) -> DataFrame:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 10, similar: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_docs: int = 10,
+    similar: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    long_words: int = 20,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_lines``, ``n_dropped`` and the
     ``text`` that stays.
 
     A line goes, wherever it stands, if its template occurs in at least
-    ``min_docs`` different texts; copies of a text count once.  Lines of white
+    ``min_docs`` different texts; copies of a text count once.  Lines of
+    ``long_words`` words or more don't repeat by chance and go from two texts
+    on.  Near copies of a document thus all lose the long lines that they share;
+    to keep one of them whole, remove near duplicates first.  Lines of white
     space are never dropped.  A null text stays null and has no lines.
     """
     rows = docs.select(
@@ -128,14 +136,17 @@ def drop_recurring_lines(
     )
     lines = (
         rows.select("text_key", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+        .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .select("text_key", "at", _masked(F.col("line")).alias("masked"))
-        .filter("masked != ''")
         .withColumn("line_key", F.xxhash64("masked"))
+        .withColumn("is_long", F.length(F.translate("masked", " ", "")) <= F.length("masked") - long_words + 1)
     )
     # Copies of a text have the same lines at the same places.
-    placed = lines.select("text_key", "at", "line_key").distinct().join(_templates(lines, similar), "line_key")
-    texts = placed.select("template", "text_key").distinct()
-    recurring = texts.groupBy("template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
+    placed = lines.select("text_key", "at", "line_key", "is_long").distinct()
+    placed = placed.join(_templates(lines, similar), "line_key")
+    texts = placed.select("template", "is_long", "text_key").distinct()
+    least = F.when(F.col("is_long"), min(2, min_docs)).otherwise(min_docs)
+    recurring = texts.groupBy("template", "is_long").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
     dropped = (
         placed.join(recurring, "template", "left_semi")
         .groupBy(F.col("text_key").alias("of"))

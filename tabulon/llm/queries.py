@@ -129,5 +129,5 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def texts_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in ten or more texts."""
+    """Every document without the lines whose template recurs in ten or more texts, or in two if they are long."""
     return drop_recurring_lines(documents(spark, tables_dir))

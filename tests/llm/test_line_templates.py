@@ -34,6 +34,14 @@ def test_templates_whose_lines_alternate(spark):
         assert sorted(leaf_templates(lines, 0.8, held)) == [(key, key % 10) for key, _ in lines]
 
 
+def test_long_lines_recur_from_two_texts_on(spark):
+    passage = " ".join(f"{a}{b}" for a in ("ba", "ke", "li", "mo") for b in ("dan", "fer", "gil", "pon", "tus"))
+    short = passage.rsplit(" ", 1)[0]
+    rows = [(i, f"own {name}\n{passage}\n{short}") for i, name in enumerate(["amber", "birch"])]
+    assert cleaned(spark, rows) == [(i, 3, 1, f"own {name}\n{short}") for i, name in enumerate(["amber", "birch"])]
+    assert [row[2] for row in cleaned(spark, rows[:1])] == [0]
+
+
 def test_odd_rows(spark):
     copies = [(i, "one text\ncopied often") for i in range(30)]
     odd = [(None, None), (50, ""), (50, ""), (51, "\n\n"), (52, "w " * 50_000)]
