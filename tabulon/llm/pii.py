@@ -23,6 +23,30 @@ NEARBY = 48
 CONTEXT_BONUS = 0.4
 
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBANS = "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
 _SPAN = "struct<start: int, end: int, value: string>"
 
 
@@ -67,13 +91,18 @@ def _passes_mod_97(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: ``score`` without any context word nearby."""
+    """A kind of personal data: ``score`` without any context word nearby.
+
+    With ``step``, a match of the pattern takes that many characters and has the
+    value as its first group, so that a false start can't hide a value behind it.
+    """
 
     name: str
     pattern: str
     valid: Callable[[Column], Column] | None = None
     score: float = 0.6
     context: str = ""
+    step: int = 0
 
 
 KINDS = (
@@ -87,9 +116,10 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _has_phone_digits, context="tel|phone|call|fax"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBANS})(?![A-Za-z0-9]))).{{4}}",
         _passes_mod_97,
         context="iban|bank|account|konto|compte|cuenta",
+        step=4,
     ),
     Kind(
         "ssn",
@@ -106,7 +136,7 @@ def _matches(text: Column, kind: Kind) -> Column:
     Spark gives the matches and the text between them; adding up the lengths of
     both gives the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.step else 0))
     parts = F.zip_with(
         F.split(text, kind.pattern, -1), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))
     )
@@ -118,9 +148,12 @@ def _matches(text: Column, kind: Kind) -> Column:
         valid = part["value"].isNotNull()
         if kind.valid:
             valid = valid & kind.valid(part["value"])
+        if kind.step:  # a match may begin inside the one before
+            last = F.get(state["spans"], F.size(state["spans"]) - 1)
+            valid = valid & (start >= F.coalesce(last["end"], F.lit(0)))
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(
-            end.alias("at"),
+            (start + kind.step if kind.step else end).alias("at"),
             F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 

@@ -73,6 +73,23 @@ def test_checksums_and_context(spark):
     assert found[2] == [("ssn", "123-45-6789")] and found[3] == []
 
 
+def test_ibans_before_capitals_and_numbers(spark):
+    british, spanish = "GB82 WEST 1234 5698 7654 32", "ES91 2100 0418 4502 0005 1332"
+    texts = {
+        f"{british} Please pay": [british],
+        f"{british} BIC WESTGB2L": [british],
+        f"{british} 250 EUR": [british],
+        f"é🙂 {british} {spanish} {british.replace(' ', '')}": [british, spanish, british.replace(" ", "")],
+        f"ES12 {spanish}": [spanish],
+        f"{british}1 {british}A X{british}": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text AS doc_id", "text")
+    for row in find_personal_data(docs).collect():
+        found = [s for s in row.found if s.kind == "iban"]
+        assert [s.value for s in found] == texts[row.doc_id]
+        assert [row.doc_id[s.start : s.end] for s in found] == texts[row.doc_id]
+
+
 def test_whole_table(spark, sf001, odd):
     for tables in (sf001, odd):
         texts = {}
