@@ -4,7 +4,8 @@ Texts are combined in three steps, and each step groups by the whole
 normalised text, so a digest collision never merges two texts: every task
 first combines its own rows, the digest groups are then merged under a salt
 that spreads one hot text over several tasks, and the few winners per salt are
-merged last.
+merged last.  Attaching the groups to the rows then relies on SHA-256 alone:
+two texts with the same SHA-256 would be taken for one there.
 """
 
 from __future__ import annotations
