@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: What separates words, once A-Z are lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates words in a text as it is.
+BETWEEN = WORD.replace("[^", "[")
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Words in which the windows of a chunk start.  Chunks keep the rows small that carry the words around a word.
 CHUNK = 64
@@ -45,11 +47,12 @@ def _by_rarest_word(windows: DataFrame, docs: DataFrame, text_col: str) -> DataF
     """The windows with their ``rarest`` word in the documents and its ``offset``.
 
     Windows with a word that no document has are dropped.  Case beyond ASCII is
-    folded for the counts, which can only change the choice of the word.
+    folded for the counts, in single words on both sides, as the lower case of
+    a letter can depend on its surroundings.
     """
     terms = windows.select("window", F.posexplode("window").alias("offset", "word"))
     known = terms.select(F.lower("word").alias("term")).distinct()
-    corpus = docs.select(F.explode(F.split(F.lower(F.col(text_col)), SEPARATORS)).alias("term"))
+    corpus = docs.select(F.explode(F.split(F.col(text_col), BETWEEN)).alias("word")).select(F.lower("word").alias("term"))
     counts = corpus.join(F.broadcast(known), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     rated = terms.join(counts, F.lower("word") == F.col("term"), "left").groupBy("window")
     rarest = rated.agg(

@@ -63,3 +63,10 @@ def test_whole_table(spark, sf001, odd):
         rows = queries.benchmark_leaks(spark, tables).collect()
         assert all((r.n_words, r.n_hit, r.n_items) in want[r.doc_id] for r in rows)
         assert any(r.contaminated for r in rows)
+
+
+def test_words_whose_lower_case_depends_on_their_surroundings(spark):
+    docs = spark.createDataFrame([(1, "ΛΟΓΟΣ.ΑΒ"), (2, "λογος")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "ΛΟΓΟΣ")], "item_id string, text string")
+    assert {r.doc_id: r.n_hit for r in benchmark_overlap(docs.filter("doc_id = 1"), items).collect()} == {1: 1}
+    assert {r.doc_id: r.n_hit for r in benchmark_overlap(docs, items).collect()} == {1: 1, 2: 0}
