@@ -142,6 +142,14 @@ def customer_first_by_id_buckets(
     ).parquet(f"{out}/quarantine")
 
 
+def customer_records_secondary_sort(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """``customer_id<TAB>line`` of every valid line, each customer's lines in one
+    file; files ascend by customer id, then by line."""
+    records = customers.valid_lines(customers.cust_lines(spark, tables_dir))
+    ordered = records.repartitionByRange("customer_id").sortWithinPartitions("customer_id", "line", "line_id")
+    sink_key_value(ordered, out, "customer_id", "line", mode=OVERWRITE)
+
+
 def city_latest_population_merge(spark: SparkSession, tables_dir: str, out: str, version: int = 1) -> None:
     """Merge the census reports in ``tables_dir`` into the city table at
     ``out`` as ``version`` (1 for the first batch); re-running a merge
@@ -164,5 +172,6 @@ JOBS = {
     "line_dedupe_counts": line_dedupe_counts,
     "customer_lines_validate": customer_lines_validate,
     "customer_first_by_id_buckets": customer_first_by_id_buckets,
+    "customer_records_secondary_sort": customer_records_secondary_sort,
     "city_latest_population_merge": city_latest_population_merge,
 }

@@ -18,6 +18,7 @@ from tabulon.operators.ordering import (
     topk_global,
     topk_per_group,
     with_position,
+    with_position_in_key,
 )
 from tabulon.operators.records import (
     filter_nonempty,
@@ -54,4 +55,5 @@ __all__ = [
     "topk_per_group",
     "union_tagged",
     "with_position",
+    "with_position_in_key",
 ]

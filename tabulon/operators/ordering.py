@@ -96,3 +96,34 @@ def with_position(df: DataFrame, order: Sequence[Column], pos: str = "pos", work
     # monotonically_increasing_id is (partition index << 33) + row index within the partition.
     within = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return placed.select((F.col("_offset") + within + 1).alias(pos), *df.columns)
+
+
+def with_position_in_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pos: str = "seq", work_dir: str | None = None
+) -> DataFrame:
+    """Number the rows of every key 1..n in ascending ``order``, however many a key has.
+
+    A window over the keys would bring all rows of a hot key into one task.
+    Instead the rows are range-partitioned by key and order, so a hot key fills
+    several partitions, and numbered within each of them.  The numbers are
+    written once under ``work_dir`` (by default a new folder in the shared
+    ``spark.checkpoint.dir``).  Only the first key of a partition can have begun
+    in an earlier one, so what precedes it there is one number per partition.
+    ``order`` should end in a unique column, so that reruns agree.
+    """
+    keys, order = list(keys), list(order)
+    path = work_dir or fresh_dir(df.sparkSession, "positions")
+    dealt = df.repartitionByRange(*keys, *order).select("*", F.spark_partition_id().alias("_part"))
+    within = Window.partitionBy("_part", *keys).orderBy(*order)
+    dealt.select("*", F.row_number().over(within).cast("long").alias("_n")).write.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+
+    sizes = written.groupBy("_part", *keys).agg(F.max("_n").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    begun = sizes.select(
+        "_part", F.struct(*keys).alias("_key"), F.sum("_size").over(earlier).alias("_before")
+    ).filter("_before IS NOT NULL")
+    same_key = F.struct(*keys) == F.col("_key")
+    placed = written.join(F.broadcast(begun), "_part", "left")
+    before = F.when(same_key, F.col("_before")).otherwise(0)
+    return placed.select(*df.columns, (F.col("_n") + before).alias(pos))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import parse_int32, split_fields
 from tabulon.operators.aggregates import agg_first_per_key
+from tabulon.operators.ordering import with_position_in_key
 from tabulon.operators.records import project_key_record
 from tabulon.sinks.text import bucket_of
 from tabulon.sources.tables import read_table
@@ -70,9 +71,21 @@ def first_line_per_id(lines: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     return first.select("customer_id", bucket_of("customer_id", width).alias("bucket"), "line")
 
 
+def records_in_order(lines: DataFrame) -> DataFrame:
+    """Every valid line with its place (``seq``) among the lines of its customer
+    id, in binary order of the whole line, then of line_id."""
+    placed = with_position_in_key(valid_lines(lines), ["customer_id"], ["line", "line_id"])
+    return placed.select("customer_id", "seq", "line_id", "line")
+
+
 # --- queries over a tables folder ------------------------------------------
 
 
+def customer_records_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All valid customer lines, numbered in order within their customer id."""
+    return records_in_order(cust_lines(spark, tables_dir))
+
+
 def customer_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line classified as accepted (``ok``) or rejected with a reason."""
     classified = classify_lines(cust_lines(spark, tables_dir))
@@ -178,3 +191,8 @@ WHERE regexp_full_match(fields[4], '[+-]?[0-9]+') AND try_cast(fields[4] AS INTE
 """
 
 CUSTOMER_KEY_RECORDS_SQL = f"SELECT customer_id AS k, line FROM ({LINES_WITH_ID_SQL})"
+
+CUSTOMER_RECORDS_SECONDARY_SORT_SQL = f"""
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY line, line_id) AS seq, line_id, line
+FROM ({VALID_CUSTOMER_LINES_SQL})
+"""

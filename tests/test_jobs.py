@@ -274,3 +274,13 @@ def test_large_keys_and_empty_values(spark):
     assert row.b == (2**53 - 1) // 2**33
     blank = spark.createDataFrame([("",), ("",), (None,)], "line string")
     assert blank.agg(distinct_estimate("line")).first()[0] == 1
+
+
+def test_secondary_sort_keeps_each_customer_in_one_file(spark, sf001, out_dir):
+    out = os.path.join(out_dir, "records")
+    for _ in range(2):  # a rerun replaces the output
+        jobs.customer_records_secondary_sort(spark, sf001, out)
+    wanted = duckdb_result(sf001, f"{customers.CUSTOMER_RECORDS_SECONDARY_SORT_SQL} ORDER BY customer_id, seq")
+    assert lines_in_order(out) == [f"{r.customer_id}\t{r.line}" for r in wanted.itertuples()]
+    owners = [{line.split("\t")[0] for line in lines_of_file(path)} for path in part_files(out)]
+    assert sum(map(len, owners)) == wanted.customer_id.nunique()

@@ -26,6 +26,7 @@ from tabulon.operators import (
     topk_per_group,
     union_tagged,
     with_position,
+    with_position_in_key,
 )
 from tabulon.sinks import sink_hash_sharded, sink_range_bucketed
 from tabulon.sinks.text import key_value_line
@@ -213,6 +214,25 @@ def test_positions_are_dense_and_ordered(spark):
     assert [(r.v, r.id) for r in got] == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_positions_in_key_with_a_hot_key(spark, partitions):
+    rows = [("hot", 1, i * 37 % 1000) for i in range(1000)] + [(k, n, i) for k in ("a", None, "z") for n in (None, 2) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, n int, id long").repartition(4)
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = [tuple(r) for r in with_position_in_key(df, ["k", "n"], ["id"]).collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = []
+    for key in {r[:2] for r in rows}:
+        want += [(*key, i, seq) for seq, i in enumerate(sorted(r[2] for r in rows if r[:2] == key), 1)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 11])
 def test_results_do_not_depend_on_partitioning(spark, partitions):
     rows = [("a", i) for i in range(-50, 51)] + [("b", 7)] * 5

@@ -19,6 +19,7 @@ QUERIES = [
     text.line_top_counts,
     customers.customer_first_by_id_buckets,
     customers.customer_duplicate_ids,
+    customers.customer_records_secondary_sort,
 ]
 
 

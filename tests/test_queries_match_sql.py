@@ -57,6 +57,10 @@ CASES = {
     ),
     "customer_bucket_counts": (customers.customer_bucket_counts, customers.CUSTOMER_BUCKET_COUNTS_SQL),
     "customer_duplicate_ids": (customers.customer_duplicate_ids, customers.CUSTOMER_DUPLICATE_IDS_SQL),
+    "customer_records_secondary_sort": (
+        customers.customer_records_secondary_sort,
+        customers.CUSTOMER_RECORDS_SECONDARY_SORT_SQL,
+    ),
     "city_population_change": (census.city_population_change, census.CITY_POPULATION_CHANGE_SQL),
     "report_lines": (census.report_lines, census.REPORT_LINES_SQL),
     "census_daily_population": (census.census_daily_population, census.CENSUS_DAILY_POPULATION_SQL),
