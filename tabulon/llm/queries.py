@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.decontamination import benchmark_overlap
 from tabulon.llm.exact_dedup import exact_duplicates
+from tabulon.llm.filter_audit import audit_filters
 from tabulon.llm.labelled import held_out
 from tabulon.llm.line_templates import drop_recurring_lines
 from tabulon.llm.mixing import Mix
@@ -131,3 +132,8 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in ten or more texts, or in two if they are long."""
     return drop_recurring_lines(documents(spark, tables_dir))
+
+
+def filter_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order of applying them."""
+    return audit_filters(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
