@@ -39,19 +39,3 @@ def ngram_buckets(word: str, shortest: int, longest: int, buckets: int) -> np.nd
     marked = f"<{word}>"
     grams = [marked[i : i + n] for n in range(shortest, longest + 1) for i in range(len(marked) - n + 1)]
     return np.array([zlib.crc32(gram.encode("utf-8", "replace")) % buckets for gram in [marked, *grams]], np.int64)
-
-
-class WordScores(dict):
-    """A number per word, worked out when first asked for; a full cache starts again empty."""
-
-    def __init__(self, score, most: int = 1_000_000, longest: int = 48):
-        super().__init__()
-        self.score, self.most, self.longest = score, most, longest
-
-    def __missing__(self, word: str) -> float:
-        value = self.score(word)
-        if len(word) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = value
-        return value

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.labelled import WordScores, ngram_buckets, training_texts
+from tabulon.llm.labelled import ngram_buckets, training_texts
+from tabulon.llm.recent import worker_cache
 
 #: Labelled texts that the model learns from, hash buckets of n-grams and length of the vectors.
 TRAINING_TEXTS = 5000
@@ -29,8 +30,6 @@ EPOCHS, RATE = 6, 0.5
 #: Stands for a word that repeats the one before it.
 AGAIN = "\n"
 
-_scores: dict[str, WordScores] = {}
-
 
 def word_buckets(word: str) -> np.ndarray:
     return ngram_buckets(word, SHORTEST, LONGEST, BUCKETS)
@@ -94,15 +93,12 @@ def quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     """
     gains, bias = train(training_texts(docs, labels, "quality", most))
     shared = docs.sparkSession.sparkContext.broadcast(gains)
-    name = f"{hash(gains.tobytes())}"
+    version = f"{hash(gains.tobytes())}"
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         gains = shared.value
-        if name not in _scores:
-            _scores.clear()
-            _scores[name] = WordScores(lambda word: float(gains[word_buckets(word)].mean()))
-        of = _scores[name].__getitem__
+        of = worker_cache("quality", version, lambda word: float(gains[word_buckets(word)].mean())).__getitem__
         margins = []
         for text in texts:
             words = (text or "").split()

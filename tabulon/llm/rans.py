@@ -15,7 +15,7 @@ import numpy as np
 #: Frequencies add up to 2**PRECISION; states stay between 2**31 and 2**63.
 PRECISION = 18
 LANES = 4096
-BLOCK = 1 << 21
+BLOCK = 1 << 18
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 

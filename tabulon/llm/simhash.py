@@ -17,28 +17,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.llm.recent import Recent
 from tabulon.operators.joins import broadcast_if_small
 
 BITS = 128
-#: Words whose votes are added up at a time, and words in a worker's cache of hashes.
+#: Words whose votes are added up at a time.
 CHUNK = 1 << 14
-CACHE = 100_000
-LONGEST = 32
-#: Tasks that share the rows of one block value, however many there are.
+#: Most rows of queries, one for each table, that go to every task.  Beyond that,
+#: so many tasks share the stored rows of one block value.
+MOST_BROADCAST = 500_000
 SALTS = 8
-_hashes: dict[str, bytes] = {}
 
 
 def word_hash(word: str) -> bytes:
-    """The 128 bits of a word; short words are remembered."""
-    known = _hashes.get(word)
-    if known is None:
-        known = hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=BITS // 8).digest()
-        if len(word) <= LONGEST:
-            if len(_hashes) >= CACHE:
-                _hashes.clear()
-            _hashes[word] = known
-    return known
+    return hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=BITS // 8).digest()
+
+
+_hashes = Recent(word_hash)
 
 
 def fingerprint_of(text: str | None) -> bytes:
@@ -48,7 +43,7 @@ def fingerprint_of(text: str | None) -> bytes:
     words, votes = list(counts), np.zeros(BITS)
     for start in range(0, len(words), CHUNK):
         some = words[start : start + CHUNK]
-        hashes = np.frombuffer(b"".join(map(word_hash, some)), np.uint8).reshape(len(some), -1)
+        hashes = np.frombuffer(b"".join(map(_hashes.__getitem__, some)), np.uint8).reshape(len(some), -1)
         weights = np.fromiter((counts[w].bit_length() for w in some), np.float32, len(some))
         # Small whole numbers, so the sums are exact in any order.
         votes += 2 * (weights @ np.unpackbits(hashes, axis=1).astype(np.float32)) - weights.sum()
@@ -117,15 +112,17 @@ def near_fingerprints(queries: DataFrame, stored: DataFrame, radius: int = 3, bl
 
     asked = queries.select("fingerprint").filter("fingerprint IS NOT NULL").distinct()
     near = stored.select(F.col("fingerprint").alias("near")).filter("near IS NOT NULL").distinct()
-    # Stored rows of one block value are dealt over several tasks; every one gets the few queries.
     asked = asked.select("fingerprint", F.explode(tables("fingerprint")).alias("key"))
-    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    near = near.select("near", F.explode(tables("near")).alias("key"), F.pmod(F.xxhash64("near"), F.lit(SALTS)).cast("int").alias("salt"))
+    near = near.select("near", F.explode(tables("near")).alias("key"))
+    shared, on = broadcast_if_small(asked, MOST_BROADCAST), ["key"]
+    if shared is asked:  # too many: deal the stored rows of each block value over several tasks, each with all its queries
+        shared, on = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")), ["key", "salt"]
+        near = near.select("*", F.pmod(F.xxhash64("near"), F.lit(SALTS)).cast("int").alias("salt"))
     high = F.col("fingerprint")["high"].bitwiseXOR(F.col("near")["high"])
     low = F.col("fingerprint")["low"].bitwiseXOR(F.col("near")["low"])
     agree = [(high.bitwiseAND(h) == 0) & (low.bitwiseAND(l) == 0) for h, l in masks]
     first = F.coalesce(*[F.when(same, F.lit(i)) for i, same in enumerate(agree)])
-    pairs = near.join(broadcast_if_small(asked), ["key", "salt"])
+    pairs = near.join(shared, on)
     # A pair that agrees in several tables counts in the first.
     pairs = pairs.filter(F.col("key")["table"] == first)
     return pairs.select("fingerprint", "near", distance(F.col("fingerprint"), F.col("near")).alias("distance")).filter(

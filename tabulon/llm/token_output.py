@@ -23,13 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm import rans
+from tabulon.llm.recent import Recent
 from tabulon.operators.joins import broadcast_if_small
 
-#: Ids in a shard, but for a single document that is longer.
-SHARD = 2 * rans.BLOCK
-#: Entries of each of a worker's two caches, and characters of the longest entry.
-CACHE = 1_000_000
-LONGEST = 32
+#: Ids in a shard, but for a single document that is longer.  A worker holds one shard at a time.
+SHARD = 4 * rans.BLOCK
 
 SHARDS = (
     "shard long, doc_ids array<long>, sizes array<long>, n_tokens long, table binary, words binary, "
@@ -43,50 +41,12 @@ PLAIN = regex.compile("[a-z]+|[0-9]").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
 
-class Parts(dict):
-    """Ids of the parts that a tokenizer splits texts into, found when first asked for."""
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, part: str) -> bytes:
-        coded = as_bytes([t.id for mapped in split(self.tokenizer, part) for t in self.tokenizer.model.tokenize(mapped)])
-        if len(part) <= LONGEST:
-            self[part] = coded
-        return coded
-
-
-class Words(dict):
-    """Ids of space-separated words.
-
-    The tokenizer's pattern splits words in Latin letters here; the tokenizer
-    itself encodes all others.
-    """
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer, pattern: str):
-        super().__init__({"": b""})
-        self.tokenizer, self.parts, self.split = tokenizer, Parts(tokenizer), regex.compile(pattern).findall
-
-    def __missing__(self, word: str) -> bytes:
-        known = len(self.parts)
-        if word.isascii():
-            coded = b"".join(map(self.parts.__getitem__, self.split(word.lower())))
-        elif LATIN(word):
-            plain = unicodedata.normalize("NFC", word).lower()
-            coded = b"".join(map(self.parts.__getitem__, self.split(plain)))
-        else:
-            coded = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self.parts) == known and len(word) <= LONGEST:  # most words are seen once; only their parts are kept
-            self[word] = coded
-        return coded
-
-
 class WordEncoder:
-    """Token ids of texts, word by word, with caches for one Python process.
+    """Token ids of texts, word by word, with bounded caches for one Python process.
 
-    Where a tokenizer doesn't treat space-separated words apart, or a text
-    holds one of its special strings, whole texts are encoded.
+    The tokenizer's pattern splits space-separated words in Latin letters into parts
+    here; the tokenizer itself encodes all others.  Where it doesn't treat such words
+    apart, or a text holds one of its special strings, whole texts are encoded.
     """
 
     def __init__(self, definition: str):
@@ -94,20 +54,29 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and "Regex" in s["pattern"]]
-        self.words = Words(self.tokenizer, patterns[0]) if len(patterns) == 1 else None
-        if self.words and (self.tokenizer.post_processor or self.encode(PROBE) != self._whole(PROBE)):
+        self.parts = Recent(self._part, 100_000)
+        self.words = Recent(self._word) if len(patterns) == 1 else None
+        self.split = regex.compile(patterns[0]).findall if self.words is not None else None
+        if self.words is not None and (self.tokenizer.post_processor or self.encode(PROBE) != self._whole(PROBE)):
             self.words = None
 
     def _whole(self, text: str) -> bytes:
         return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _part(self, part: str) -> bytes:
+        return as_bytes([t.id for mapped in split(self.tokenizer, part) for t in self.tokenizer.model.tokenize(mapped)])
+
+    def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            if not LATIN(word):
+                return self._whole(word)
+            word = unicodedata.normalize("NFC", word)
+        return b"".join(map(self.parts.__getitem__, self.split(word.lower())))
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if self.words is None or any(s in text for s in self.special):
             return self._whole(text)
-        if len(self.words) > CACHE or len(self.words.parts) > CACHE:
-            self.words.parts.clear()
-            self.words.clear()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -145,8 +114,9 @@ def write_token_shards(
         doc_ids, coded, size, made = [], [], 0, 0
 
         def shard() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(coded), "<u4")
             sizes = [len(c) // 4 for c in coded]
+            ids = np.frombuffer(b"".join(coded), "<u4")
+            coded.clear()
             row = {"shard": first + made, "doc_ids": doc_ids, "sizes": sizes, "n_tokens": len(ids)} | rans.encode(ids)
             return pa.RecordBatch.from_pylist([row], schema=ARROW_SHARDS)
 
@@ -157,8 +127,8 @@ def write_token_shards(
                 size += len(coded[-1]) // 4
                 if size >= SHARD:
                     yield shard()
-                    doc_ids, coded, size, made = [], [], 0, made + 1
-        if coded:
+                    doc_ids, size, made = [], 0, made + 1
+        if doc_ids:
             yield shard()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

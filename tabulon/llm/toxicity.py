@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.labelled import WordScores, ngram_buckets, training_texts
+from tabulon.llm.labelled import ngram_buckets, training_texts
+from tabulon.llm.recent import worker_cache
 
 #: Labelled texts that the model learns from, and hash buckets of n-grams.
 TRAINING_TEXTS = 8000
@@ -27,7 +28,6 @@ TELLING = 1.0
 EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.05, 1e-4
 
 _WORD = re.compile(r"[^\W_]+")
-_scores: dict[str, WordScores] = {}
 
 
 def distinct_words(text: str) -> set[str]:
@@ -86,15 +86,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXT
     """
     weights, bias = train(training_texts(docs, labels, "toxic", most))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    name = f"{hash(weights.tobytes())}"
+    version = f"{hash(weights.tobytes())}"
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         weights = shared.value
-        if name not in _scores:
-            _scores.clear()
-            _scores[name] = WordScores(lambda word: float(weights[word_buckets(word)].sum()))
-        of = _scores[name].__getitem__
+        of = worker_cache("toxicity", version, lambda word: float(weights[word_buckets(word)].sum())).__getitem__
         margins = np.array([bias + sum(map(of, distinct_words(text or ""))) for text in texts], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.llm import simhash
 from tabulon.llm.simhash import BITS, as_hex, block_masks, fingerprint, fingerprint_of, likeness, near_fingerprints
 
 WORDS = [f"word{i}" for i in range(500)]
@@ -45,8 +46,9 @@ def test_likeness_falls_with_edits(spark):
     assert exact == 1 and 0.9 < close < 1 and 0.6 < partly < close and unlike < partly
 
 
-@pytest.mark.parametrize("radius, blocks", [(0, 1), (3, 4), (4, 6)])
-def test_search_finds_every_near_fingerprint_once(spark, radius, blocks):
+@pytest.mark.parametrize("radius, blocks, most_broadcast", [(0, 1, 1000), (3, 4, 1000), (3, 4, 10), (4, 6, 10)])
+def test_search_finds_every_near_fingerprint_once(spark, monkeypatch, radius, blocks, most_broadcast):
+    monkeypatch.setattr(simhash, "MOST_BROADCAST", most_broadcast)
     rng = random.Random(radius)
     stored = [rng.getrandbits(BITS) for _ in range(40)]
     for base in stored[:20]:  # copies with up to six bits changed
