@@ -24,6 +24,7 @@ from tabulon.sinks.text import (
     sink_value_only,
 )
 from tabulon.sources.tables import read_table
+from tabulon.sources.text import lines_of_files
 
 OVERWRITE = "overwrite"
 
@@ -67,6 +68,15 @@ def census_validate(spark: SparkSession, tables_dir: str, out: str) -> None:
     classified.withColumn("outcome", outcome).write.mode(OVERWRITE).partitionBy("outcome").parquet(out)
 
 
+def census_publish_population(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """``country:state<TAB>total`` lines of the publishable population under
+    ``out/states``, ascending; flawed reports, each once with its ``problem``,
+    under ``out/quarantine`` (Parquet)."""
+    checked = census.checked_reports(census.census(spark, tables_dir))
+    _state_lines(census.publishable_totals(checked), f"{out}/states")
+    checked.filter(F.col("problem") != "ok").write.mode(OVERWRITE).parquet(f"{out}/quarantine")
+
+
 def salary_mean_truncated(spark: SparkSession, tables_dir: str, out: str) -> None:
     """One ``n<TAB>mean`` line (no line when no record has a salary)."""
     sink_key_value(staff.salary_mean_truncated(spark, tables_dir), out, "n", "mean", mode=OVERWRITE)
@@ -150,6 +160,19 @@ def customer_records_secondary_sort(spark: SparkSession, tables_dir: str, out: s
     sink_key_value(ordered, out, "customer_id", "line", mode=OVERWRITE)
 
 
+def customer_first_by_id_file_order(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """``customer_id<TAB>line`` of the first valid line of every customer in the text
+    files under ``out/first``, ascending by id; invalid lines with ``file_name``,
+    ``line_no`` and ``reason`` under ``out/quarantine``."""
+    first = sort_by_key(customers.customer_first_by_id_file_order(spark, tables_dir), ["customer_id"])
+    sink_key_value(first, f"{out}/first", "customer_id", "line", mode=OVERWRITE)
+    lines = customers.classify_lines(lines_of_files(read_table(spark, tables_dir, "cust_files")))
+    rejected = lines.filter(F.col("status") != "ok")
+    rejected.select("file_name", "line_no", "line", F.col("status").alias("reason")).write.mode(OVERWRITE).parquet(
+        f"{out}/quarantine"
+    )
+
+
 def city_latest_population_merge(spark: SparkSession, tables_dir: str, out: str, version: int = 1) -> None:
     """Merge the census reports in ``tables_dir`` into the city table at
     ``out`` as ``version`` (1 for the first batch); re-running a merge
@@ -162,6 +185,7 @@ JOBS = {
     "population_by_composite_key": population_by_composite_key,
     "census_hash_sharded_export": census_hash_sharded_export,
     "census_by_population_desc": census_by_population_desc,
+    "census_publish_population": census_publish_population,
     "census_validate": census_validate,
     "salary_mean_truncated": salary_mean_truncated,
     "top5_salaries": top5_salaries,
@@ -172,6 +196,7 @@ JOBS = {
     "line_dedupe_counts": line_dedupe_counts,
     "customer_lines_validate": customer_lines_validate,
     "customer_first_by_id_buckets": customer_first_by_id_buckets,
+    "customer_first_by_id_file_order": customer_first_by_id_file_order,
     "customer_records_secondary_sort": customer_records_secondary_sort,
     "city_latest_population_merge": city_latest_population_merge,
 }

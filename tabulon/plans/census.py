@@ -7,10 +7,10 @@ white space and control characters matter and a null state is its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions.text import trim_control, upper_ascii
+from tabulon.functions.text import lower_unicode, trim_control, upper_ascii
 from tabulon.operators.aggregates import (
     agg_first_per_key,
     agg_group_int_average,
@@ -77,6 +77,72 @@ def first_per_city(reports: DataFrame) -> DataFrame:
     return agg_first_per_key(reports.select(*cols), CITY_KEY, REPORT_ORDER)
 
 
+def state_history(reports: DataFrame) -> DataFrame:
+    """Per state and UTC day with reports, the number of cities reported so far and
+    the total of their latest populations (null when none is known).
+
+    A city's day is its last report of that day.  What it adds to the total is the
+    change since its day before, so the changes of a day add up over all cities,
+    and those sums over the days.  Both windows see one row per day.
+    """
+    day = utc_day("reported_at").alias("report_day")
+    last = agg_last_per_key(
+        reports.select(*CITY_KEY, day, "rec_id", "population", "reported_at"), [*CITY_KEY, "report_day"], REPORT_ORDER
+    )
+    before = Window.partitionBy(*CITY_KEY).orderBy("report_day")
+    known = F.col("population").isNotNull().cast("long")
+    people = F.coalesce(F.col("population").cast("long"), F.lit(0))
+    changes = last.select(
+        *STATE_KEY,
+        "report_day",
+        F.when(F.lag("report_day").over(before).isNull(), 1).otherwise(0).alias("new"),
+        (known - F.lag(known, 1, 0).over(before)).alias("known"),
+        (people - F.lag(people, 1, 0).over(before)).alias("people"),
+    )
+    daily = changes.groupBy(*STATE_KEY, "report_day").agg(*[F.sum(c).alias(c) for c in ("new", "known", "people")])
+    so_far = Window.partitionBy(*STATE_KEY).orderBy("report_day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        *STATE_KEY,
+        "report_day",
+        F.sum("new").over(so_far).alias("cities"),
+        F.when(F.sum("known").over(so_far) > 0, F.sum("people").over(so_far)).alias("total"),
+    )
+
+
+def city_class(city: str = "city") -> Column:
+    """What the spellings of one city have in common: no surrounding white space, no case."""
+    return lower_unicode(trim_control(city))
+
+
+def spelling_map(reports: DataFrame) -> DataFrame:
+    """Per cleaned (country, state) and spelling of a city its number of reports and
+    ``main_city``, the most reported spelling of the same city (the smallest in
+    binary order of equally frequent ones).
+
+    Reports are counted before spellings are compared, so the window sees one row
+    per spelling, however many reports a city has.
+    """
+    once = once_per_report(normalized_codes(reports.select("rec_id", *CITY_KEY)))
+    counts = once.groupBy(*CITY_KEY).agg(F.count(F.lit(1)).alias("reports"))
+    same_city = Window.partitionBy(*STATE_KEY, city_class()).orderBy(F.col("reports").desc(), "city")
+    return counts.select(*CITY_KEY, F.first("city").over(same_city).alias("main_city"), "reports")
+
+
+def checked_reports(reports: DataFrame) -> DataFrame:
+    """Each report once, codes cleaned, with its ``problem`` (``ok`` if there is none)."""
+    return classify_reports(normalized_codes(once_per_report(reports)))
+
+
+def publishable_totals(checked: DataFrame) -> DataFrame:
+    """Cities and population per state, each city counting with its latest flawless
+    report, under whatever spelling."""
+    valid = checked.filter(F.col("problem") == "ok").withColumn("city", city_class())
+    latest = latest_per_city(valid)
+    return latest.groupBy(*STATE_KEY).agg(
+        F.count(F.lit(1)).alias("cities"), F.sum(F.col("population").cast("long")).alias("total")
+    )
+
+
 def report_problem(country: Column, state: Column, population: Column) -> Column:
     """The first failing shape rule of a report, or ``ok``."""
     return (
@@ -146,6 +212,22 @@ def population_by_state_latest(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def population_by_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each state's population developed, day by day."""
+    return state_history(census(spark, tables_dir))
+
+
+def city_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a city with the most reported one."""
+    return spelling_map(census(spark, tables_dir))
+
+
+def census_publish_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current population per state, fit to publish: copies, flawed and outdated
+    reports left out, codes and spellings of cities brought together."""
+    return publishable_totals(checked_reports(census(spark, tables_dir)))
+
+
 def city_top_population_per_state(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most populous distinct (city, population) pairs per state."""
     reports = census(spark, tables_dir).filter(F.col("population").isNotNull())
@@ -351,3 +433,38 @@ SELECT CAST(timezone('UTC', reported_at) AS DATE) AS report_day, count(*) AS rep
        sum(population)::BIGINT AS total
 FROM census_rows GROUP BY 1
 """
+
+POPULATION_BY_STATE_HISTORY_SQL = """
+WITH r AS (SELECT *, CAST(timezone('UTC', reported_at) AS DATE) AS report_day FROM census_rows),
+days AS (SELECT DISTINCT country, state, report_day FROM r),
+standing AS (
+  SELECT d.country, d.state, d.report_day, r.population FROM days d
+  JOIN r ON d.country = r.country AND d.state IS NOT DISTINCT FROM r.state AND r.report_day <= d.report_day
+  QUALIFY row_number() OVER (
+    PARTITION BY d.country, d.state, d.report_day, r.city ORDER BY r.reported_at DESC, r.rec_id DESC) = 1)
+SELECT country, state, report_day, count(*) AS cities, sum(population)::BIGINT AS total
+FROM standing GROUP BY country, state, report_day
+"""
+
+CLEANED_REPORTS_SQL = r"""
+SELECT DISTINCT rec_id, city, population, reported_at,
+  upper(regexp_replace(country, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS country,
+  upper(regexp_replace(state, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS state,
+  lower(regexp_replace(city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS same_city
+FROM census_rows
+"""
+
+CITY_SPELLING_MAP_SQL = f"""
+SELECT country, state, city,
+  first_value(city) OVER (PARTITION BY country, state, same_city ORDER BY count(*) DESC, city) AS main_city,
+  count(*) AS reports
+FROM ({CLEANED_REPORTS_SQL}) GROUP BY country, state, city, same_city
+"""
+
+CENSUS_PUBLISH_POPULATION_SQL = f"""
+SELECT country, state, count(*) AS cities, sum(population)::BIGINT AS total FROM (
+  SELECT * FROM ({CLEANED_REPORTS_SQL})
+  WHERE regexp_full_match(country, '[A-Z]{{3}}') AND regexp_full_match(state, '[A-Z]{{2}}') AND population >= 0
+  QUALIFY row_number() OVER (PARTITION BY country, state, same_city ORDER BY reported_at DESC, rec_id DESC) = 1)
+GROUP BY country, state
+"""

@@ -9,7 +9,7 @@ white space, within 0..2147483647 (leading zeros allowed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.text import parse_int32, split_fields
@@ -18,10 +18,13 @@ from tabulon.operators.ordering import with_position_in_key
 from tabulon.operators.records import project_key_record
 from tabulon.sinks.text import bucket_of
 from tabulon.sources.tables import read_table
+from tabulon.sources.text import lines_of_files
 
 ID_FIELD = 3
 NAME_FIELDS = ["first_name", "town", "phone_token"]
 BUCKET_WIDTH = 12
+# Order of lines over several files: by name, then by delivery, then by place.
+FILE_ORDER = ["file_name", "file_id", "line_no"]
 
 
 def cust_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,11 +55,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def id_of_line() -> Column:
+    """The id of ``line`` if that field is a 32-bit integer, negative or not, else
+    null, found without splitting the line into all its fields."""
+    return F.regexp_extract("line", rf"\A(?:[^,]*,){{{ID_FIELD}}}([+-]?[0-9]+)(?:,|\z)", 1).try_cast("int")
+
+
 def lines_with_id(lines: DataFrame) -> DataFrame:
-    """Lines whose id field is a 32-bit integer, negative ones too, with that
-    id, found without splitting the line into all its fields."""
-    raw_id = F.regexp_extract("line", rf"\A(?:[^,]*,){{{ID_FIELD}}}([+-]?[0-9]+)(?:,|\z)", 1)
-    return lines.select("line_id", "line", raw_id.try_cast("int").alias("customer_id")).filter("customer_id IS NOT NULL")
+    """Lines with an id, negative ones too."""
+    return lines.select("line_id", "line", id_of_line().alias("customer_id")).filter("customer_id IS NOT NULL")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -78,9 +85,21 @@ def records_in_order(lines: DataFrame) -> DataFrame:
     return placed.select("customer_id", "seq", "line_id", "line")
 
 
+def first_line_per_id_in_files(files: DataFrame) -> DataFrame:
+    """The first valid line of every customer id in a set of whole text files,
+    with the name of its file."""
+    lines = lines_of_files(files).withColumn("customer_id", id_of_line()).filter("customer_id >= 0")
+    return agg_first_per_key(lines, ["customer_id"], FILE_ORDER).select("customer_id", "file_name", "line")
+
+
 # --- queries over a tables folder ------------------------------------------
 
 
+def customer_first_by_id_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per customer id from raw text files, the first by file name and place."""
+    return first_line_per_id_in_files(read_table(spark, tables_dir, "cust_files"))
+
+
 def customer_records_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All valid customer lines, numbered in order within their customer id."""
     return records_in_order(cust_lines(spark, tables_dir))
@@ -196,3 +215,22 @@ CUSTOMER_RECORDS_SECONDARY_SORT_SQL = f"""
 SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY line, line_id) AS seq, line_id, line
 FROM ({VALID_CUSTOMER_LINES_SQL})
 """
+
+# Lines of the text files: what follows the last line end is no line.
+CUSTOMER_FILE_LINES_SQL = r"""
+SELECT file_id, file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM (
+  SELECT file_id, file_name, CASE WHEN content = '' THEN []
+    ELSE regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END AS lines
+  FROM cust_files)
+"""
+
+VALID_CUSTOMER_FILE_LINES_SQL = f"""
+SELECT *, fields[2] AS town, try_cast(fields[4] AS INTEGER) AS customer_id
+FROM (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM ({CUSTOMER_FILE_LINES_SQL}))
+WHERE regexp_full_match(fields[4], '[+-]?[0-9]+') AND try_cast(fields[4] AS INTEGER) >= 0
+"""
+
+CUSTOMER_FIRST_BY_ID_FILE_ORDER_SQL = f"""
+SELECT customer_id, file_name, line FROM ({VALID_CUSTOMER_FILE_LINES_SQL})
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_name, file_id, line_no) = 1
+"""

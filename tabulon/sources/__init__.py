@@ -2,6 +2,6 @@
 
 from tabulon.sources.delimited import Field, scan_delimited
 from tabulon.sources.tables import SCHEMAS, read_table
-from tabulon.sources.text import scan_text_lines
+from tabulon.sources.text import lines_of_files, scan_text_lines
 
-__all__ = ["Field", "SCHEMAS", "read_table", "scan_delimited", "scan_text_lines"]
+__all__ = ["Field", "SCHEMAS", "lines_of_files", "read_table", "scan_delimited", "scan_text_lines"]

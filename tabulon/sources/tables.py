@@ -48,12 +48,25 @@ RAW_LINES = T.StructType(
     ]
 )
 
+DEPT_LINES = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
+
+TEXT_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "census_rows": CENSUS_ROWS,
     "staff": STAFF,
     "depts": DEPTS,
     "text_lines": RAW_LINES,
     "cust_lines": RAW_LINES,
+    "staff_lines": RAW_LINES,
+    "dept_lines": DEPT_LINES,
+    "cust_files": TEXT_FILES,
 }
 
 

@@ -39,3 +39,20 @@ def scan_text_lines(
 def lines_of(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Project a table of raw lines down to its text (and the columns in ``keep``)."""
     return df.select(*keep, F.col(line_col).alias("line"))
+
+
+def lines_of_files(files: DataFrame, content: str = "content") -> DataFrame:
+    """The lines of whole text files held one per row: the other columns, ``line``
+    and ``line_no``, its place in the file from 1.
+
+    Lines end at ``\n``, ``\r`` or ``\r\n``; the last may lack a terminator.  An
+    empty or null file has no lines.
+    """
+    pieces = F.split(F.col(content), "\r\n|\r|\n", -1)
+    # What follows the last terminator is a line only if there is something.
+    ended = F.element_at(pieces, -1) == ""
+    lines = F.when(ended, F.slice(pieces, F.lit(1), F.size(pieces) - 1)).otherwise(pieces)
+    kept = [c for c in files.columns if c != content]
+    return files.select(*kept, F.posexplode(lines).alias("_at", "line")).select(
+        *kept, (F.col("_at") + 1).alias("line_no"), "line"
+    )

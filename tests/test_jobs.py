@@ -284,3 +284,22 @@ def test_secondary_sort_keeps_each_customer_in_one_file(spark, sf001, out_dir):
     assert lines_in_order(out) == [f"{r.customer_id}\t{r.line}" for r in wanted.itertuples()]
     owners = [{line.split("\t")[0] for line in lines_of_file(path)} for path in part_files(out)]
     assert sum(map(len, owners)) == wanted.customer_id.nunique()
+
+
+def test_publishable_population_and_its_quarantine(spark, sf001, out_dir):
+    jobs.census_publish_population(spark, sf001, out_dir)
+    totals = duckdb_result(sf001, f"SELECT * FROM ({census.CENSUS_PUBLISH_POPULATION_SQL}) ORDER BY country, state")
+    assert lines_in_order(f"{out_dir}/states") == [f"{r.country}:{r.state}\t{r.total}" for r in totals.itertuples()]
+    flawed = spark.read.parquet(f"{out_dir}/quarantine")
+    assert flawed.count() == flawed.select("rec_id").distinct().count() > 0
+    assert flawed.filter("problem NOT IN ('bad_country', 'bad_state', 'bad_population')").count() == 0
+
+
+def test_first_lines_of_text_files(spark, odd, out_dir):
+    jobs.customer_first_by_id_file_order(spark, odd, out_dir)
+    first = duckdb_result(odd, f"SELECT * FROM ({customers.CUSTOMER_FIRST_BY_ID_FILE_ORDER_SQL}) ORDER BY customer_id")
+    assert lines_in_order(f"{out_dir}/first") == [f"{r.customer_id}\t{r.line}" for r in first.itertuples()]
+    rejected = spark.read.parquet(f"{out_dir}/quarantine").count()
+    total = duckdb_result(odd, f"SELECT count(*) AS n FROM ({customers.CUSTOMER_FILE_LINES_SQL})").n[0]
+    valid = duckdb_result(odd, f"SELECT count(*) AS n FROM ({customers.VALID_CUSTOMER_FILE_LINES_SQL})").n[0]
+    assert rejected == total - valid > 0

@@ -30,7 +30,7 @@ from tabulon.operators import (
 )
 from tabulon.sinks import sink_hash_sharded, sink_range_bucketed
 from tabulon.sinks.text import key_value_line
-from tabulon.sources import Field, scan_delimited
+from tabulon.sources import Field, lines_of_files, scan_delimited
 from tests.files import lines_in_order, lines_of_file, part_files
 
 
@@ -249,3 +249,12 @@ def test_topk_with_few_scores_keeps_null_scores_last(spark):
     assert [r.name for r in topk_global(only_nulls, "name", "score", 2).collect()] == ["x"]
     empty = spark.createDataFrame([], "name string, score double")
     assert topk_global(empty, "name", "score", 2).count() == 0
+
+
+def test_lines_of_whole_files(spark):
+    files = {"lf": "a\n\nb\n", "crlf": "a\r\nb", "cr": "a\rb\r\r", "empty": "", "blank": "\n", "none": None}
+    df = spark.createDataFrame(list(files.items()), "name string, content string")
+    got = {}
+    for r in lines_of_files(df).orderBy("name", "line_no").collect():
+        got.setdefault(r.name, []).append(r.line)
+    assert got == {"lf": ["a", "", "b"], "crlf": ["a", "b"], "cr": ["a", "b", ""], "blank": [""]}

@@ -57,6 +57,13 @@ CASES = {
     ),
     "customer_bucket_counts": (customers.customer_bucket_counts, customers.CUSTOMER_BUCKET_COUNTS_SQL),
     "customer_duplicate_ids": (customers.customer_duplicate_ids, customers.CUSTOMER_DUPLICATE_IDS_SQL),
+    "population_by_state_history": (census.population_by_state_history, census.POPULATION_BY_STATE_HISTORY_SQL),
+    "city_spelling_map": (census.city_spelling_map, census.CITY_SPELLING_MAP_SQL),
+    "census_publish_population": (census.census_publish_population, census.CENSUS_PUBLISH_POPULATION_SQL),
+    "customer_first_by_id_file_order": (
+        customers.customer_first_by_id_file_order,
+        customers.CUSTOMER_FIRST_BY_ID_FILE_ORDER_SQL,
+    ),
     "customer_records_secondary_sort": (
         customers.customer_records_secondary_sort,
         customers.CUSTOMER_RECORDS_SECONDARY_SORT_SQL,
