@@ -60,6 +60,18 @@ def parse_int32(c: Column | str) -> Column:
     return F.when(is_plain_integer(c), c.try_cast("int"))
 
 
+def parse_int64(c: Column | str) -> Column:
+    """The 64-bit value of plain-integer text, else null."""
+    c = _col(c)
+    return F.when(is_plain_integer(c), c.try_cast("bigint"))
+
+
+def parse_double(c: Column | str) -> Column:
+    """The value of decimal text (with optional exponent), else null."""
+    c = _col(c)
+    return F.when(c.rlike(_PLAIN_DECIMAL), c.try_cast("double"))
+
+
 def _strict(c: Column, pattern: str, type_name: str, what: str) -> Column:
     value = c.try_cast(type_name)
     return F.when(c.rlike(pattern) & value.isNotNull(), value).otherwise(

@@ -23,6 +23,7 @@ from tabulon.sinks.text import (
     sink_range_bucketed,
     sink_value_only,
 )
+from tabulon.sources.delimited import rejected_lines
 from tabulon.sources.tables import read_table
 from tabulon.sources.text import lines_of_files
 
@@ -97,6 +98,21 @@ def staff_dept_lookup_join(spark: SparkSession, tables_dir: str, out: str) -> No
     sink_value_only(sort_by_key(ordered, ["_key", "value"]), out, "value", mode=OVERWRITE)
 
 
+def staff_lookup_join_text_keys(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """``dept_id<TAB>emp_name<TAB>dept_name`` lines under ``out/joined``, ascending by
+    dept_id as text, then by the whole line.  The lines of both inputs that have
+    too few fields go to ``out/rejected_staff`` and ``out/rejected_depts``."""
+    joined = staff.staff_lookup_join_text_keys(spark, tables_dir)
+    line = F.concat_ws("\t", "dept_id", "emp_name", "dept_name")
+    sink_value_only(
+        sort_by_key(joined.select("dept_id", line.alias("value")), ["dept_id", "value"]), f"{out}/joined", "value", mode=OVERWRITE
+    )
+    people = staff.checked_staff_lines(read_table(spark, tables_dir, "staff_lines"))
+    names = staff.checked_dept_lines(read_table(spark, tables_dir, "dept_lines"))
+    rejected_lines(people, ["line_id"]).write.mode(OVERWRITE).parquet(f"{out}/rejected_staff")
+    rejected_lines(names, ["line_no"]).write.mode(OVERWRITE).parquet(f"{out}/rejected_depts")
+
+
 def staff_dept_left_join(spark: SparkSession, tables_dir: str, out: str) -> None:
     """``dept_id,emp_name,dept_name`` lines (null as ``null``), ascending by
     dept_id as a number with nulls last, then by the whole line."""
@@ -160,6 +176,20 @@ def customer_records_secondary_sort(spark: SparkSession, tables_dir: str, out: s
     sink_key_value(ordered, out, "customer_id", "line", mode=OVERWRITE)
 
 
+def customer_register_lookup(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """The lookup as a typed table under ``out/towns``; the invalid lines of the
+    records and of the register, with a reason, under ``out/rejected_records`` and
+    ``out/rejected_register``."""
+    customers.customer_register_lookup(spark, tables_dir).write.mode(OVERWRITE).parquet(f"{out}/towns")
+    inputs = {
+        "records": (customers.cust_lines(spark, tables_dir), ["src_file", "line_id"]),
+        "register": (lines_of_files(read_table(spark, tables_dir, "cust_files")), ["file_name", "line_no"]),
+    }
+    for name, (lines, place) in inputs.items():
+        rejected = customers.classify_lines(lines).filter(F.col("status") != "ok")
+        rejected.select(*place, "line", F.col("status").alias("reason")).write.mode(OVERWRITE).parquet(f"{out}/rejected_{name}")
+
+
 def customer_first_by_id_file_order(spark: SparkSession, tables_dir: str, out: str) -> None:
     """``customer_id<TAB>line`` of the first valid line of every customer in the text
     files under ``out/first``, ascending by id; invalid lines with ``file_name``,
@@ -190,12 +220,14 @@ JOBS = {
     "salary_mean_truncated": salary_mean_truncated,
     "top5_salaries": top5_salaries,
     "staff_dept_lookup_join": staff_dept_lookup_join,
+    "staff_lookup_join_text_keys": staff_lookup_join_text_keys,
     "staff_dept_left_join": staff_dept_left_join,
     "staff_by_salary_desc": staff_by_salary_desc,
     "staff_records_once": staff_records_once,
     "line_dedupe_counts": line_dedupe_counts,
     "customer_lines_validate": customer_lines_validate,
     "customer_first_by_id_buckets": customer_first_by_id_buckets,
+    "customer_register_lookup": customer_register_lookup,
     "customer_first_by_id_file_order": customer_first_by_id_file_order,
     "customer_records_secondary_sort": customer_records_secondary_sort,
     "city_latest_population_merge": city_latest_population_merge,

@@ -11,7 +11,7 @@ from tabulon.operators.aggregates import (
     agg_last_per_key,
     agg_rollup_sum,
 )
-from tabulon.operators.joins import broadcast_if_small, join_broadcast_lookup, join_shuffle_left
+from tabulon.operators.joins import broadcast_if_small, join_broadcast_lookup, join_labels, join_shuffle_left
 from tabulon.operators.ordering import (
     sort_by_key,
     sort_by_value_desc,
@@ -45,6 +45,7 @@ __all__ = [
     "quantile_estimates",
     "filter_nonempty",
     "join_broadcast_lookup",
+    "join_labels",
     "join_shuffle_left",
     "project_format",
     "project_key_record",

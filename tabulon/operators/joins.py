@@ -8,8 +8,9 @@ The two joins are different operators, not two strategies for one:
 * ``join_shuffle_left`` joins the *distinct* (key, name) pairs of the left
   side to the latest label of each key, keeping pairs without one.
 
-A lookup side is broadcast only after a row count proves it small; beyond the
-bound the join stays a shuffle join (and AQE may still re-plan it at run time).
+A lookup side is broadcast only after a row count proves it small.  Beyond the
+bound only the entries of the hottest keys are broadcast and the other keys are
+shuffled, so that no task gets all rows of a hot key.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from tabulon.operators.aggregates import agg_last_per_key
 # Largest lookup shipped whole to every task: rows, and estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Keys of a join with a large lookup that are never shuffled.  Any other key has
+# less than one in so many of the rows.
+HOT_KEYS = 1000
 
 
 def _estimated_bytes(df: DataFrame) -> Column:
@@ -49,6 +53,29 @@ def broadcast_if_small(
     return F.broadcast(df) if small else df
 
 
+def join_labels(
+    facts: DataFrame, labels: DataFrame, on: str, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join ``facts`` (``how``: inner or left) to ``labels``, which have at most one
+    row per key, whatever the size of the labels and the skew of the facts.
+
+    Small labels are broadcast.  Otherwise the most frequent keys of the facts are
+    counted out (their number is bounded), their few labels are broadcast, and only
+    the rows of other keys are shuffled.  Null keys match nothing and aren't
+    shuffled either.
+    """
+    small = broadcast_if_small(labels, max_rows)
+    if small is not labels:
+        return facts.join(small, on, how)
+    keys = facts.filter(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    hottest = keys.orderBy(F.col("_n").desc(), on).limit(HOT_KEYS).collect()
+    hot = F.col(on).isNull() | F.col(on).isin([row[0] for row in hottest])
+    return (
+        facts.filter(hot).join(F.broadcast(labels.filter(hot)), on, how)
+        .unionByName(facts.filter(~hot).join(labels, on, how))
+    )
+
+
 def current_labels(lookup: DataFrame, on: str, label: str, order: Sequence[str]) -> DataFrame:
     """The last listing of every key by ``order`` (``[on, label]``), even when
     that label is empty or null."""
@@ -72,7 +99,7 @@ def join_broadcast_lookup(
     followed by ``label``.
     """
     known = current_labels(lookup, on, label, order).filter(F.col(label) != "")
-    return facts.join(broadcast_if_small(known, max_lookup_rows), on, "inner")
+    return join_labels(facts, known, on, "inner", max_lookup_rows)
 
 
 def join_shuffle_left(
@@ -90,15 +117,12 @@ def join_shuffle_left(
 
     Empty or null latest labels stay as they are; keys only in ``right``
     vanish; a null key matches nothing.  ``strategy="shuffle"`` forces a
-    sort-merge join; ``"auto"`` broadcasts the per-key labels when they are
-    proven small.
+    sort-merge join; ``"auto"`` is :func:`join_labels`.
     """
     pairs = left.select(on, name).distinct()
     labels = current_labels(right, on, label, order)
-    if strategy == "shuffle":
-        labels = labels.hint("merge")
-    elif strategy == "auto":
-        labels = broadcast_if_small(labels, max_right_rows)
-    else:
+    if strategy == "auto":
+        return join_labels(pairs, labels, on, "left", max_right_rows).select(on, name, label)
+    if strategy != "shuffle":
         raise ValueError(f"unknown join strategy: {strategy}")
-    return pairs.join(labels, on, "left").select(on, name, label)
+    return pairs.join(labels.hint("merge"), on, "left").select(on, name, label)

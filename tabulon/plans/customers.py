@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.text import parse_int32, split_fields
-from tabulon.operators.aggregates import agg_first_per_key
+from tabulon.operators.aggregates import agg_first_per_key, agg_last_per_key
+from tabulon.operators.joins import BROADCAST_ROW_LIMIT, join_labels
 from tabulon.operators.ordering import with_position_in_key
 from tabulon.operators.records import project_key_record
 from tabulon.sinks.text import bucket_of
@@ -92,9 +93,31 @@ def first_line_per_id_in_files(files: DataFrame) -> DataFrame:
     return agg_first_per_key(lines, ["customer_id"], FILE_ORDER).select("customer_id", "file_name", "line")
 
 
+def register_towns(files: DataFrame) -> DataFrame:
+    """The town of every customer id by the last of its valid lines in a register of text files."""
+    lines = lines_of_files(files).withColumn("customer_id", id_of_line()).filter("customer_id >= 0")
+    last = agg_last_per_key(lines.select("customer_id", *FILE_ORDER, "line"), ["customer_id"], FILE_ORDER)
+    return last.select("customer_id", town_of_line().alias("register_town"))
+
+
+def town_of_line() -> Column:
+    return F.get(F.split("line", ",", 3), 1)
+
+
 # --- queries over a tables folder ------------------------------------------
 
 
+def customer_register_lookup(
+    spark: SparkSession, tables_dir: str, max_lookup_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Every valid customer line with its town and the one that the register holds
+    for that id, null if there is none: who has moved, and who is unknown."""
+    records = valid_lines(cust_lines(spark, tables_dir)).select("line_id", "customer_id", town_of_line().alias("town"))
+    towns = register_towns(read_table(spark, tables_dir, "cust_files"))
+    joined = join_labels(records, towns, "customer_id", "left", max_lookup_rows)
+    return joined.select("line_id", "customer_id", "town", "register_town")
+
+
 def customer_first_by_id_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per customer id from raw text files, the first by file name and place."""
     return first_line_per_id_in_files(read_table(spark, tables_dir, "cust_files"))
@@ -234,3 +257,11 @@ CUSTOMER_FIRST_BY_ID_FILE_ORDER_SQL = f"""
 SELECT customer_id, file_name, line FROM ({VALID_CUSTOMER_FILE_LINES_SQL})
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_name, file_id, line_no) = 1
 """
+
+CUSTOMER_REGISTER_LOOKUP_SQL = f"""
+WITH register AS (
+  SELECT customer_id, town FROM ({VALID_CUSTOMER_FILE_LINES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_name DESC, file_id DESC, line_no DESC) = 1)
+SELECT v.line_id, v.customer_id, string_split(v.line, ',')[2] AS town, r.town AS register_town
+FROM ({VALID_CUSTOMER_LINES_SQL}) v LEFT JOIN register r USING (customer_id)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.text import trim_control
 from tabulon.operators.aggregates import (
     agg_average_of_averages,
     agg_distinct_per_key,
@@ -25,6 +26,7 @@ from tabulon.operators.joins import (
 from tabulon.operators.ordering import sort_by_value_desc, topk_global, topk_per_group, with_position
 from tabulon.operators.records import filter_nonempty, union_tagged
 from tabulon.operators.sketches import quantile_estimates
+from tabulon.sources.delimited import Field, parsed_rows, scan_delimited_checked
 from tabulon.sources.tables import read_table
 
 LOOKUP_ORDER = ["line_no"]
@@ -77,9 +79,28 @@ def lookup_failures(records: DataFrame, lookup: DataFrame) -> DataFrame:
     return failing.distinct()
 
 
+def checked_staff_lines(lines: DataFrame) -> DataFrame:
+    """Raw employee lines (``name,dept_id``), trimmed as a whole, as a checked scan."""
+    trimmed = lines.withColumn("line", trim_control("line"))
+    return scan_delimited_checked(trimmed, [Field("emp_name", 0), Field("dept_id", 1)], keep=["line_id"])
+
+
+def checked_dept_lines(lines: DataFrame) -> DataFrame:
+    """Raw lookup lines (``dept_id,dept_name``), untrimmed, as a checked scan."""
+    return scan_delimited_checked(lines, [Field("dept_id", 0), Field("dept_name", 1)], keep=["line_no"])
+
+
 # --- queries over a tables folder ------------------------------------------
 
 
+def staff_lookup_join_text_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw employee lines with their department's current name, ids compared as
+    text, so that ``01`` isn't ``1``.  Lines with fewer than two fields don't count."""
+    people = parsed_rows(checked_staff_lines(read_table(spark, tables_dir, "staff_lines")))
+    names = parsed_rows(checked_dept_lines(read_table(spark, tables_dir, "dept_lines")))
+    return known_lookup_join(people.select("dept_id", "emp_name"), names)
+
+
 def named_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff records whose name is neither null nor empty (names of only
     spaces stay)."""
@@ -306,3 +327,15 @@ FROM depts GROUP BY dept_id HAVING count(*) >= 2
 STAFF_SORTED_BY_SALARY_SQL = "SELECT rec_id, emp_name, salary FROM staff"
 
 NAMED_STAFF_SQL = "SELECT rec_id, emp_name FROM staff WHERE emp_name <> ''"
+
+STAFF_LOOKUP_JOIN_TEXT_KEYS_SQL = r"""
+WITH people AS (
+  SELECT string_split(regexp_replace(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ',+$', ''), ',') AS f
+  FROM staff_lines),
+names AS (
+  SELECT f[1] AS dept_id, f[2] AS dept_name FROM (
+    SELECT line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM dept_lines)
+  WHERE len(f) >= 2 QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY line_no DESC) = 1)
+SELECT n.dept_id, f[1] AS emp_name, n.dept_name FROM people p JOIN names n ON p.f[2] = n.dept_id
+WHERE n.dept_name <> ''
+"""

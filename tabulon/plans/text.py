@@ -16,6 +16,7 @@ from tabulon.operators.aggregates import agg_dedupe_count
 from tabulon.operators.records import project_trim
 from tabulon.operators.sketches import distinct_estimate, frequent_items
 from tabulon.sources.tables import read_table
+from tabulon.sources.text import scan_text_lines
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +58,11 @@ def trimmed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_trim(text_lines(spark, tables_dir).select("line_id", "line"), "line")
 
 
+def text_file_line_counts(spark: SparkSession, paths: str) -> DataFrame:
+    """Distinct trimmed lines of the text files at ``paths`` with their number of occurrences."""
+    return line_counts(scan_text_lines(spark, paths))
+
+
 def line_dedupe_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct trimmed lines with their number of occurrences."""
     return line_counts(text_lines(spark, tables_dir))

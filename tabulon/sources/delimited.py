@@ -9,9 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.text import split_fields, strict_double, strict_int, strict_long
+from tabulon.functions.text import (
+    parse_double,
+    parse_int32,
+    parse_int64,
+    split_fields,
+    strict_double,
+    strict_int,
+    strict_long,
+)
+from tabulon.sources.text import scan_text_lines
 
 _PARSERS = {"int": strict_int, "long": strict_long, "double": strict_double}
+_LENIENT_PARSERS = {"string": lambda c: c, "int": parse_int32, "long": parse_int64, "double": parse_double}
 
 
 @dataclass(frozen=True)
@@ -49,13 +59,54 @@ def scan_delimited(
     missing field or a number that does not parse strictly fails the job, as a
     strict record reader would.  Columns named in ``keep`` pass through.
     """
+    fields = split_fields("line", sep)
+    return _lines(source, spark).select(*keep, *[field_value(fields, f) for f in layout])
+
+
+def _lines(source: str | Sequence[str] | DataFrame, spark: SparkSession | None) -> DataFrame:
     if isinstance(source, DataFrame):
-        lines = source
-    else:
-        if spark is None:
-            raise ValueError("a SparkSession is needed to read paths")
-        from tabulon.sources.text import scan_text_lines
+        return source
+    if spark is None:
+        raise ValueError("a SparkSession is needed to read paths")
+    return scan_text_lines(spark, source)
+
 
-        lines = scan_text_lines(spark, source)
+def scan_delimited_checked(
+    source: str | Sequence[str] | DataFrame,
+    layout: Sequence[Field],
+    sep: str = ",",
+    spark: SparkSession | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """As :func:`scan_delimited`, but a line that doesn't fit the layout fails no job.
+
+    Every line gives one row: the columns of ``keep`` and ``layout``, ``line`` and
+    ``problem``.  That is null for a parsed line; else it names the first field that
+    is missing or isn't of its type, and all fields are null.  Use
+    :func:`parsed_rows` and :func:`rejected_lines`, or write both outputs in one
+    pass with :func:`~tabulon.sinks.tables.sink_checked`.
+    """
     fields = split_fields("line", sep)
-    return lines.select(*keep, *[field_value(fields, f) for f in layout])
+    raw = {f: F.get(fields, f.index) for f in layout}
+    values = {f: _LENIENT_PARSERS[f.type](raw[f]) for f in layout}
+    problem = F.coalesce(
+        *[
+            F.when(raw[f].isNull(), F.lit(f"no field {f.index} ({f.name})")).when(
+                values[f].isNull(), F.lit(f"field {f.index} ({f.name}) is not a valid {f.type}")
+            )
+            for f in layout
+        ]
+    )
+    checked = _lines(source, spark).select(*keep, "line", problem.alias("problem"), *[values[f].alias(f.name) for f in layout])
+    fitting = F.col("problem").isNull()
+    return checked.select(*keep, *[F.when(fitting, F.col(f.name)).alias(f.name) for f in layout], "line", "problem")
+
+
+def parsed_rows(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`scan_delimited_checked` that fit the layout, with their fields."""
+    return checked.filter(F.col("problem").isNull()).drop("line", "problem")
+
+
+def rejected_lines(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines that don't fit, with the columns of ``keep`` and the problem."""
+    return checked.filter(F.col("problem").isNotNull()).select(*keep, "line", "problem")

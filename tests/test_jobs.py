@@ -303,3 +303,23 @@ def test_first_lines_of_text_files(spark, odd, out_dir):
     total = duckdb_result(odd, f"SELECT count(*) AS n FROM ({customers.CUSTOMER_FILE_LINES_SQL})").n[0]
     valid = duckdb_result(odd, f"SELECT count(*) AS n FROM ({customers.VALID_CUSTOMER_FILE_LINES_SQL})").n[0]
     assert rejected == total - valid > 0
+
+
+def test_text_key_join_reports_short_lines(spark, odd, out_dir):
+    jobs.staff_lookup_join_text_keys(spark, odd, out_dir)
+    joined = duckdb_result(odd, staff.STAFF_LOOKUP_JOIN_TEXT_KEYS_SQL)
+    rows = sorted((_utf8(r.dept_id), _utf8("\t".join(r))) for r in joined.itertuples(index=False))
+    assert [_utf8(line) for line in lines_in_order(f"{out_dir}/joined")] == [line for _, line in rows]
+    trimmed = r"regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+    for name, table, line in (("staff", "staff_lines", trimmed), ("depts", "dept_lines", "line")):
+        rejected = spark.read.parquet(f"{out_dir}/rejected_{name}").count()
+        short = f"SELECT count(*) AS n FROM {table} WHERE regexp_replace({line}, ',+$', '') NOT LIKE '%,%'"
+        assert rejected == duckdb_result(odd, short).n[0] > 0
+
+
+def test_register_lookup_reports_invalid_lines(spark, odd, out_dir):
+    jobs.customer_register_lookup(spark, odd, out_dir)
+    towns = spark.read.parquet(f"{out_dir}/towns").count()
+    lines = duckdb_result(odd, "SELECT count(*) AS n FROM cust_lines").n[0]
+    assert towns + spark.read.parquet(f"{out_dir}/rejected_records").count() == lines
+    assert spark.read.parquet(f"{out_dir}/rejected_register").filter("reason IS NULL").count() == 0

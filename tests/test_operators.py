@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -19,6 +20,7 @@ from tabulon.operators import (
     agg_rollup_sum,
     filter_nonempty,
     join_broadcast_lookup,
+    join_labels,
     join_shuffle_left,
     project_format,
     project_key_record,
@@ -28,9 +30,11 @@ from tabulon.operators import (
     with_position,
     with_position_in_key,
 )
+from tabulon.operators import joins
 from tabulon.sinks import sink_hash_sharded, sink_range_bucketed
+from tabulon.sinks.tables import sink_checked
 from tabulon.sinks.text import key_value_line
-from tabulon.sources import Field, lines_of_files, scan_delimited
+from tabulon.sources import Field, lines_of_files, parsed_rows, rejected_lines, scan_delimited, scan_delimited_checked
 from tests.files import lines_in_order, lines_of_file, part_files
 
 
@@ -258,3 +262,45 @@ def test_lines_of_whole_files(spark):
     for r in lines_of_files(df).orderBy("name", "line_no").collect():
         got.setdefault(r.name, []).append(r.line)
     assert got == {"lf": ["a", "", "b"], "crlf": ["a", "b"], "cr": ["a", "b", ""], "blank": [""]}
+
+
+def test_checked_scan_keeps_what_it_cannot_parse(spark, out_dir):
+    lines = ["a,1,2.5", "b", "", "c,x,1", "d,2147483648,1", "e,-7,.5,extra", "f,1,1e", "g,1,,", "a,1,2.5"]
+    df = spark.createDataFrame(list(enumerate(lines)), "id int, line string")
+    checked = scan_delimited_checked(df, [Field("name", 0), Field("n", 1, "int"), Field("x", 2, "double")], keep=["id"])
+    assert sorted(tuple(r) for r in parsed_rows(checked).collect()) == [(0, "a", 1, 2.5), (5, "e", -7, 0.5), (8, "a", 1, 2.5)]
+    problems = {r.id: r.problem for r in rejected_lines(checked, ["id"]).collect()}
+    assert problems == {
+        1: "no field 1 (n)",
+        2: "no field 1 (n)",
+        3: "field 1 (n) is not a valid int",
+        4: "field 1 (n) is not a valid int",
+        6: "field 2 (x) is not a valid double",
+        7: "no field 2 (x)",
+    }
+    sink_checked(checked, f"{out_dir}/rows")
+    written = spark.read.parquet(f"{out_dir}/rows").groupBy("outcome").count().collect()
+    assert {r.outcome: r["count"] for r in written} == {"parsed": 3, "rejected": 6}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_spread_when_the_lookup_is_large(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    keys = [7] * 400 + [None] * 300 + [8] * 40 + list(range(100, 600))
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, i int").repartition(8, "i")
+    labels = spark.createDataFrame([(k, f"l{k}") for k in [7, *range(50, 500)]], "k int, label string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = join_labels(facts, labels, "k", how, max_rows=10)
+        rows = joined.select("k", "i", "label", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    known = {7, *range(50, 500)}
+    want = [(k, i, f"l{k}" if k in known else None) for i, k in enumerate(keys) if how == "left" or k in known]
+    assert sorted(((r.k, r.i, r.label) for r in rows), key=str) == sorted(want, key=str)
+    most = Counter(r.task for r in rows).most_common(1)[0][1]
+    assert most < len(rows) / 3

@@ -3,6 +3,8 @@ regular tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tabulon.plans import census, customers, staff, text
@@ -64,6 +66,12 @@ CASES = {
         customers.customer_first_by_id_file_order,
         customers.CUSTOMER_FIRST_BY_ID_FILE_ORDER_SQL,
     ),
+    "customer_register_lookup": (customers.customer_register_lookup, customers.CUSTOMER_REGISTER_LOOKUP_SQL),
+    "customer_register_lookup_shuffled": (
+        partial(customers.customer_register_lookup, max_lookup_rows=5),
+        customers.CUSTOMER_REGISTER_LOOKUP_SQL,
+    ),
+    "staff_lookup_join_text_keys": (staff.staff_lookup_join_text_keys, staff.STAFF_LOOKUP_JOIN_TEXT_KEYS_SQL),
     "customer_records_secondary_sort": (
         customers.customer_records_secondary_sort,
         customers.CUSTOMER_RECORDS_SECONDARY_SORT_SQL,
