@@ -1,44 +1,27 @@
 """Keyed upsert of report batches into a table of each city's latest report.
 
-The table lives at ``table_root`` as numbered versions (``version=N``
-folders).  Merging batch ``N`` reads version ``N - 1``, keeps per city the
-report with the larger (reported_at, rec_id) of the stored row and the
-batch's rows, and writes version ``N``.  The pick is a maximum, so merging a
-batch twice, or merging after a stop, leaves the same rows; writing version
-``N`` only replaces that folder, so a rerun of a merge is safe.  A missing
-version ``N - 1`` is an error: nothing is merged, so no stored city is lost.
+The table is kept by :mod:`tabulon.sinks.keyed`: a batch rewrites only the buckets
+of the cities that it reports, and counts once its manifest is written.  Per city
+the report with the larger (reported_at, rec_id) stays, so merging a batch twice,
+or again after a stop, leaves the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.operators.aggregates import agg_last_per_key
 from tabulon.plans.census import CITY_KEY, REPORT_ORDER
+from tabulon.sinks.keyed import BUCKETS, merge_keyed, read_keyed
 
-VERSION = "version"
 CITY_COLUMNS = CITY_KEY + ["rec_id", "population", "reported_at"]
 
 
-def merge_latest(
-    current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Per key, the row with the largest ``order`` among the stored rows and
-    the batch (an older late row never replaces a newer one)."""
-    rows = batch if current is None else current.unionByName(batch)
-    return agg_last_per_key(rows, list(keys), list(order))
-
-
-def read_city_table(spark: SparkSession, table_root: str, version: int) -> DataFrame:
-    """Version ``version`` of the city table; an error if it was never written."""
-    return spark.read.parquet(f"{table_root}/{VERSION}={version}")
+def read_city_table(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame:
+    """The city table as of ``version``, by default the latest; an error if it was never written."""
+    return read_keyed(spark, table_root, version)
 
 
-def merge_city_batch(spark: SparkSession, table_root: str, batch: DataFrame, version: int) -> None:
+def merge_city_batch(spark: SparkSession, table_root: str, batch: DataFrame, version: int, buckets: int = BUCKETS) -> None:
     """Upsert a batch of census reports into the city table as ``version``
     (1 for the first batch).  An empty batch makes a version too."""
-    current = read_city_table(spark, table_root, version - 1) if version > 1 else None
-    merged = merge_latest(current, batch.select(*CITY_COLUMNS), CITY_KEY, REPORT_ORDER)
-    merged.select(*CITY_COLUMNS).write.mode("overwrite").parquet(f"{table_root}/{VERSION}={version}")
+    merge_keyed(batch.select(*CITY_COLUMNS), table_root, version, CITY_KEY, REPORT_ORDER, buckets)

@@ -22,6 +22,7 @@ from tabulon.plans.census import classify_reports, utc_day
 from tabulon.plans.customers import BUCKET_WIDTH, NAME_FIELDS, classify_lines
 from tabulon.plans.staff import LOOKUP_ORDER, ranked_salaries
 from tabulon.session import shuffle_partitions
+from tabulon.sinks.keyed import keyed_writer
 from tabulon.sinks.text import bucket_of
 from tabulon.streaming.io import BATCH, changelog_writer, routed_writer, write_batch
 
@@ -46,6 +47,14 @@ def _update_changelog(
     return _start(writer, checkpoint, trigger, df, state_partitions)
 
 
+def _update_table(
+    df: DataFrame, keys: list[str], out: str, checkpoint: str, trigger: dict | None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep a result table with one row per key at ``out``; every batch replaces the rows it changed."""
+    writer = df.writeStream.outputMode("update").foreachBatch(keyed_writer(out, keys))
+    return _start(writer, checkpoint, trigger, df, state_partitions)
+
+
 def _append_files(
     df: DataFrame,
     out: str,
@@ -73,10 +82,9 @@ def start_population_by_state(
     trigger=None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Running population totals per (country, state); each batch appends
-    the groups it changed to the changelog at ``out``."""
+    """Running population totals per (country, state), in a result table at ``out``."""
     totals = reports.groupBy("country", "state").agg(F.sum(F.col("population").cast("long")).alias("total"))
-    return _update_changelog(totals, out, checkpoint, trigger, state_partitions)
+    return _update_table(totals, ["country", "state"], out, checkpoint, trigger, state_partitions)
 
 
 def start_census_reports_once(
@@ -134,9 +142,9 @@ def start_line_dedupe_counts(
     trigger=None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Running counts of distinct trimmed lines (changelog at ``out``)."""
+    """Running counts of distinct trimmed lines, in a result table at ``out``."""
     counts = lines.groupBy(trim_control("line").alias("line")).agg(F.count(F.lit(1)).alias("n"))
-    return _update_changelog(counts, out, checkpoint, trigger, state_partitions)
+    return _update_table(counts, ["line"], out, checkpoint, trigger, state_partitions)
 
 
 def start_customer_lines_validate(
@@ -170,16 +178,17 @@ def start_customer_first_by_id(
     emitted once) and quarantine invalid lines (``out/quarantine``).  Two
     queries share the source, each with its own checkpoint folder.
 
-    The first line per id is kept in Spark's keyed state store, with the time of
-    the batch that first had the id; that batch emits it.  So ids may arrive in
-    any order, but the clock must not go backwards."""
+    The first line per id is kept in Spark's keyed state store, with the times of
+    the first and the last batch that had the id.  A batch emits the ids for which
+    both are its own, so neither the order of ids nor a clock that steps back
+    makes an id come twice."""
     classified = classify_lines(lines)
     ok = F.col("status") == "ok"
     now = F.current_timestamp()  # one value per batch, kept when the batch is replayed
     firsts = classified.filter(ok).withColumn("seen", now).groupBy("customer_id").agg(
-        F.min_by("line", "line_id").alias("line"), F.min("seen").alias("since")
+        F.min_by("line", "line_id").alias("line"), F.min("seen").alias("since"), F.max("seen").alias("latest")
     )
-    new = firsts.filter(F.col("since") == now).select(
+    new = firsts.filter(F.col("since") == F.col("latest")).select(
         "customer_id", bucket_of("customer_id", width).alias("bucket"), "line"
     )
     rejected = classified.filter(~ok).select("line_id", "src_file", "line", F.col("status").alias("reason"))
@@ -219,12 +228,13 @@ def start_dept_salary_totals(
     trigger=None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Running record count and salary bill per department with a current name."""
+    """Running record count and salary bill per department with a current name, in
+    a result table at ``out``."""
     joined = records.select("dept_id", "salary").join(known_labels(lookup), "dept_id", "inner")
     totals = joined.groupBy("dept_id", "dept_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("salary").alias("total")
     )
-    return _update_changelog(totals, out, checkpoint, trigger, state_partitions)
+    return _update_table(totals, ["dept_id", "dept_name"], out, checkpoint, trigger, state_partitions)
 
 
 def top_pairs_writer(out: str, k: int) -> Callable[[DataFrame, int], None]:

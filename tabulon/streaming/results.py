@@ -1,7 +1,7 @@
 """Readers that turn the outputs of the streaming queries into their current
-result tables (batch DataFrames).  Readers of update-mode outputs accept a
-``snapshot`` written by ``io.compact_changelog`` to skip the batches it
-covers."""
+result tables (batch DataFrames).  The reader of the daily population, whose
+output is a changelog, accepts a ``snapshot`` written by ``io.compact_changelog``
+to skip the batches it covers."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.ordering import topk_global
 from tabulon.plans.customers import NAME_FIELDS
+from tabulon.sinks.keyed import read_keyed
 from tabulon.streaming.io import read_appended, read_last_batch, read_latest
 
 
-def population_by_state(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
-    return read_latest(spark, out, ["country", "state"], snapshot).select("country", "state", "total")
+def population_by_state(spark: SparkSession, out: str) -> DataFrame:
+    return read_keyed(spark, out).select("country", "state", "total")
 
 
 def census_reports_once(spark: SparkSession, out: str) -> DataFrame:
@@ -29,8 +30,8 @@ def census_validate(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out).select("rec_id", "problem")
 
 
-def line_dedupe_counts(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
-    return read_latest(spark, out, ["line"], snapshot).select("line", "n")
+def line_dedupe_counts(spark: SparkSession, out: str) -> DataFrame:
+    return read_keyed(spark, out).select("line", "n")
 
 
 def customer_first_by_id(spark: SparkSession, out: str) -> DataFrame:
@@ -54,8 +55,8 @@ def staff_dept_lookup_join(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out).select("dept_id", "emp_name", "dept_name")
 
 
-def dept_salary_totals(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
-    return read_latest(spark, out, ["dept_id", "dept_name"], snapshot).select("dept_id", "dept_name", "n", "total")
+def dept_salary_totals(spark: SparkSession, out: str) -> DataFrame:
+    return read_keyed(spark, out).select("dept_id", "dept_name", "n", "total")
 
 
 def top5_salaries(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
