@@ -24,23 +24,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.filter(score(F.col("text")) < 0.5)
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose id and text hash (``text_key``) are in ``found``."""
+    found = found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    # Columns of each side by reference, as the documents may have others of the same names.
+    same = docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["key"])
+    return docs.join(found, same, "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of near duplicates, that with the smallest id.
 
-    Rows without an id stay; of rows that share an id, each stays whose group
-    has no smaller one, exact repeats once.
+    Rows without an id stay.  Rows that share an id are told apart by their texts;
+    those that share both are one document and stay or go together.
     """
-    groups = near_duplicates(docs)
-    copies = groups.filter(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti").dropDuplicates()
+    return without(docs, near_duplicates(docs).filter("component_id < doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
-    overlap = benchmark_overlap(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).filter("n_hit > 0")
-    leaks = overlap.select(F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("leak_key"))
-    return docs.join(leaks, same, "left_anti")
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return without(docs, benchmark_overlap(docs, items).filter("n_hit > 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -112,11 +112,13 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -
                     pa.array(sketches, pa.list_(pa.int64())),
                     pa.array(rares, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
+                    batch.column(2),
                 ],
-                names=["doc_id", "n", "key", "sketch", "rare", "prefix"],
+                names=["doc_id", "n", "key", "sketch", "rare", "prefix", "text_key"],
             )
 
-    return docs.mapInArrow(first, "doc_id long, n long, key long, sketch array<long>, rare long, prefix array<long>")
+    schema = "doc_id long, n long, key long, sketch array<long>, rare long, prefix array<long>, text_key long"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(first, schema)
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,7 +216,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and
+    ``text_key`` (hash of the text, to tell rows with the same id apart).
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word
     n-grams is at least ``percent`` / 100.  ``component_id`` is the smallest id
@@ -264,9 +267,9 @@ def near_duplicates(
     labels = components(spark, links.union(rest))
 
     rows = sets.join(labels, "key", "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("label", "key")).alias("label")
+        "doc_id", "n", "text_key", F.when(F.col("n") > 0, F.coalesce("label", "key")).alias("label")
     )
     smallest = rows.filter("n > 0").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "label", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"), "text_key"
     )

@@ -109,7 +109,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.8 over five-word n-grams."""
-    return near_duplicates(documents(spark, tables_dir))
+    return near_duplicates(documents(spark, tables_dir)).drop("text_key")
 
 
 def _scores(docs: DataFrame, score, threshold: float) -> DataFrame:

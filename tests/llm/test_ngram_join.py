@@ -56,7 +56,7 @@ def test_chains_edits_and_odd_rows(spark):
         docs += [(group * 100 + i, " ".join(t)) for i, t in enumerate(texts)]
     rng.shuffle(docs)
     rows = spark.createDataFrame([(i, t, 0, "") for i, t in docs], SCHEMA).repartition(5)
-    assert found(near_duplicates(rows)) == brute_force(docs)
+    assert found(near_duplicates(rows).drop("text_key")) == brute_force(docs)
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
