@@ -34,6 +34,8 @@ class Recent(dict):
         return value
 
 
+#: Scores that a worker keeps per generation, some 75 MB in all.
+SCORES = 250_000
 _caches: dict[str, tuple[str, Recent]] = {}
 
 
@@ -44,5 +46,5 @@ def worker_cache(purpose: str, version: str, make: Callable[[str], Any]) -> Rece
     name, so a cache has to be reached through a function of a module to outlive a task.
     """
     if purpose not in _caches or _caches[purpose][0] != version:
-        _caches[purpose] = (version, Recent(make))
+        _caches[purpose] = (version, Recent(make, SCORES))
     return _caches[purpose][1]

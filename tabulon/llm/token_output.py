@@ -28,6 +28,8 @@ from tabulon.operators.joins import broadcast_if_small
 
 #: Ids in a shard, but for a single document that is longer.  A worker holds one shard at a time.
 SHARD = 4 * rans.BLOCK
+#: Words, and parts of words, whose ids a worker keeps per generation, some 90 MB in all.
+CACHED = 150_000
 
 SHARDS = (
     "shard long, doc_ids array<long>, sizes array<long>, n_tokens long, table binary, words binary, "
@@ -54,8 +56,8 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and "Regex" in s["pattern"]]
-        self.parts = Recent(self._part, 100_000)
-        self.words = Recent(self._word) if len(patterns) == 1 else None
+        self.parts = Recent(self._part, CACHED)
+        self.words = Recent(self._word, CACHED) if len(patterns) == 1 else None
         self.split = regex.compile(patterns[0]).findall if self.words is not None else None
         if self.words is not None and (self.tokenizer.post_processor or self.encode(PROBE) != self._whole(PROBE)):
             self.words = None
