@@ -28,8 +28,8 @@ from tabulon.operators.joins import broadcast_if_small
 
 #: Ids in a shard, but for a single document that is longer.  A worker holds one shard at a time.
 SHARD = 4 * rans.BLOCK
-#: Words, and parts of words, whose ids a worker keeps per generation, some 90 MB in all.
-CACHED = 150_000
+#: Words, and parts of words, whose ids a worker keeps per generation, some 230 MB in all.
+CACHED = 400_000
 
 SHARDS = (
     "shard long, doc_ids array<long>, sizes array<long>, n_tokens long, table binary, words binary, "
