@@ -20,16 +20,21 @@ def agg_group_sum(df: DataFrame, keys: Sequence[str], value: str, out: str = "to
     return df.groupBy(*keys).agg(F.sum(F.col(value).cast("long")).alias(out))
 
 
+def exact_sum(value: str) -> Column:
+    """Sum of a whole-number column that may pass 64 bits, for means."""
+    return F.sum(F.col(value).cast("decimal(20,0)"))
+
+
 def truncated_mean(total: str, n: str) -> Column:
     """Integral ``total div n`` of two columns, truncated toward zero
-    (``-7 div 2 = -3``), exact for any 64-bit operands; null when ``n`` is 0."""
+    (``-7 div 2 = -3``), exact for sums beyond 64 bits too; null when ``n`` is 0."""
     return F.expr(f"CASE WHEN `{n}` > 0 THEN `{total}` div `{n}` END")
 
 
 def agg_int_average(df: DataFrame, value: str) -> DataFrame:
     """``[n, mean]``: the count of non-null values and their exact sum divided
     by that count, truncated toward zero.  No row for empty input."""
-    agg = df.agg(F.count(value).alias("n"), F.sum(F.col(value).cast("long")).alias("s"))
+    agg = df.agg(F.count(value).alias("n"), exact_sum(value).alias("s"))
     return agg.filter(F.col("n") > 0).select("n", truncated_mean("s", "n").alias("mean"))
 
 
@@ -37,7 +42,7 @@ def agg_group_int_average(df: DataFrame, keys: Sequence[str], value: str) -> Dat
     """Per key: ``n`` non-null values and their truncated mean; keys whose
     values are all null give no row."""
     agg = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(value).alias("n"), F.sum(F.col(value).cast("long")).alias("s")
+        F.count(value).alias("n"), exact_sum(value).alias("s")
     )
     return agg.select(*keys, "n", truncated_mean("s", "n").alias("mean"))
 

@@ -17,6 +17,7 @@ from tabulon.operators.aggregates import (
     agg_group_sum,
     agg_last_per_key,
     agg_rollup_sum,
+    exact_sum,
 )
 from tabulon.operators.ordering import sort_by_key, topk_per_group, with_position
 from tabulon.operators.records import project_format
@@ -240,7 +241,7 @@ def country_avg_of_state_avg_population(spark: SparkSession, tables_dir: str) ->
     reports = census(spark, tables_dir).filter(F.col("state").isNotNull() & F.col("population").isNotNull())
     per_state = agg_group_int_average(reports, STATE_KEY, "population")
     per_country = per_state.groupBy("country").agg(
-        F.count(F.lit(1)).alias("states"), F.sum("mean").alias("_sum")
+        F.count(F.lit(1)).alias("states"), exact_sum("mean").alias("_sum")
     )
     return per_country.select("country", "states", F.expr("_sum div states").alias("mean"))
 

@@ -304,3 +304,12 @@ def test_a_hot_key_is_spread_when_the_lookup_is_large(spark, monkeypatch, how):
     assert sorted(((r.k, r.i, r.label) for r in rows), key=str) == sorted(want, key=str)
     most = Counter(r.task for r in rows).most_common(1)[0][1]
     assert most < len(rows) / 3
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_means_of_sums_beyond_64_bits(spark, sign):
+    values = [2**63 - 1, 2**63 - 2, 2**63 - 4]
+    df = spark.createDataFrame([("a" if i else "b", sign * v) for i, v in enumerate(values)], "g string, v long")
+    assert [tuple(r) for r in agg_int_average(df, "v").collect()] == [(3, sign * (sum(values) // 3))]
+    groups = [values[0], (values[1] + values[2]) // 2]
+    assert [tuple(r) for r in agg_average_of_averages(df, "g", "v").collect()] == [(2, sign * (sum(groups) // 2))]
