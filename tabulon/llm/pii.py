@@ -21,6 +21,9 @@ THRESHOLD = 0.5
 #: Characters before and after a span in which context words count, and what they add.
 NEARBY = 48
 CONTEXT_BONUS = 0.4
+#: Characters of the pieces, and matches of the runs, in which long texts are worked through.
+PIECE = 512
+RUN = 256
 
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 #: Countries by the length of their IBANs.
@@ -130,17 +133,20 @@ KINDS = (
 )
 
 
-def _matches(text: Column, kind: Kind) -> Column:
-    """The valid matches of a kind, left to right, with their positions.
-
-    Spark gives the matches and the text between them; adding up the lengths of
-    both gives the positions.
-    """
+def _parts(text: Column, kind: Kind) -> Column:
+    """The text cut at the matches of a kind: the length of each gap and the match after it, null for the last gap."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.step else 0))
-    parts = F.zip_with(
+    return F.zip_with(
         F.split(text, kind.pattern, -1), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))
     )
-    none = F.array().cast(f"array<{_SPAN}>")
+
+
+def _matches(parts: Column, kind: Kind) -> Column:
+    """The valid matches of a kind, left to right, with their positions.
+
+    Adding up the lengths of gaps and matches gives the positions.  Adding a
+    span to an array copies it, so the spans are gathered in short runs.
+    """
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -149,31 +155,48 @@ def _matches(text: Column, kind: Kind) -> Column:
         if kind.valid:
             valid = valid & kind.valid(part["value"])
         if kind.step:  # a match may begin inside the one before
-            last = F.get(state["spans"], F.size(state["spans"]) - 1)
-            valid = valid & (start >= F.coalesce(last["end"], F.lit(0)))
+            valid = valid & (start >= state["free"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(
             (start + kind.step if kind.step else end).alias("at"),
+            (F.when(valid, end).otherwise(state["free"]) if kind.step else state["free"]).alias("free"),
             F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(parts, start, add, lambda state: state["spans"])).otherwise(none)
+    def add_run(state: Column, first: Column) -> Column:
+        none = F.array().cast(f"array<{_SPAN}>")
+        start = F.struct(state["at"].alias("at"), state["free"].alias("free"), none.alias("spans"))
+        return F.aggregate(
+            F.slice(parts, first, F.lit(RUN)),
+            start,
+            add,
+            lambda run: F.struct(run["at"], run["free"], F.concat(state["runs"], F.array(run["spans"])).alias("runs")),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.array().cast(f"array<array<{_SPAN}>>").alias("runs"))
+    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(RUN))
+    spans = F.aggregate(firsts, start, add_run, lambda state: F.flatten(state["runs"]))
+    return F.when(F.size(parts) > 1, spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _scored(pieces: Column, spans: Column, number: int, kind: Kind) -> Column:
+    """``spans`` with their scores; ``pieces`` is the text in pieces of ``PIECE`` characters."""
 
+    def cut(start: Column, length: Column) -> Column:  # at most a piece long
+        piece = F.floor(start / PIECE).cast("int")
+        two = F.concat(F.coalesce(F.get(pieces, piece), F.lit("")), F.coalesce(F.get(pieces, piece + 1), F.lit("")))
+        return F.substr(two, start % PIECE + 1, length)
 
-def _scored(text: Column, spans: Column, number: int, kind: Kind) -> Column:
     def score(span: Column) -> Column:
         first = F.greatest(span["start"] - NEARBY, F.lit(0))
-        before = F.substr(text, first + 1, span["start"] - first)
-        after = F.substr(text, span["end"] + 1, F.lit(NEARBY))
-        near = F.concat(before, F.lit(" "), after).rlike(rf"(?i)\b(?:{kind.context})")
+        near = F.concat(cut(first, span["start"] - first), F.lit(" "), cut(span["end"], F.lit(NEARBY)))
         return F.struct(
             span["start"].alias("start"),
             F.lit(number).alias("number"),
             span["end"].alias("end"),
             F.lit(kind.name).alias("kind"),
             span["value"].alias("value"),
-            F.when(near, kind.score + CONTEXT_BONUS).otherwise(kind.score).alias("score"),
+            F.when(near.rlike(rf"(?i)\b(?:{kind.context})"), kind.score + CONTEXT_BONUS).otherwise(kind.score).alias("score"),
         )
 
     return F.filter(F.transform(spans, score), lambda span: span["score"] >= THRESHOLD)
@@ -188,8 +211,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     overlap; those of different kinds may.  Null and empty texts have none.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    matched = texts.select("*", *[_matches(F.col("text"), kind).alias(kind.name) for kind in KINDS])
-    scored = [_scored(F.col("text"), F.col(kind.name), i, kind) for i, kind in enumerate(KINDS)]
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0)).alias("pieces")
+    parts = texts.select("doc_id", pieces, *[_parts(F.col("text"), kind).alias(kind.name) for kind in KINDS])
+    matched = parts.select("doc_id", "pieces", *[_matches(F.col(kind.name), kind).alias(kind.name) for kind in KINDS])
+    scored = [_scored(F.col("pieces"), F.col(kind.name), i, kind) for i, kind in enumerate(KINDS)]
     return matched.select("doc_id", F.array_sort(F.concat(*scored)).alias("found"))
 
 

@@ -91,6 +91,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[count(kind) for kind in ("email", "ip", "card", "phone")],
         F.sha2(span_list(checked), 256).alias("base_sha256"),
         span_list(F.col("found")).alias("spans"),
+        (F.size("found") > 0).alias("has_personal_data"),
     )
 
 
@@ -130,7 +131,10 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def texts_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in ten or more texts, or in two if they are long."""
+    """Every document without the lines whose template recurs in ten or more texts, or in two if they are long.
+
+    Of a long line in fewer than ten texts, one text keeps its copy.
+    """
     return drop_recurring_lines(documents(spark, tables_dir))
 
 

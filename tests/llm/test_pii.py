@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from tabulon.llm import queries
 from tabulon.llm.pii import find_personal_data
@@ -59,6 +60,16 @@ def test_base_kinds_on_odd_texts(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_many_values_in_one_text(spark):
+    text = "".join(f"call +1 555 {i:07d}, {'é🙂' * (i % 40)}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    (row,) = find_personal_data(docs).selectExpr("filter(found, s -> s.kind = 'phone') AS found").collect()
+    assert time.monotonic() - began < 60  # the square of their number would take hours
+    assert [(s.start, s.end) for s in row.found] == [m.span() for m in re.finditer(BASE["phone"], text)]
+    assert {s.score for s in row.found} == {1.0}
+
+
 def test_checksums_and_context(spark):
     texts = [
         "Pay to GB82 WEST 1234 5698 7654 32 please",
