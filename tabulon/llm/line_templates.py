@@ -14,7 +14,7 @@ import math
 import pickle
 import tempfile
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import eq, itemgetter
 from typing import IO
@@ -83,7 +83,7 @@ def _read_back(file: IO[bytes], n: int) -> Iterator[tuple[int, str]]:
 
 
 def _templates(lines: DataFrame, similar: float) -> DataFrame:
-    """``line_key`` and ``template`` of each distinct masked line."""
+    """``line_key`` and ``template`` of each of the ``lines`` (leaf, n, line_key, masked)."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -103,14 +103,38 @@ def _templates(lines: DataFrame, similar: float) -> DataFrame:
                 [pa.array(column, pa.int64()) for column in zip(*some)], names=["line_key", "template"]
             )
 
-    words = F.split("masked", " ")
-    leaves = (
-        lines.groupBy("masked")
-        .agg(F.first("line_key").alias("line_key"), F.count(F.lit(1)).alias("n"))
-        .select(F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"), "n", "line_key", "masked")
+    ordered = lines.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), "line_key").drop("n")
+    named = ordered.mapInArrow(parse, "line_key long, template long")
+    return named.groupBy("line_key").agg(F.min("template").alias("template"))  # repeated rows give a line twice
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once, also where ``use`` needs it for every item of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _likely_lines(rows: DataFrame, placed: DataFrame, least: Column) -> DataFrame:
+    """The distinct masked lines of leaves that occur in enough texts, each read from one text that has it.
+
+    A template can't occur in more texts than its leaf does, so the other lines stay where they are.
+    """
+    leaves = placed.groupBy("leaf", "is_long").agg(F.countDistinct("text_key").alias("n")).filter(F.col("n") >= least)
+    wanted = (
+        placed.join(leaves, "leaf", "left_semi")
+        .groupBy("leaf", "line_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "at", "first_id")).alias("place"))
+        .groupBy(F.col("place.text_key").alias("of"))
+        .agg(F.collect_list(F.struct("leaf", "n", "line_key", "place.at", "place.first_id")).alias("wanted"))
+    )
+    here = F.filter("wanted", lambda line: line["first_id"].eqNullSafe(F.col("doc_id")))  # one of the text's copies
+    read = _with(
+        F.split("text", "\n", -1),
+        lambda lines: F.transform(
+            here, lambda w: F.struct(w["leaf"], w["n"], w["line_key"], F.get(lines, w["at"]).alias("line"))
+        ),
     )
-    ordered = leaves.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), "line_key").drop("n")
-    return ordered.mapInArrow(parse, "line_key long, template long")
+    found = rows.join(wanted, F.col("text_key") == F.col("of")).select(F.inline(read).alias("leaf", "n", "line_key", "line"))
+    return found.select("leaf", "n", "line_key", _masked(F.col("line")).alias("masked"))
 
 
 def drop_recurring_lines(
@@ -127,45 +151,55 @@ def drop_recurring_lines(
     A line goes, wherever it stands, if its template occurs in at least
     ``min_docs`` different texts; copies of a text count once.  Lines of
     ``long_words`` words or more don't repeat by chance and go from two texts
-    on.  Near copies of a document thus all lose the long lines that they share;
-    to keep one of them whole, remove near duplicates first.  Lines of white
-    space are never dropped.  A null text stays null and has no lines.
+    on; while fewer than ``min_docs`` texts share one, it stays in the text
+    with the smallest id, so that near copies don't all lose it.  Lines of
+    white space are never dropped.  A null text stays null and has no lines.
     """
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("text_key")
     )
-    lines = (
-        rows.select("text_key", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    words = F.split("masked", " ")
+    least = F.when(F.col("is_long"), min(2, min_docs)).otherwise(min_docs)
+    # Copies of a text have the same lines at the same places.
+    placed = (
+        rows.select("doc_id", "text_key", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
         .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("text_key", "at", _masked(F.col("line")).alias("masked"))
-        .withColumn("line_key", F.xxhash64("masked"))
-        .withColumn("is_long", F.length(F.translate("masked", " ", "")) <= F.length("masked") - long_words + 1)
+        .select("doc_id", "text_key", "at", _masked(F.col("line")).alias("masked"))
+        .select(
+            "doc_id",
+            "text_key",
+            "at",
+            F.xxhash64("masked").alias("line_key"),
+            F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"),
+            (F.size(words) >= long_words).alias("is_long"),
+        )
+        .groupBy("text_key", "at", "line_key", "leaf", "is_long")
+        .agg(F.min("doc_id").alias("first_id"))
+    )
+    named = placed.join(_templates(_likely_lines(rows, placed, least), similar), "line_key")
+    recurring = (
+        named.groupBy("template", "is_long", "text_key")
+        .agg(F.min("first_id").alias("first_id"))
+        .groupBy("template", "is_long")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("first_id", "text_key")).alias("first"))
+        .filter(F.col("n") >= least)
+        .select("template", F.when(F.col("n") < min_docs, F.col("first.text_key")).alias("stays_in"))
     )
-    # Copies of a text have the same lines at the same places.
-    placed = lines.select("text_key", "at", "line_key", "is_long").distinct()
-    placed = placed.join(_templates(lines, similar), "line_key")
-    texts = placed.select("template", "is_long", "text_key").distinct()
-    least = F.when(F.col("is_long"), min(2, min_docs)).otherwise(min_docs)
-    recurring = texts.groupBy("template", "is_long").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
     dropped = (
-        placed.join(recurring, "template", "left_semi")
+        named.join(recurring, "template")
+        .filter(~F.col("text_key").eqNullSafe(F.col("stays_in")))
         .groupBy(F.col("text_key").alias("of"))
-        .agg(F.collect_set("at").alias("dropped"))
+        .agg(F.array_sort(F.collect_set("at")).alias("dropped"))
     )
-    split = F.split("text", "\n", -1)
-    gone = F.map_from_arrays("dropped", F.transform("dropped", lambda at: F.lit(True)))
-    kept = F.filter(split, lambda line, at: F.get(F.col("is_dropped"), at).isNull())
-    places = F.when(
-        F.col("dropped").isNotNull(),
-        F.transform(F.sequence(F.lit(0), F.size(split) - 1), lambda at: gone[at]),
+    n_lines = F.size(F.split("text", "\n", -1))
+    before, after = F.concat(F.array(F.lit(-1)), "dropped"), F.concat("dropped", F.array(n_lines))
+    kept = _with(  # the runs of lines between those that go
+        F.split("text", "\n", -1),
+        lambda lines: F.flatten(F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))),
     )
-    return (
-        rows.join(dropped, F.col("text_key") == F.col("of"), "left")
-        .withColumn("is_dropped", places)
-        .select(
-            "doc_id",
-            F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
-            F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-            F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        )
+    return rows.join(dropped, F.col("text_key") == F.col("of"), "left").select(
+        "doc_id",
+        F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
     )
