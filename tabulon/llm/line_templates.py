@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.session import fresh_dir
+
 #: Leading words that the tree looks at.
 DEPTH = 3
 FIELD = "<*>"
@@ -176,6 +178,9 @@ def drop_recurring_lines(
         .groupBy("text_key", "at", "line_key", "leaf", "is_long")
         .agg(F.min("doc_id").alias("first_id"))
     )
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "line-places")
+    placed.write.parquet(path)
+    placed = spark.read.parquet(path)
     named = placed.join(_templates(_likely_lines(rows, placed, least), similar), "line_key")
     recurring = (
         named.groupBy("template", "is_long", "text_key")
