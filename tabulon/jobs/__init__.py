@@ -203,6 +203,22 @@ def customer_first_by_id_file_order(spark: SparkSession, tables_dir: str, out: s
     )
 
 
+def staff_sources_reconcile(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """The counts of both sources under ``out/counts``; unusable staff lines with
+    ``line_id`` and ``reason`` under ``out/rejected_lines``."""
+    staff.staff_sources_reconcile(spark, tables_dir).write.mode(OVERWRITE).parquet(f"{out}/counts")
+    lines = staff.classify_staff_lines(read_table(spark, tables_dir, "staff_lines")).filter("reason IS NOT NULL")
+    lines.select("line_id", "line", "reason").write.mode(OVERWRITE).parquet(f"{out}/rejected_lines")
+
+
+def text_word_index(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """The word index as a table sorted by word and line; a word on very many
+    lines spans several files.  ``plans.text.lines_with_word`` looks words up."""
+    index = text.text_word_index(spark, tables_dir)
+    ordered = index.repartitionByRange("word", "line_id").sortWithinPartitions("word", "line_id")
+    ordered.write.mode(OVERWRITE).parquet(out)
+
+
 def city_latest_population_merge(spark: SparkSession, tables_dir: str, out: str, version: int = 1) -> None:
     """Merge the census reports in ``tables_dir`` into the city table at
     ``out`` as ``version`` (1 for the first batch); re-running a merge
@@ -224,6 +240,8 @@ JOBS = {
     "staff_dept_left_join": staff_dept_left_join,
     "staff_by_salary_desc": staff_by_salary_desc,
     "staff_records_once": staff_records_once,
+    "staff_sources_reconcile": staff_sources_reconcile,
+    "text_word_index": text_word_index,
     "line_dedupe_counts": line_dedupe_counts,
     "customer_lines_validate": customer_lines_validate,
     "customer_first_by_id_buckets": customer_first_by_id_buckets,

@@ -326,6 +326,25 @@ def census_problems_by_country(spark: SparkSession, tables_dir: str) -> DataFram
     return classified.groupBy("country", "problem").agg(F.count(F.lit(1)).alias("reports"))
 
 
+def census_implausible_reports(spark: SparkSession, tables_dir: str, factor: float = 100) -> DataFrame:
+    """Reports of more than ``factor`` times their city's median population.
+
+    Equal counts are added up before the median is taken, and only cities whose
+    largest report is implausible go on to be matched with their reports.
+    """
+    reports = once_per_report(census(spark, tables_dir).select("rec_id", *CITY_KEY, "population")).filter("population > 0")
+    counts = reports.groupBy(*CITY_KEY, "population").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy(*CITY_KEY).agg(
+        F.percentile("population", 0.5, F.col("n")).alias("median"), F.max("population").alias("largest")
+    )
+    suspect = usual.filter(F.col("largest") > factor * F.col("median")).select(
+        *[F.col(c).alias(f"of_{c}") for c in CITY_KEY], "median"
+    )
+    same_city = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in CITY_KEY]
+    found = reports.join(suspect, same_city).filter(F.col("population") > factor * F.col("median"))
+    return found.select("rec_id", *CITY_KEY, "population", "median")
+
+
 def _classified_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (rec_id, country, problem) of every report."""
     reports = census(spark, tables_dir).select("rec_id", "country", "state", "population")
@@ -469,3 +488,9 @@ SELECT country, state, count(*) AS cities, sum(population)::BIGINT AS total FROM
   QUALIFY row_number() OVER (PARTITION BY country, state, same_city ORDER BY reported_at DESC, rec_id DESC) = 1)
 GROUP BY country, state
 """
+
+CENSUS_IMPLAUSIBLE_REPORTS_SQL = """
+WITH r AS (SELECT DISTINCT rec_id, country, state, city, population FROM census_rows WHERE population > 0)
+SELECT * FROM (SELECT *, median(population) OVER (PARTITION BY country, state, city) AS median FROM r)
+WHERE population > 100 * median
+"""

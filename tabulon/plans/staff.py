@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.text import trim_control
+from tabulon.functions.text import parse_int64, split_fields, trim_control
 from tabulon.operators.aggregates import (
     agg_average_of_averages,
     agg_distinct_per_key,
@@ -214,6 +214,30 @@ def staff_records_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff(spark, tables_dir).distinct()
 
 
+def classify_staff_lines(lines: DataFrame) -> DataFrame:
+    """Raw ``name,dept_id`` lines with their ``emp_name``, ``dept_id`` and ``reason``, null if the line is usable."""
+    fields = split_fields(trim_control("line"))
+    dept = F.get(fields, F.lit(1))
+    split = lines.select("line_id", "line", trim_control(F.get(fields, F.lit(0))).alias("emp_name"), dept.alias("dept"))
+    reason = F.when(F.col("dept").isNull(), "no_dept").when(parse_int64("dept").isNull(), "bad_dept")
+    return split.select("line_id", "line", "emp_name", parse_int64("dept").alias("dept_id"), reason.alias("reason"))
+
+
+def staff_sources_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the staff table and the raw staff files list each person in a department.
+
+    Both sources are stacked and counted in one grouping, which combines before
+    the shuffle, so neither side has to be joined to the other.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    records = staff(spark, tables_dir).select("rec_id", "dept_id", trim_control("emp_name").alias("emp_name")).distinct()
+    lines = classify_staff_lines(read_table(spark, tables_dir, "staff_lines")).filter("reason IS NULL")
+    both = records.select("dept_id", "emp_name", one.alias("records"), none.alias("lines")).union(
+        lines.select("dept_id", "emp_name", none, one)
+    )
+    return both.groupBy("dept_id", "emp_name").agg(F.sum("records").alias("records"), F.sum("lines").alias("lines"))
+
+
 def dept_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departments listed more than once, with their first and current names."""
     listed = depts(spark, tables_dir).groupBy("dept_id").agg(
@@ -339,3 +363,19 @@ names AS (
 SELECT n.dept_id, f[1] AS emp_name, n.dept_name FROM people p JOIN names n ON p.f[2] = n.dept_id
 WHERE n.dept_name <> ''
 """
+
+STAFF_SOURCES_RECONCILE_SQL = r"""
+WITH records AS (SELECT DISTINCT rec_id, dept_id, emp_name FROM staff),
+fields AS (
+  SELECT string_split(regexp_replace(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ',+$', ''), ',') AS f
+  FROM staff_lines),
+people AS (
+  SELECT TRY_CAST(regexp_replace(f[2], '^\+', '') AS BIGINT) AS dept_id, f[1] AS emp_name FROM fields
+  WHERE regexp_full_match(f[2], '[+-]?[0-9]+')),
+both_sources AS (
+  SELECT dept_id, emp_name, 1 AS r, 0 AS l FROM records
+  UNION ALL SELECT dept_id, emp_name, 0, 1 FROM people WHERE dept_id IS NOT NULL)
+SELECT dept_id, regexp_replace(emp_name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS emp_name,
+  sum(r)::BIGINT AS records, sum(l)::BIGINT AS lines
+FROM both_sources GROUP BY 1, 2
+"""

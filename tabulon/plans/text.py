@@ -121,6 +121,19 @@ def approx_top_lines(
     return out.filter(F.col("n_est") >= F.col("_total") * F.lit(report_share)).select("line", "n_est")
 
 
+def text_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines hold a word, and how often; only characters up to U+0020 separate words."""
+    words = F.regexp_extract_all("line", F.lit(r"[^\x00-\x20]+"), F.lit(0))
+    placed = text_lines(spark, tables_dir).select(F.explode(words).alias("word"), "line_id", "src_file")
+    return placed.groupBy("word", "line_id", "src_file").agg(F.count(F.lit(1)).alias("n"))
+
+
+def lines_with_word(spark: SparkSession, index_dir: str, word: str) -> DataFrame:
+    """The entries of ``word`` in a stored index.  It is sorted by word, so the
+    scan passes over all blocks whose range of words doesn't include it."""
+    return spark.read.parquet(index_dir).filter(F.col("word") == word)
+
+
 # --- expected-result SQL (DuckDB) of the exact text queries, used by the tests ---
 
 TEXT_LINES_NONEMPTY_TRIMMED_SQL = """
@@ -146,3 +159,9 @@ FROM text_lines GROUP BY 1
 TRIMMED_LINES_SQL = """
 SELECT line_id, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS line FROM text_lines
 """
+
+TEXT_WORD_INDEX_SQL = r"""
+SELECT word, line_id, src_file, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(line, '[^\x00-\x20]+')) AS word, line_id, src_file FROM text_lines)
+GROUP BY ALL
+"""

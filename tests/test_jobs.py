@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
 
@@ -323,3 +324,20 @@ def test_register_lookup_reports_invalid_lines(spark, odd, out_dir):
     lines = duckdb_result(odd, "SELECT count(*) AS n FROM cust_lines").n[0]
     assert towns + spark.read.parquet(f"{out_dir}/rejected_records").count() == lines
     assert spark.read.parquet(f"{out_dir}/rejected_register").filter("reason IS NULL").count() == 0
+
+
+def test_word_index_finds_the_lines_of_a_word(spark, sf0001, out_dir):
+    for _ in range(2):  # a second run replaces the first
+        jobs.text_word_index(spark, sf0001, out_dir)
+    lines = text.text_lines(spark, sf0001).collect()
+    found = text.lines_with_word(spark, out_dir, "ok").collect()
+    want = {r.line_id: n for r in lines if (n := re.split(r"[\x00-\x20]+", r.line).count("ok"))}
+    assert want and {r.line_id: r.n for r in found} == want and len(found) == len(want)
+
+
+def test_reconciled_staff_lines_add_up(spark, odd, out_dir):
+    jobs.staff_sources_reconcile(spark, odd, out_dir)
+    used = spark.read.parquet(f"{out_dir}/counts").agg({"lines": "sum"}).first()[0]
+    rejected = spark.read.parquet(f"{out_dir}/rejected_lines")
+    assert used + rejected.count() == spark.read.parquet(f"{odd}/staff_lines.parquet").count()
+    assert rejected.filter("reason IS NULL").count() == 0

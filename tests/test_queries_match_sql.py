@@ -76,6 +76,9 @@ CASES = {
         customers.customer_records_secondary_sort,
         customers.CUSTOMER_RECORDS_SECONDARY_SORT_SQL,
     ),
+    "census_implausible_reports": (census.census_implausible_reports, census.CENSUS_IMPLAUSIBLE_REPORTS_SQL),
+    "staff_sources_reconcile": (staff.staff_sources_reconcile, staff.STAFF_SOURCES_RECONCILE_SQL),
+    "text_word_index": (text.text_word_index, text.TEXT_WORD_INDEX_SQL),
     "city_population_change": (census.city_population_change, census.CITY_POPULATION_CHANGE_SQL),
     "report_lines": (census.report_lines, census.REPORT_LINES_SQL),
     "census_daily_population": (census.census_daily_population, census.CENSUS_DAILY_POPULATION_SQL),
