@@ -16,6 +16,7 @@ from tabulon.functions.text import text_or_null
 from tabulon.operators.ordering import sort_by_key
 from tabulon.plans import census, customers, staff, text
 from tabulon.plans.merge import merge_city_batch
+from tabulon.plans.periods import merge_period_batch
 from tabulon.sinks.text import (
     key_value_line,
     sink_hash_sharded,
@@ -190,6 +191,11 @@ def customer_register_lookup(spark: SparkSession, tables_dir: str, out: str) ->
         rejected.select(*place, "line", F.col("status").alias("reason")).write.mode(OVERWRITE).parquet(f"{out}/rejected_{name}")
 
 
+def customer_phone_groups(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Every customer id of the text files with its phone group, as a typed table."""
+    customers.customer_phone_groups(spark, tables_dir).write.mode(OVERWRITE).parquet(out)
+
+
 def customer_first_by_id_file_order(spark: SparkSession, tables_dir: str, out: str) -> None:
     """``customer_id<TAB>line`` of the first valid line of every customer in the text
     files under ``out/first``, ascending by id; invalid lines with ``file_name``,
@@ -226,6 +232,12 @@ def city_latest_population_merge(spark: SparkSession, tables_dir: str, out: str,
     merge_city_batch(spark, out, census.census(spark, tables_dir), version)
 
 
+def city_population_periods(spark: SparkSession, tables_dir: str, out: str, version: int = 1) -> None:
+    """Merge the census reports in ``tables_dir`` into the table of validity periods at
+    ``out`` as ``version``, as ``city_latest_population_merge`` does for its table."""
+    merge_period_batch(out, census.census(spark, tables_dir), version)
+
+
 JOBS = {
     "population_by_state": population_by_state,
     "population_by_composite_key": population_by_composite_key,
@@ -248,5 +260,7 @@ JOBS = {
     "customer_register_lookup": customer_register_lookup,
     "customer_first_by_id_file_order": customer_first_by_id_file_order,
     "customer_records_secondary_sort": customer_records_secondary_sort,
+    "customer_phone_groups": customer_phone_groups,
     "city_latest_population_merge": city_latest_population_merge,
+    "city_population_periods": city_population_periods,
 }

@@ -15,7 +15,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output location (replaced if it exists)")
-    parser.add_argument("--version", type=int, help="table version to write (city_latest_population_merge)")
+    parser.add_argument("--version", type=int, help="table version to write, for jobs that merge a batch")
     parser.add_argument("--shards", type=int, help="most output files of a sharded job")
     parser.add_argument("--width", type=int, help="ids per output bucket of a bucketed job")
     parser.add_argument("--k", type=int, help="rows that a top-k job keeps")
@@ -28,8 +28,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"{args.job} has no option --{name}")
         if value < 1:
             parser.error(f"--{name} must be at least 1")
-    if args.job == "city_latest_population_merge" and args.version is None:
-        parser.error("city_latest_population_merge needs --version")
+    if "version" in signature(job).parameters and args.version is None:
+        parser.error(f"{args.job} needs --version")
     spark = SparkSession.builder.appName(f"tabulon-{args.job}").getOrCreate()
     job(spark, args.tables, args.out, **options)
 

@@ -11,6 +11,7 @@ from tabulon.operators.aggregates import (
     agg_last_per_key,
     agg_rollup_sum,
 )
+from tabulon.operators.groups import connected_groups
 from tabulon.operators.joins import broadcast_if_small, join_broadcast_lookup, join_labels, join_shuffle_left
 from tabulon.operators.ordering import (
     sort_by_key,
@@ -40,6 +41,7 @@ __all__ = [
     "agg_last_per_key",
     "agg_rollup_sum",
     "broadcast_if_small",
+    "connected_groups",
     "distinct_estimate",
     "frequent_items",
     "quantile_estimates",

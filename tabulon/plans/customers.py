@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import parse_int32, split_fields
 from tabulon.operators.aggregates import agg_first_per_key, agg_last_per_key
+from tabulon.operators.groups import connected_groups
 from tabulon.operators.joins import BROADCAST_ROW_LIMIT, join_labels
 from tabulon.operators.ordering import with_position_in_key
 from tabulon.operators.records import project_key_record
@@ -104,9 +105,34 @@ def town_of_line() -> Column:
     return F.get(F.split("line", ",", 3), 1)
 
 
+def phone_groups(files: DataFrame) -> DataFrame:
+    """Every customer id of a set of text files with the smallest id of its group and
+    the group's size.  Ids on valid lines with the same phone token belong together,
+    directly or through others; an empty token links nobody.
+
+    Each id is linked with the smallest one of its token, so a token that very many
+    customers share makes as many links and no pairs.
+    """
+    lines = lines_of_files(files).select(id_of_line().alias("customer_id"), F.get(F.split("line", ",", 4), 2).alias("phone"))
+    held = lines.filter("customer_id >= 0").distinct()
+    phones = held.filter("phone != ''")
+    first = phones.groupBy("phone").agg(F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    links = phones.join(first.filter("n > 1"), "phone").select("customer_id", "first_id")
+    groups = connected_groups(links, "customer_id", "first_id").toDF("customer_id", "group")
+    ids = held.select("customer_id").distinct().join(groups, "customer_id", "left")
+    ids = ids.select("customer_id", F.coalesce("group", "customer_id").alias("group_id"))
+    sizes = ids.groupBy("group_id").agg(F.count(F.lit(1)).alias("customers"))
+    return ids.join(sizes, "group_id").select("customer_id", "group_id", "customers")
+
+
 # --- queries over a tables folder ------------------------------------------
 
 
+def customer_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of the text files that share phones, directly or through others."""
+    return phone_groups(read_table(spark, tables_dir, "cust_files"))
+
+
 def customer_register_lookup(
     spark: SparkSession, tables_dir: str, max_lookup_rows: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,36 +52,55 @@ def read_keyed(spark: SparkSession, path: str, version: int | None = None) -> Da
     return _rows(spark, path, _manifest(spark, path, version))
 
 
-def merge_keyed(
-    batch: DataFrame, path: str, version: int, keys: Sequence[str], order: Sequence[str] = (), buckets: int = BUCKETS
+def rewrite_buckets(
+    batch: DataFrame,
+    path: str,
+    version: int,
+    keys: Sequence[str],
+    merged: Callable[[DataFrame, Column], DataFrame],
+    schema: T.StructType,
+    buckets: int = BUCKETS,
 ) -> None:
-    """Merge ``batch`` into the table at ``path`` as ``version``, 1 for the first.
+    """Write version ``version`` of the table at ``path``, 1 for the first, with new
+    rows in the buckets that the keys of ``batch`` fall into.
 
-    Per key the row with the largest ``order`` stays, be it stored or new.  Without
-    an order the batch has one row per key, which replaces the stored one.  A
-    missing version before this one is an error.  The number of ``buckets`` is
-    that of the first version.
+    ``merged`` gets the stored rows of these buckets and the expression of a row's
+    bucket.  It returns all rows that they hold from now on, with a ``bucket`` column.
+    A missing version before this one is an error.  The ``schema`` and number of
+    ``buckets`` are those of the first version.
     """
-    spark, keys = batch.sparkSession, list(keys)
-    manifest = {"buckets": buckets, "folders": {}, "schema": batch.schema.jsonValue()}
+    spark = batch.sparkSession
+    manifest = {"buckets": buckets, "folders": {}, "schema": schema.jsonValue()}
     if version > 1:
         manifest = _manifest(spark, path, version - 1)
     bucket = F.pmod(F.hash(*keys), F.lit(manifest["buckets"])).alias("bucket")
     touched = sorted(row[0] for row in batch.select(bucket).distinct().collect())
     if touched:
-        new = agg_last_per_key(batch, keys, order) if order else batch  # a hot key is down to one row before it is dealt
-        stored = _rows(spark, path, manifest, touched)
-        rows = stored.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
-        dealt = rows.select("*", bucket).repartition("bucket")
-        merged = agg_last_per_key(dealt, ["bucket", *keys], order or ["_new"])
-        merged.select("bucket", *batch.columns).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{path}/rows/version={version}"
-        )
+        rows = merged(_rows(spark, path, manifest, touched), bucket).select("bucket", *schema.names)
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/rows/version={version}")
         manifest["folders"] |= {str(b): version for b in touched}
     _write_line(spark, json.dumps(manifest), f"{path}/manifests/version={version}")
     _write_line(spark, str(version), f"{path}/latest/{version % 2}")
 
 
+def merge_keyed(
+    batch: DataFrame, path: str, version: int, keys: Sequence[str], order: Sequence[str] = (), buckets: int = BUCKETS
+) -> None:
+    """Merge ``batch`` into the table at ``path`` as ``version``, 1 for the first.
+
+    Per key the row with the largest ``order`` stays, be it stored or new.  Without
+    an order the batch has one row per key, which replaces the stored one.
+    """
+
+    def merged(stored: DataFrame, bucket: Column) -> DataFrame:
+        new = agg_last_per_key(batch, keys, order) if order else batch  # a hot key is down to one row before it is dealt
+        rows = stored.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+        dealt = rows.select("*", bucket).repartition("bucket")
+        return agg_last_per_key(dealt, ["bucket", *keys], order or ["_new"])
+
+    rewrite_buckets(batch, path, version, keys, merged, batch.schema, buckets)
+
+
 def keyed_writer(path: str, keys: Sequence[str], buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
     """foreachBatch function that keeps the table at ``path`` current with the rows
     that an update-mode query changed in each batch."""

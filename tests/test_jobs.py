@@ -240,6 +240,20 @@ def test_merge_command_line_is_idempotent(spark, odd, out_dir):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_period_and_group_jobs_write_their_tables(spark, sf0001, out_dir):
+    from tabulon.jobs.__main__ import main
+    from tabulon.plans.periods import read_periods
+
+    main(["city_population_periods", "--tables", sf0001, "--out", f"{out_dir}/periods", "--version", "1"])
+    reports = read_periods(spark, f"{out_dir}/periods").agg({"reports": "sum"}).first()[0]
+    assert reports == census.census(spark, sf0001).select("rec_id").distinct().count()
+    with pytest.raises(SystemExit):
+        main(["city_population_periods", "--tables", sf0001, "--out", f"{out_dir}/periods"])
+    main(["customer_phone_groups", "--tables", sf0001, "--out", f"{out_dir}/groups"])
+    groups = spark.read.parquet(f"{out_dir}/groups")
+    assert groups.filter("group_id = customer_id").agg({"customers": "sum"}).first()[0] == groups.count() > 0
+
+
 def test_merge_needs_the_version_before(spark, sf0001, out_dir):
     from pyspark.errors import AnalysisException
 
