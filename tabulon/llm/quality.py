@@ -1,17 +1,17 @@
 """Quality of texts: supervised subword embeddings.
 
 Every word has the average of the learned vectors of its hashed character
-n-grams and of itself; a pair of equal words in a row has a vector of its own.
+n-grams and of itself, and every pair of neighbouring words has a hashed vector.
 A text is the average of these, and a softmax layer gives its class.  Vectors
 and layer are trained together by stochastic gradient descent in numpy.  What a
-word adds to the result is one number, so words are scored once per worker.
+word or pair adds to the result is one number, so words are scored once per worker.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Callable
-from operator import eq
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -21,48 +21,56 @@ from pyspark.sql import functions as F
 from tabulon.llm.labelled import ngram_buckets, training_texts
 from tabulon.llm.recent import worker_cache
 
-#: Labelled texts that the model learns from, hash buckets of n-grams and length of the vectors.
+#: Labelled texts that the model learns from, hash buckets of words and their
+#: character n-grams, further ones of word pairs, and length of the vectors.
 TRAINING_TEXTS = 5000
 BUCKETS = 1 << 17
+PAIRS = 1 << 17
 SIZE = 12
 SHORTEST, LONGEST = 2, 4
 EPOCHS, RATE = 6, 0.5
-#: Stands for a word that repeats the one before it.
-AGAIN = "\n"
 
 
 def word_buckets(word: str) -> np.ndarray:
     return ngram_buckets(word, SHORTEST, LONGEST, BUCKETS)
 
 
+def word_code(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace"))
+
+
+def pair_buckets(codes: Iterable[int]) -> np.ndarray:
+    """Buckets of the pairs of neighbours in a row of word codes.  Order matters, and
+    words that repeat the one before them share a bucket, whichever word it is."""
+    return BUCKETS + np.diff(np.fromiter(codes, np.int64)) % PAIRS
+
+
 def _features(text: str, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and their weights in its average."""
     words = text.split()
-    counts = Counter(words)
-    counts[AGAIN] += sum(map(eq, words, words[1:]))
-    ids, shares = [], []
-    for word, n in counts.items():
-        if n:
-            if word not in known:
-                known[word] = word_buckets(word).astype(np.int32)
-            ids.append(known[word])
-            shares.append(np.full(len(known[word]), n / len(known[word])))
-    if not ids:
+    if not words:
         return np.empty(0, np.int32), np.empty(0, np.float32)
+    pairs = pair_buckets(map(word_code, words)).astype(np.int32)
+    ids, shares = [pairs], [np.ones(len(pairs))]
+    for word, n in Counter(words).items():
+        if word not in known:
+            known[word] = word_buckets(word).astype(np.int32)
+        ids.append(known[word])
+        shares.append(np.full(len(known[word]), n / len(known[word])))
     ids, places = np.unique(np.concatenate(ids), return_inverse=True)
-    return ids, (np.bincount(places, np.concatenate(shares)) / counts.total()).astype(np.float32)
+    return ids, (np.bincount(places, np.concatenate(shares)) / (len(words) + len(pairs))).astype(np.float32)
 
 
 def train(texts: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
     """Per bucket what it adds to the log odds of class 1, and the bias."""
     labels = np.array([label for _, label in texts])
     if len(set(labels)) < 2:
-        return np.zeros(BUCKETS, np.float32), 0.0
+        return np.zeros(BUCKETS + PAIRS, np.float32), 0.0
     known: dict[str, np.ndarray] = {}
     features = [_features(text, known) for text, _ in texts]
     known.clear()
     random = np.random.default_rng(0)
-    vectors = random.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
+    vectors = random.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS + PAIRS, SIZE)).astype(np.float32)
     layer, bias = np.zeros((SIZE, 2), np.float32), np.log(np.bincount(labels, minlength=2) / len(labels))
     steps, done = EPOCHS * len(texts), 0
     for _ in range(EPOCHS):
@@ -99,12 +107,13 @@ def quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     def score(texts: pd.Series) -> pd.Series:
         gains = shared.value
         of = worker_cache("quality", version, lambda word: float(gains[word_buckets(word)].mean())).__getitem__
+        code = worker_cache("word codes", "", word_code).__getitem__
         margins = []
         for text in texts:
             words = (text or "").split()
-            again = sum(map(eq, words, words[1:]))
-            total = sum(map(of, words)) + again * of(AGAIN)
-            margins.append(bias + total / max(len(words) + again, 1))
+            pairs = pair_buckets(map(code, words))
+            total = sum(map(of, words)) + float(gains[pairs].sum())
+            margins.append(bias + total / max(len(words) + len(pairs), 1))
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))))
 
     return score
