@@ -3,9 +3,9 @@
 A sentencepiece model of the BPE kind, whose pieces hold spaces only at their
 start, cuts a text at every run of spaces, so the tokens of a text are those of
 its space-separated parts.  Most parts are frequent ones.  Their lengths
-are looked up in two tiers: a compact table that is broadcast once, and a cache
-in every Python worker for the rest.  Texts are never shuffled; only short
-lists of frequent parts are, to build the table.
+are looked up in two tiers: a compact table that is broadcast once, made from a
+sample of texts, and a cache in every Python worker for the rest.  Nothing is
+shuffled, and all texts are read once.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Parts that each task reports, and parts in the broadcast table.
-REPORTED = 4096
+#: Texts that the broadcast table is made from, characters read of each, and parts in it.
+SAMPLED_TEXTS = 5000
+SAMPLED_CHARS = 4000
 TABLE = 65_536
 #: Parts longer than this many characters are tokenized each time.
 LONGEST = 64
@@ -77,25 +78,16 @@ def length_cache(name: str, model: bytes) -> LengthCache:
 
 
 def frequent_parts(docs: DataFrame, text_col: str) -> list[str]:
-    """The parts that most often occur in all texts: each task reports its most
-    frequent ones, and the reports are added up."""
+    """The most frequent parts of a bounded sample of texts, without a shuffle.
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                if text:
-                    seen.update(text.split(" "))
-            if len(seen) > CACHE:
-                seen = Counter(dict(seen.most_common(CACHE // 4)))
-        top = [(part, n) for part, n in seen.most_common(REPORTED) if n > 1 and 0 < len(part) <= LONGEST]
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array([p for p, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())}
-        )
-
-    reports = docs.select(text_col).mapInArrow(report, "part string, n long")
-    top = reports.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(TABLE)
-    return [row.part for row in top.collect()]
+    Only speed depends on them: parts that the sample misses are tokenized where
+    they occur and then kept in the worker's cache.
+    """
+    start = F.substring(text_col, 1, SAMPLED_CHARS).alias("start")
+    seen: Counter[str] = Counter()
+    for row in docs.select(start).filter("start != ''").take(SAMPLED_TEXTS):
+        seen.update(row.start.split(" ")[:-1])  # the last part may be cut
+    return [part for part, _ in seen.most_common(TABLE) if 0 < len(part) <= LONGEST]
 
 
 def count_tokens(
