@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -39,10 +39,10 @@ def word_code(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace"))
 
 
-def pair_buckets(codes: Iterable[int]) -> np.ndarray:
+def pair_buckets(codes: np.ndarray) -> np.ndarray:
     """Buckets of the pairs of neighbours in a row of word codes.  Order matters, and
     words that repeat the one before them share a bucket, whichever word it is."""
-    return BUCKETS + np.diff(np.fromiter(codes, np.int64)) % PAIRS
+    return BUCKETS + (np.diff(codes.astype(np.int64)) & (PAIRS - 1))
 
 
 def _features(text: str, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +50,7 @@ def _features(text: str, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.n
     words = text.split()
     if not words:
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    pairs = pair_buckets(map(word_code, words)).astype(np.int32)
+    pairs = pair_buckets(np.fromiter(map(word_code, words), np.uint32)).astype(np.int32)
     ids, shares = [pairs], [np.ones(len(pairs))]
     for word, n in Counter(words).items():
         if word not in known:
@@ -106,14 +106,19 @@ def quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         gains = shared.value
-        of = worker_cache("quality", version, lambda word: float(gains[word_buckets(word)].mean())).__getitem__
-        code = worker_cache("word codes", "", word_code).__getitem__
+
+        def known(word: str) -> int:
+            """The word's code and what it adds, as one number to be looked up at once."""
+            gain = gains[word_buckets(word)].mean(dtype=np.float32)
+            return word_code(word) << 32 | int(gain.view(np.uint32))
+
+        of = worker_cache("quality", version, known).__getitem__
         margins = []
         for text in texts:
-            words = (text or "").split()
-            pairs = pair_buckets(map(code, words))
-            total = sum(map(of, words)) + float(gains[pairs].sum())
-            margins.append(bias + total / max(len(words) + len(pairs), 1))
+            found = np.fromiter(map(of, (text or "").split()), np.uint64)
+            pairs = pair_buckets(found >> np.uint64(32))
+            total = found.astype(np.uint32).view(np.float32).sum(dtype=float) + gains[pairs].sum(dtype=float)
+            margins.append(bias + total / max(len(found) + len(pairs), 1))
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(margins, float), -30, 30))))
 
     return score
