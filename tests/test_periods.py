@@ -7,9 +7,17 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabulon.plans.census import city_latest_population
-from tabulon.plans.periods import CITY_POPULATION_PERIODS_SQL, merge_period_batch, read_periods
+from tabulon.plans.census import CITY_KEY, city_latest_population
+from tabulon.plans.periods import (
+    CITY_POPULATION_PERIODS_SQL,
+    LARGE_CITY,
+    REPORT,
+    city_periods,
+    merge_period_batch,
+    read_periods,
+)
 from tabulon.sources.tables import CENSUS_ROWS, read_table
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -47,6 +55,22 @@ def periods_by_loop(reports):
 
 
 def test_late_reports_split_extend_and_join_periods(spark, out_dir, many_partitions):
+    merge_late_reports(spark, out_dir, LARGE_CITY)
+
+
+def test_periods_of_large_cities_reach_over_hours(spark, out_dir, many_partitions):
+    merge_late_reports(spark, out_dir, large_city=100)
+
+
+def test_a_merge_shuffles_reports_once(spark):
+    batch = spark.createDataFrame([(1, "VRD", None, "Steady", 10, dt.datetime(2026, 3, 1))], CENSUS_ROWS)
+    reports = batch.select(*CITY_KEY, F.array(F.struct(*REPORT.names)).alias("reports"))
+    for large_city in (LARGE_CITY, 1):
+        periods = city_periods(reports, F.hash(*CITY_KEY).alias("bucket"), large_city)
+        assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def merge_late_reports(spark, out_dir, large_city):
     rng = random.Random(5)
     start = dt.datetime(2026, 3, 1)
 
@@ -64,6 +88,6 @@ def test_late_reports_split_extend_and_join_periods(spark, out_dir, many_partiti
     ]
     held = []
     for version, batch in enumerate([steady + mixed[::2] + small, late, [], mixed[1::2], late], start=1):
-        merge_period_batch(out_dir, spark.createDataFrame(batch, CENSUS_ROWS), version, buckets=3)
+        merge_period_batch(out_dir, spark.createDataFrame(batch, CENSUS_ROWS), version, buckets=3, large_city=large_city)
         held += batch
         assert sorted(tuple(r) for r in read_periods(spark, out_dir).collect()) == periods_by_loop(held)
