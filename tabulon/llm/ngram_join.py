@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.llm.recent import clear_worker_caches
 from tabulon.llm.shingles import mix, shingle_sets
 from tabulon.operators.joins import broadcast_if_small
 from tabulon.session import fresh_dir
@@ -52,16 +53,26 @@ def _sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def repeated(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur more than once in all of ``held``, sorted, and how often.
+    Empties the list, so that its n-grams are in memory only once."""
+    grams = np.concatenate(held)
+    held.clear()
+    grams.sort()
+    again, n = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+    return again, n + 1
+
+
 def _frequent(docs: DataFrame, width: int) -> np.ndarray:
     """The n-grams in most documents, sorted by hash.  Tasks report those they
     see more than once."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clear_worker_caches()
         held, size = [], 0
 
         def counts() -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate(held), return_counts=True)
-            grams, n = grams[n > 1], n[n > 1]
+            grams, n = repeated(held)
             return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
         for batch in batches:
@@ -74,7 +85,7 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
                     size += len(grams)
                 if size >= COUNTED:
                     yield counts()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield counts()
 

@@ -48,3 +48,9 @@ def worker_cache(purpose: str, version: str, make: Callable[[str], Any]) -> Rece
     if purpose not in _caches or _caches[purpose][0] != version:
         _caches[purpose] = (version, Recent(make, SCORES))
     return _caches[purpose][1]
+
+
+def clear_worker_caches() -> None:
+    """Free what earlier jobs left in this process, for tasks that need the memory
+    and none of it; Spark goes on using a Python worker for any job."""
+    _caches.clear()

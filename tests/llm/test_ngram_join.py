@@ -1,10 +1,11 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
 from tabulon.llm import queries
-from tabulon.llm.ngram_join import _sketch, near_duplicates
+from tabulon.llm.ngram_join import _sketch, near_duplicates, repeated
 
 SCHEMA = "doc_id long, text string, n int, label string"
 
@@ -73,3 +74,14 @@ def test_sketches_never_differ_in_more_bits_than_the_sets_do_in_ngrams():
         a, b = grams[:size], grams[changed:]
         flipped = np.unpackbits((_sketch(a) ^ _sketch(b)).view(np.uint8)).sum()
         assert 0 < flipped <= len(np.setxor1d(a, b))
+
+
+def test_counting_ngrams_holds_them_little_more_than_twice():
+    held = [np.arange(i, i + 1000, dtype=np.uint64) * np.uint64(3) for i in range(0, 999_000, 999)]
+    size = sum(part.nbytes for part in held)
+    tracemalloc.start()
+    grams, n = repeated(held)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert grams.tolist() == [3 * i for i in range(999, 999_000, 999)] and set(n) == {2}
+    assert not held and most < 1.3 * size  # besides the parts themselves
