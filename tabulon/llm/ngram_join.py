@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from tabulon.llm.recent import clear_worker_caches
 from tabulon.llm.shingles import mix, shingle_sets
 from tabulon.operators.joins import broadcast_if_small
-from tabulon.session import fresh_dir
+from tabulon.session import arrow_rows, fresh_dir
 
 #: Frequent n-grams known to every task: at most so many, 8 bytes each.  A
 #: shorter list means more candidates and the same result.
 FREQUENT = 1_000_000
 #: N-grams counted at a time in a task.
 COUNTED = 4_000_000
+#: Documents whose n-grams a task holds at a time; they take more memory than the texts.
+ROWS = 500
 FRAGMENTS = 8
 #: Documents that all others with the same n-gram are compared with first.  Half
 #: of them have the fewest n-grams of their own: an original among its altered
@@ -69,14 +71,14 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clear_worker_caches()
-        held, size = [], 0
+        held, seen, size = [], set(), 0
 
         def counts() -> pa.RecordBatch:
             grams, n = repeated(held)
+            seen.clear()
             return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
         for batch in batches:
-            seen = set()
             for grams in shingle_sets(batch.column(0), width):
                 key = _set_key(grams)
                 if key not in seen:  # copies are one set
@@ -91,7 +93,8 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
 
     reports = docs.mapInArrow(report, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = reports.filter("n > 3").orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram")
-    return np.sort(top.toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+    with arrow_rows(docs.sparkSession, ROWS):
+        return np.sort(top.toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -189,7 +192,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
             )
 
     cut = texts.mapInArrow(fragments, "key long, n long, fragment int, grams array<long>")
-    cut.dropDuplicates(["key", "fragment"]).write.parquet(f"{path}/cut")
+    with arrow_rows(docs.sparkSession, ROWS):
+        cut.dropDuplicates(["key", "fragment"]).write.parquet(f"{path}/cut")
     cut = docs.sparkSession.read.parquet(f"{path}/cut")
     left = cut.select(F.col("key").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
     right = cut.select(F.col("key").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
@@ -239,7 +243,8 @@ def near_duplicates(
     folder = fresh_dir(spark, "near")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     frequent = _frequent(docs.select("text"), width)
-    _prefixes(docs, frequent, width, percent).write.parquet(f"{folder}/sets")
+    with arrow_rows(spark, ROWS):
+        _prefixes(docs, frequent, width, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     distinct = sets.filter("n > 0").groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "rare", "prefix")])

@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from tabulon.llm import queries
+from tabulon.llm import ngram_join, queries
 from tabulon.llm.ngram_join import _sketch, near_duplicates, repeated
 
 SCHEMA = "doc_id long, text string, n int, label string"
@@ -67,6 +67,21 @@ def test_whole_table(spark, sf001, odd):
         assert found(queries.near_duplicate_texts(spark, tables)) == brute_force(docs)
 
 
+def test_tasks_hold_the_ngrams_of_few_documents_at_a_time(spark, monkeypatch):
+    most, sets = ngram_join.ROWS, ngram_join.shingle_sets
+
+    def few(texts, width):
+        assert len(texts) <= most
+        return sets(texts, width)
+
+    monkeypatch.setattr(ngram_join, "shingle_sets", few)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = [(i, f"a b c d e f g h i j k l m n o p q r s t u v w x y z {i // 2}") for i in range(2 * most + 1)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    assert near_duplicates(rows).filter("component_id = 0").count() == len(docs)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_sketches_never_differ_in_more_bits_than_the_sets_do_in_ngrams():
     random = np.random.default_rng(1)
     for size, changed in ((1, 1), (50, 5), (400, 90), (5000, 4000)):
