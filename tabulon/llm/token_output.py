@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import sys
-import unicodedata
 from array import array
 from collections.abc import Iterator
 
@@ -25,21 +24,27 @@ from pyspark.sql import functions as F
 from tabulon.llm import rans
 from tabulon.llm.recent import Recent
 from tabulon.operators.joins import broadcast_if_small
+from tabulon.session import arrow_rows
 
 #: Ids in a shard, but for a single document that is longer.  A worker holds one shard at a time.
 SHARD = 4 * rans.BLOCK
-#: Words, and parts of words, whose ids a worker keeps per generation, some 230 MB in all.
-CACHED = 400_000
+#: Words, and parts of words, whose ids a worker keeps per generation, some 140 MB in all.
+WORDS, PARTS = 200_000, 300_000
+#: Documents that a worker gets at a time.
+BATCH = 500
 
 SHARDS = (
     "shard long, doc_ids array<long>, sizes array<long>, n_tokens long, table binary, words binary, "
     "checkpoints array<struct<n: int, start: long, states: binary, crc32: long>>"
 )
-#: Text on which splitting here must agree with the tokenizer.
-PROBE = "It'S a1b22_C-d!? (x'LLy) DON't 'RE#$%&*+,./:;<=>@[]^`{|}~ 've'm'd ÉtÉ, Ñandú. Straße ½x² e\u0301"
-#: Words in which Unicode versions and case rules leave no doubt, and parts that a byte-level model gets as they are.
+#: Texts on which splitting here must agree with the tokenizer.
+PROBE = "It'S a1b22_C-d!? (x'LLy) DON't 'RE#$%&*+,./:;<=>@[]^`{|}~ 've'm'd ÉtÉ, Ñandú. Straße ½x²"
+PROBES = [PROBE, f"{PROBE}\n\ne\u0301 {PROBE}"]
+#: Words in which Unicode versions and case rules leave no doubt, and what else their lower case holds.
 LATIN = regex.compile("[\x00-\u024f]*").fullmatch
-PLAIN = regex.compile("[a-z]+|[0-9]").fullmatch
+LOWERED = "\u0307"
+#: Signs that are a part of their own after letters.
+SIGNS = frozenset(".,:;!?")
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -56,29 +61,38 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and "Regex" in s["pattern"]]
-        self.parts = Recent(self._part, CACHED)
-        self.words = Recent(self._word, CACHED) if len(patterns) == 1 else None
-        self.split = regex.compile(patterns[0]).findall if self.words is not None else None
-        if self.words is not None and (self.tokenizer.post_processor or self.encode(PROBE) != self._whole(PROBE)):
-            self.words = None
+        self.words = None
+        if len(patterns) == 1 and not self.tokenizer.post_processor:
+            self.model, self.split = self.tokenizer.model, regex.compile(patterns[0]).findall
+            self.mapped = {ord(c): model_input(self.tokenizer, c) for c in [*map(chr, range(0x250)), LOWERED]}
+            self.parts, self.words = Recent(self._part, PARTS), Recent(self._word, WORDS)
+            if any(self.encode(probe) != self._whole(probe) for probe in PROBES):
+                self.words = None
 
     def _whole(self, text: str) -> bytes:
         return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _part(self, part: str) -> bytes:
-        return as_bytes([t.id for mapped in split(self.tokenizer, part) for t in self.tokenizer.model.tokenize(mapped)])
+        mapped = part if part.isascii() and part.isalpha() else part.translate(self.mapped)
+        return as_bytes([t.id for t in self.model.tokenize(mapped)])
 
     def _word(self, word: str) -> bytes:
-        if not word.isascii():
-            if not LATIN(word):
-                return self._whole(word)
-            word = unicodedata.normalize("NFC", word)
-        return b"".join(map(self.parts.__getitem__, self.split(word.lower())))
+        if not word.isascii() and not LATIN(word):
+            return self._whole(word)
+        word = word.lower()
+        # Most words are letters, with a sign after them or not; the pattern is slow to find that out.
+        if word.isalpha():
+            return self.parts[word]
+        if word[-1:] in SIGNS and word[:-1].isalpha():
+            return self.parts[word[:-1]] + self.parts[word[-1]]
+        return b"".join(map(self.parts.__getitem__, self.split(word)))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if self.words is None or any(s in text for s in self.special):
             return self._whole(text)
+        if LATIN(text):  # fewer different words
+            text = text.lower()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -86,9 +100,9 @@ def as_bytes(ids: list[int]) -> bytes:
     return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
 
 
-def split(tokenizer: tokenizers.Tokenizer, text: str) -> list[str]:
-    """``text`` as the tokenizer's model gets it."""
-    return [text] if PLAIN(text) else [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+def model_input(tokenizer: tokenizers.Tokenizer, character: str) -> str:
+    """``character`` as the tokenizer's model gets it."""
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(character))
 
 
 def word_encoder(name: str, definition: str) -> WordEncoder:
@@ -136,7 +150,8 @@ def write_token_shards(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # The length splits the rows of a repeated id over several tasks.
     order = ["doc_id", F.octet_length("text"), F.xxhash64("text")]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, SHARDS).write.parquet(path)
+    with arrow_rows(docs.sparkSession, BATCH):
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, SHARDS).write.parquet(path)
 
 
 ARROW_SHARDS = pa.schema(

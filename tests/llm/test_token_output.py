@@ -42,6 +42,17 @@ def test_words_add_up_to_the_whole_text(tokenizer):
             assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_capitals_need_no_words_of_their_own(tokenizer):
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    before = encoder.words.made
+    encoder.encode("Zebrafish zebrafish ZEBRAFISH")
+    assert encoder.words.made == before + 1
+    latin = "İstanbul. ÉTÉ, ñandú; Straße!\tA.\x85b \x1c? don'T. x1. ª² . Ǆ: it's"
+    ids = np.frombuffer(encoder.encode(latin), "<u4").tolist()
+    assert ids == tokenizer.encode(latin, add_special_tokens=False).ids
+
+
 def test_written_ids_equal_the_library(spark, sf001, odd, tokenizer):
     for tables in (sf001, odd):
         docs = queries.documents(spark, tables).collect()
