@@ -1,8 +1,9 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.llm import queries
-from tabulon.llm.labelled import training_texts
+from tabulon.llm import quality, queries
+from tabulon.llm.labelled import ngram_buckets, ngram_buckets_of_all, training_texts
 from tabulon.llm.quality import quality_model
 from tabulon.llm.toxicity import toxicity_model
 
@@ -45,3 +46,25 @@ def test_held_out_rows_are_never_learnt(spark):
     kept = docs.filter("crc32(cast(cast(doc_id as string) as binary)) % 5 != 0").count()
     assert len(learnt) == kept < 300
     assert len(training_texts(docs, labels, "toxic", 20)) == 20
+
+
+def test_many_words_are_hashed_like_single_ones():
+    # Made-up words, with characters of one to four bytes, a lone surrogate and a zero.
+    words = ["a", "é", "word", "wörd", "日本語の", "a😀b", "\ud800bc", "a\0\0", "", "x" * 300]
+    hashed = ngram_buckets_of_all(words, 2, 4, 1 << 17)
+    found = {word: list(row) for some, rows in hashed for word, row in zip(some, rows)}
+    assert found == {word: list(ngram_buckets(word, 2, 4, 1 << 17)) for word in words}
+
+
+def test_new_words_are_not_hashed_one_by_one(spark, monkeypatch):
+    calls = []
+    hashed = quality.ngram_buckets_of_all
+    monkeypatch.setattr(quality, "ngram_buckets_of_all", lambda *given: calls.append(1) or hashed(*given))
+    monkeypatch.setattr(quality, "PORTION", 5_000)
+    texts = [f"new{i} words{i} {'kind' if i % 2 else 'nasty'}" for i in range(1000)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = quality_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))).func
+    calls.clear()
+    together = score(pd.Series(texts))
+    assert 2 <= len(calls) <= 10
+    assert list(together) == [score(pd.Series([text]))[0] for text in texts]
